@@ -76,3 +76,23 @@ def format_currency(c) -> Column:
         c.isNotNull(),
         F.concat(F.when(rounded < 0, F.lit("-$")).otherwise(F.lit("$")), body),
     )
+
+
+def exact_ratio(num, den, places: int = 6, scale: int = 4) -> Column:
+    """``num / den`` rounded half up to ``places``, without double rounding.
+
+    ``num`` and ``den`` are decimals with at most ``scale`` decimals.  Both are
+    turned into integers at that scale and divided by integral arithmetic.
+    NULL when either is NULL or ``den`` is 0.
+    """
+    num, den = _col(num), _col(den)
+    k = F.lit(10 ** scale)
+    a = F.abs(num * k).cast(T.DecimalType(38, 0))
+    b = F.abs(den * k).cast(T.DecimalType(38, 0))
+    x = (a * F.lit(2 * 10 ** places) + b).cast(T.DecimalType(38, 0))
+    y = (b * 2).cast(T.DecimalType(38, 0))
+    q = ((x - F.pmod(x, y)) / y).cast(T.DecimalType(38, 0))
+    negative = (num < 0) != (den < 0)
+    signed = F.when(negative & (a != 0), -q).otherwise(q)
+    value = (signed / F.lit(10 ** places)).cast(T.DecimalType(38, places))
+    return F.when(den != 0, value)

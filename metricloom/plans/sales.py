@@ -81,6 +81,7 @@ METRICS = (
     Metric("customer_count", "customers", "count", lambda: F.col("c_custkey"), comment="Number of customers"),
     Metric("total_discount", "line_items", "sum", lambda: money.discount_amount(), money=True, comment="Total discount amount given"),
     Metric("avg_line_price", "line_items", "avg", lambda: F.col("l_extendedprice"), money=True, comment="Average gross line price"),
+    Metric("line_count", "line_items", "count", lambda: F.col("l_orderkey"), comment="Number of line rows"),
 )
 
 
@@ -101,6 +102,11 @@ def sales_model(spark: SparkSession, base_dir: str, frames: dict[str, DataFrame]
     )
 
 
+def dated_orders() -> list[Filter]:
+    """Orders that exist and carry an order date."""
+    return [Filter("orders", lambda: F.col("o_orderdate").isNotNull(), "dated")]
+
+
 def order_date_range(start: str | dt.date | None = None, end: str | dt.date | None = None) -> list[Filter]:
     """Orders placed on or after ``start`` and before ``end``; no bound means all.
 
