@@ -297,28 +297,19 @@ def _index_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "kb_articles")
 
 
-def build_index(docs: DataFrame, root: str) -> dict[str, str]:
-    """Write the keyword index of ``docs`` below ``root``.
-
-    Writes postings ``(doc_id, term, tf, doc_len)``, per-document display
-    data with a content hash, per-term document frequencies and one row of
-    corpus statistics.  Returns the paths.
-    """
-    paths = {n: f"{root}/{n}" for n in ("postings", "documents", "terms", "corpus")}
-    search.postings(docs).write.parquet(paths["postings"])
-    post = docs.sparkSession.read.parquet(paths["postings"])
-    docs.select(
-        "doc_id", "title", "category", "last_updated", search.content_hash().alias("content_hash")
-    ).write.parquet(paths["documents"])
-    post.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("df")).write.parquet(paths["terms"])
-    search.corpus_statistics(docs).write.parquet(paths["corpus"])
-    return paths
+def build_index(spark: SparkSession, tables_dir: str) -> search.KeywordIndex:
+    """Tokenize the stored table once and write its keyword index to a new folder."""
+    return search.KeywordIndex.build(_index_docs(spark, tables_dir), fresh_dir(spark, "kb_index"))
 
 
 def kb_search_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and write the keyword index over ``content``; return its postings."""
-    paths = build_index(_index_docs(spark, tables_dir), fresh_dir(spark, "kb_index"))
-    return spark.read.parquet(paths["postings"])
+    """Build and write the keyword index over ``content``; return its postings.
+
+    Besides the postings the index holds per-document title, category,
+    last_updated, length and norm, per-term document frequencies and one
+    row of corpus statistics.
+    """
+    return build_index(spark, tables_dir).postings.select("doc_id", "term", "tf", "doc_len")
 
 
 def postings_sql(table: str) -> str:
@@ -348,18 +339,17 @@ FROM d
 
 
 # ------------------------------------------------------------ search
-def keyword_answers(requests: DataFrame, docs: DataFrame, k: int = search.DEFAULT_K, post=None, stats=None) -> DataFrame:
+def keyword_answers(requests: DataFrame, index: search.KeywordIndex, k: int = search.DEFAULT_K) -> DataFrame:
     """BM25 answers ``(request_id, rank, doc_id, title, score)`` for a table of requests."""
-    hits = search.bm25_search(requests, docs, k, post=post, stats=stats)
-    titles = docs.select("doc_id", "title")
+    hits = index.bm25(requests, k)
+    titles = index.documents.select("doc_id", "title")
     return hits.join(titles, "doc_id", "inner").select("request_id", "rank", "doc_id", "title", "score")
 
 
 def kb_keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five best documents per search request by BM25 over content, with the category filter."""
-    docs = _index_docs(spark, tables_dir)
     requests = read_table(spark, tables_dir, "search_requests")
-    return keyword_answers(requests, docs)
+    return keyword_answers(requests, build_index(spark, tables_dir))
 
 
 KB_KEYWORD_SEARCH_SQL = f"""
@@ -386,9 +376,8 @@ FROM ranked r JOIN docs d ON d.doc_id = r.doc_id WHERE r.rk <= 5
 
 def kb_vector_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five nearest documents per request by cosine of term-count vectors."""
-    docs = _index_docs(spark, tables_dir)
     requests = read_table(spark, tables_dir, "search_requests")
-    return search.cosine_search(requests, docs)
+    return build_index(spark, tables_dir).cosine(requests)
 
 
 KB_VECTOR_NEAREST_SQL = f"""

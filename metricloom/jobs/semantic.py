@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.jobs.knowledge import keyword_answers
+from metricloom.operators import search
 from metricloom.operators.embed import HashingEmbedder, nearest
 from metricloom.plans.sales import order_date_range, sales_model
 from metricloom.runtime import fresh_dir
@@ -73,8 +74,8 @@ def metrics_with_context(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
         F.concat_ws(" ", F.col("region_name"), F.lit("regional revenue discount policy")).alias("query_text"),
         F.lit(None).cast("string").alias("category"),
     ).distinct()
-    docs = read_table(spark, tables_dir, "kb_articles")
-    hits = keyword_answers(questions, docs, k)
+    index = search.KeywordIndex.build(read_table(spark, tables_dir, "kb_articles"), fresh_dir(spark, "kb_index"))
+    hits = keyword_answers(questions, index, k)
     keyed = figures.withColumn("request_id", F.xxhash64(F.coalesce(F.col("region_name"), F.lit(""))))
     return keyed.join(hits, "request_id", "left").select(
         "region_name", "total_revenue", "total_discount", "rank", "doc_id", "title", "score"

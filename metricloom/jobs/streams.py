@@ -81,7 +81,8 @@ KB_SEARCH_INDEX_REFRESH_SQL = KB_CHANGE_STREAM_INDEX_SQL
 def search_request_stream_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer streamed search requests by BM25 against the stored table."""
     root = fresh_dir(spark, "search_answers")
-    answerer = SearchAnswerer(read_table(spark, tables_dir, "kb_articles"), f"{root}/results")
+    index = search.KeywordIndex.build(read_table(spark, tables_dir, "kb_articles"), f"{root}/index")
+    answerer = SearchAnswerer(index, f"{root}/results")
     q = answerer.start(
         search_request_stream_source(spark, table_path(tables_dir, "search_requests")), f"{root}/checkpoint", RUN_TO_END
     )

@@ -2,6 +2,7 @@
 
 The index is a postings table ``(doc_id, term, tf, doc_len)`` built with
 built-in expressions: a regex tokenizer, ``explode`` and a grouped count.
+The index is written once (:class:`KeywordIndex`) and read by searches.
 Searching joins the query terms to the postings on ``term`` (an equi-join),
 so only documents that share a term with a question are ever scored; no
 question is paired with every document.  Identical questions (same distinct
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.text import tokens
 from metricloom.operators.topn import top_n_per_group
-from metricloom.runtime import bounded_broadcast
 
 # BM25 parameters (Robertson and Zaragoza, 2009).
 BM25_K1 = 1.2
@@ -28,9 +28,8 @@ BM25_B = 0.75
 # Scores are ranked after rounding to this many places, then by doc_id.
 SCORE_PLACES = 6
 DEFAULT_K = 5
-# Question-term tables up to this many rows are broadcast into the postings
-# scan; larger ones are shuffle-joined on the term.
-MAX_BROADCAST_QUERY_TERMS = 2_000_000
+# A term held by more documents than this is split over several tasks.
+ROWS_PER_TASK = 1_000_000
 
 
 def postings(docs: DataFrame, key: str = "doc_id", text: str = "content", keep: Sequence[str] = ()) -> DataFrame:
@@ -54,13 +53,6 @@ class CorpusStats:
     avg_doc_len: float | None
 
 
-def corpus_stats(docs: DataFrame, text: str = "content") -> CorpusStats:
-    """Document count and token count over all documents (one small action)."""
-    r = docs.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.size(tokens(text))), F.lit(0)).alias("t")).first()
-    n, t = int(r["n"]), int(r["t"])
-    return CorpusStats(n, t, (t / n) if n else None)
-
-
 def corpus_statistics(docs: DataFrame, text: str = "content") -> DataFrame:
     """One row: document_count, token_count, vocabulary_size, avg_doc_len."""
     per_doc = docs.select(tokens(text).alias("_t"))
@@ -96,11 +88,7 @@ def question_terms(requests: DataFrame, key: str = "request_id", text: str = "qu
     """
     cat = F.col(category) if category else F.lit(None).cast("string")
     terms = F.array_sort(F.array_distinct(tokens(text)))
-    keyed = requests.select(
-        key,
-        cat.alias("_qcat"),
-        terms.alias("_qterms"),
-    ).withColumn(
+    keyed = requests.select(key, cat.alias("_qcat"), terms.alias("_qterms")).withColumn(
         "_qkey",
         F.sha2(F.concat_ws("\u0001", F.array_join("_qterms", " "), F.coalesce(F.col("_qcat"), F.lit("\u0000"))), 256),
     )
@@ -111,44 +99,162 @@ def question_terms(requests: DataFrame, key: str = "request_id", text: str = "qu
     return keyed.select(key, "_qkey"), qt
 
 
-def _join_terms(qt: DataFrame, post: DataFrame, category_col: str | None) -> DataFrame:
-    qt = bounded_broadcast(qt, MAX_BROADCAST_QUERY_TERMS)
-    cond = post["term"] == qt["term"]
+def _join_terms(qt: DataFrame, post: DataFrame, terms: DataFrame, key: str, category_col: str | None) -> DataFrame:
+    """Question terms joined to the postings of the same term (and category).
+
+    A term held by more than ``ROWS_PER_TASK`` documents is salted: its
+    postings are spread over several salt values by document hash and the
+    question rows for it are replicated once per salt, so a very common
+    term does not land in one task.  The hot-term table is bounded by
+    postings / ROWS_PER_TASK rows and is broadcast.
+    """
+    hot = F.broadcast(
+        terms.filter(F.col("df") > ROWS_PER_TASK).select(
+            F.col("term").alias("_ht"), F.ceil(F.col("df") / F.lit(ROWS_PER_TASK)).cast("int").alias("_salts")
+        )
+    )
+    p = post.join(hot, post["term"] == hot["_ht"], "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(key), F.col("_salts")).cast("int"))
+    ).drop("_ht", "_salts")
+    q = qt.join(hot, qt["term"] == hot["_ht"], "left").withColumn(
+        "_qsalt",
+        F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))),
+    ).drop("_ht", "_salts").withColumnRenamed("term", "_qterm")
+    cond = (p["term"] == q["_qterm"]) & (p["_salt"] == q["_qsalt"])
     if category_col:
-        cond = cond & (qt["_qcat"].isNull() | (post[category_col] == qt["_qcat"]))
-    return post.join(qt, cond, "inner").drop(qt["term"])
+        cond = cond & (q["_qcat"].isNull() | (p[category_col] == q["_qcat"]))
+    return p.join(q, cond, "inner").drop("_salt", "_qsalt", "_qterm")
+
+
+def index_frames(docs: DataFrame, post: DataFrame, key: str = "doc_id", text: str = "content"):
+    """The derived parts of an index: per-document data, term frequencies, corpus row."""
+    per_doc = post.groupBy(key).agg(
+        F.first("doc_len").alias("doc_len"), F.sqrt(F.sum(F.col("tf").cast("double") * F.col("tf"))).alias("norm")
+    )
+    documents = (
+        docs.select(key, "title", "category", "last_updated", content_hash(text).alias("content_hash"))
+        .join(per_doc, key, "left")
+        .select(
+            key, "title", "category", "last_updated", "content_hash",
+            F.coalesce(F.col("doc_len"), F.lit(0)).cast("int").alias("doc_len"),
+            F.coalesce(F.col("norm"), F.lit(0.0)).alias("norm"),
+        )
+    )
+    terms = post.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
+    return documents, terms
+
+
+def corpus_row(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row of corpus statistics from the per-document and per-term tables."""
+    doc_part = documents.agg(
+        F.count(F.lit(1)).cast("bigint").alias("document_count"),
+        F.coalesce(F.sum("doc_len"), F.lit(0)).cast("bigint").alias("token_count"),
+    ).withColumn("vocabulary_size", F.lit(None).cast("bigint"))
+    vocab = terms.agg(F.count(F.lit(1)).cast("bigint").alias("vocabulary_size")).select(
+        F.lit(None).cast("bigint").alias("document_count"), F.lit(None).cast("bigint").alias("token_count"), "vocabulary_size"
+    )
+    return (
+        doc_part.unionByName(vocab)
+        .agg(
+            F.max("document_count").alias("document_count"),
+            F.max("token_count").alias("token_count"),
+            F.max("vocabulary_size").alias("vocabulary_size"),
+        )
+        .withColumn(
+            "avg_doc_len",
+            F.when(F.col("document_count") > 0, F.col("token_count") / F.col("document_count")).cast("double"),
+        )
+    )
+
+
+class KeywordIndex:
+    """A keyword index written as Parquet below ``base``.
+
+    Parts: ``postings`` (doc_id, term, tf, doc_len, category), ``documents``
+    (display data, content hash, length and vector norm), ``terms``
+    (document frequency per term) and ``corpus`` (one row of statistics).
+    Each part is written and read back before the next is derived from it,
+    so nothing is tokenized twice.
+    """
+
+    PARTS = ("postings", "documents", "terms", "corpus")
+
+    def __init__(self, spark, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def path(self, part: str) -> str:
+        return f"{self.base}/{part}"
+
+    @classmethod
+    def write(cls, docs: DataFrame, post: DataFrame, base: str, key: str = "doc_id", text: str = "content") -> "KeywordIndex":
+        idx = cls(docs.sparkSession, base)
+        post.write.mode("overwrite").parquet(idx.path("postings"))
+        post = idx.postings
+        documents, terms = index_frames(docs, post, key, text)
+        documents.write.mode("overwrite").parquet(idx.path("documents"))
+        terms.write.mode("overwrite").parquet(idx.path("terms"))
+        corpus_row(idx.documents, idx.terms).coalesce(1).write.mode("overwrite").parquet(idx.path("corpus"))
+        return idx
+
+    @classmethod
+    def build(cls, docs: DataFrame, base: str, key: str = "doc_id", text: str = "content") -> "KeywordIndex":
+        """Tokenize ``docs`` and write a new index."""
+        return cls.write(docs, postings(docs, key, text, ["category"]), base, key, text)
+
+    @property
+    def postings(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("postings"))
+
+    @property
+    def documents(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("documents"))
+
+    @property
+    def terms(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("terms"))
+
+    @property
+    def corpus(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("corpus"))
+
+    def stats(self) -> CorpusStats:
+        r = self.corpus.first()
+        return CorpusStats(int(r["document_count"]), int(r["token_count"]), r["avg_doc_len"])
+
+    def bm25(self, requests: DataFrame, k: int = DEFAULT_K, **kw) -> DataFrame:
+        return bm25_search(requests, self, k, **kw)
+
+    def cosine(self, requests: DataFrame, k: int = DEFAULT_K, **kw) -> DataFrame:
+        return cosine_search(requests, self, k, **kw)
 
 
 def bm25_search(
     requests: DataFrame,
-    docs: DataFrame,
+    index: KeywordIndex,
     k: int = DEFAULT_K,
-    key: str = "doc_id",
-    text: str = "content",
-    category: str | None = "category",
     request_key: str = "request_id",
     query_text: str = "query_text",
     request_category: str | None = "category",
-    post: DataFrame | None = None,
-    stats: CorpusStats | None = None,
+    key: str = "doc_id",
+    category: str | None = "category",
 ) -> DataFrame:
-    """Top-``k`` documents per request by BM25 over ``text``.
+    """Top-``k`` documents per request by BM25 over the indexed text.
 
     Statistics (N, average length, document frequency) are those of the
-    whole document table, also when a category filter is given.  Returns
+    whole index, also when a category filter is given.  Returns
     ``(request_key, rank, key, score)``; ranks follow the score rounded to
     ``SCORE_PLACES`` descending, then the key ascending.
     """
-    post = post if post is not None else postings(docs, key, text, [category] if category else [])
-    stats = stats or corpus_stats(docs, text)
+    stats = index.stats()
     if not stats.document_count or not stats.avg_doc_len:
         return requests.sparkSession.createDataFrame([], f"{request_key} bigint, rank int, {key} string, score double")
     n, avgdl = float(stats.document_count), float(stats.avg_doc_len)
-    dfreq = post.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
-    idf = F.log(F.lit(1.0) + (F.lit(n) - F.col("_df") + 0.5) / (F.col("_df") + 0.5))
+    idf = F.log(F.lit(1.0) + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     keyed, qt = question_terms(requests, request_key, query_text, request_category)
-    qt = qt.join(dfreq, "term", "inner").withColumn("_idf", idf)
-    hits = _join_terms(qt, post, category)
+    terms = index.terms
+    qt = qt.join(terms, "term", "inner").withColumn("_idf", idf).drop("df")
+    hits = _join_terms(qt, index.postings, terms, key, category)
     tf = F.col("tf").cast("double")
     norm = F.lit(BM25_K1) * (F.lit(1.0 - BM25_B) + F.lit(BM25_B) * F.col("doc_len").cast("double") / F.lit(avgdl))
     contrib = F.col("_idf") * tf * F.lit(BM25_K1 + 1.0) / (tf + norm)
@@ -159,24 +265,20 @@ def bm25_search(
 
 def cosine_search(
     requests: DataFrame,
-    docs: DataFrame,
+    index: KeywordIndex,
     k: int = DEFAULT_K,
-    key: str = "doc_id",
-    text: str = "content",
-    category: str | None = "category",
     request_key: str = "request_id",
     query_text: str = "query_text",
     request_category: str | None = "category",
-    post: DataFrame | None = None,
+    key: str = "doc_id",
+    category: str | None = "category",
 ) -> DataFrame:
     """Top-``k`` documents per request by cosine of term-count vectors.
 
     The dot product is summed over shared terms only (the postings join);
-    norms come from the per-document and per-question term counts.
-    Returns ``(request_key, rank, key, similarity)``.
+    document norms are stored in the index.  Returns
+    ``(request_key, rank, key, similarity)``.
     """
-    post = post if post is not None else postings(docs, key, text, [category] if category else [])
-    doc_norm = post.groupBy(key).agg(F.sqrt(F.sum(F.col("tf").cast("double") * F.col("tf"))).alias("_dn"))
     cat = F.col(request_category) if request_category else F.lit(None).cast("string")
     toks = requests.select(request_key, cat.alias("_qcat"), tokens(query_text).alias("_t"))
     # Questions keyed by their full term multiset (counts matter for cosine).
@@ -191,8 +293,9 @@ def cosine_search(
         .agg(F.count(F.lit(1)).cast("double").alias("_qtf"))
     )
     q_norm = q_tf.groupBy("_qkey").agg(F.sqrt(F.sum(F.col("_qtf") * F.col("_qtf"))).alias("_qn"))
-    hits = _join_terms(q_tf, post, category)
+    hits = _join_terms(q_tf, index.postings, index.terms, key, category)
     dots = hits.groupBy("_qkey", key).agg(F.sum(F.col("_qtf") * F.col("tf")).alias("_dot"))
+    doc_norm = index.documents.select(key, F.col("norm").alias("_dn"))
     sims = (
         dots.join(doc_norm, key)
         .join(q_norm, "_qkey")

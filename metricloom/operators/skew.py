@@ -1,40 +1,31 @@
 """Joins that stay balanced when a few keys hold a large share of the rows.
 
 A large fact table joined to its parent on a foreign key sends every row of
-one key to one task.  :func:`salted_join` finds the hot keys with one
-partially aggregated pass over the key column, spreads each hot key's rows
-over several salt values and replicates only the matching parent rows, so
-the hot key's work is split over as many tasks as its size needs.
+one key to one task.  :func:`salted_join` counts rows per key (a partially
+aggregated pass over the key column), spreads each hot key's rows over
+several salt values and replicates only the matching parent rows, so a hot
+key's work is split over as many tasks as its size needs.
+
+The hot-key table is broadcast.  Its size is bounded by construction: a key
+is hot only when it holds more than ``rows_per_task`` rows, so there are at
+most ``rows / rows_per_task`` hot keys (a million keys for 10^12 rows at the
+default).
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# The hot-key list is collected and broadcast; a key is hot only when it
-# holds more than one task's fair share, so the list is short by
-# construction.  Beyond this many keys the plain join (with adaptive skew
-# handling) is used instead.
-MAX_HOT_KEYS = 100_000
-MIN_ROWS_PER_TASK = 10_000
+ROWS_PER_TASK = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int | None = None):
-    """Rows ``(key, salts)`` for keys holding more than ``rows_per_task`` rows."""
-    spark = df.sparkSession
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``(_hk, _salts)`` for keys holding more than ``rows_per_task`` rows."""
     counts = df.groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
-    if rows_per_task is None:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        total = df.count()
-        rows_per_task = max(MIN_ROWS_PER_TASK, math.ceil(total / max(parts, 1)))
-    hot = counts.filter(F.col("_n") > rows_per_task).select(
+    return counts.filter(F.col("_n") > rows_per_task).select(
         "_hk", F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_salts")
     )
-    return hot.limit(MAX_HOT_KEYS + 1).collect()
 
 
 def salted_join(
@@ -43,45 +34,35 @@ def salted_join(
     big_key: str,
     small_key: str,
     how: str = "left",
-    rows_per_task: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join ``big`` to ``small`` (unique on ``small_key``) on an equal key.
 
-    Result columns are those of ``big`` followed by those of ``small``.
-    ``how`` is ``inner`` or ``left``.  Rows of a hot key are assigned a salt
-    from a hash of the whole row, so a retried task assigns the same salts.
+    Result columns are those of ``big`` followed by those of ``small``;
+    ``how`` is ``inner`` or ``left``.  Rows of a hot key get a salt from a
+    hash of the whole row, so a retried task assigns the same salts.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    spark = big.sparkSession
-    hot = hot_keys(big, big_key, rows_per_task)
-    if not hot or len(hot) > MAX_HOT_KEYS:
-        return big.join(small, big[big_key] == small[small_key], how)
-    key_type = big.schema[big_key].dataType
-    hot_df = F.broadcast(
-        spark.createDataFrame(
-            [(r["_hk"], r["_salts"]) for r in hot],
-            T.StructType([T.StructField("_hk", key_type), T.StructField("_salts", T.IntegerType())]),
-        )
-    )
+    hot = F.broadcast(hot_keys(big, big_key, rows_per_task))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_s = (
-        big.join(hot_df, F.col(big_key) == F.col("_hk"), "left")
-        .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
+        big.join(hot, F.col(big_key) == F.col("_hk"), "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")),
+        )
         .drop("_hk", "_salts")
     )
     small_s = (
-        small.join(hot_df, F.col(small_key) == F.col("_hk"), "left")
+        small.join(hot, F.col(small_key) == F.col("_hk"), "left")
         .withColumn(
-            "_salt",
+            "_salt_r",
             F.explode(
-                F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
-                    F.sequence(F.lit(0), F.col("_salts") - 1)
-                )
+                F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
             ),
         )
         .drop("_hk", "_salts")
-        .withColumnRenamed("_salt", "_salt_r")
     )
     cond = (big_s[big_key] == small_s[small_key]) & (big_s["_salt"] == small_s["_salt_r"])
     return big_s.join(small_s, cond, how).drop("_salt", "_salt_r")

@@ -17,7 +17,8 @@ again, and so on up the relationship chain.  Each join therefore sees at
 most one row per parent key, which keeps a key that owns a large share of
 the rows (one huge order, one busy customer) from landing in a single task,
 and map-side partial aggregation shrinks every shuffle.  Parents declared
-with a row bound are broadcast after their size is checked.
+with a row bound (small reference tables) are joined without a reduction
+step, since Spark broadcasts them by their size statistics.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.money import exact_mean, round_money
-from metricloom.runtime import bounded_broadcast
 
 ColumnFn = Callable[[], Column]
 
@@ -276,7 +276,7 @@ class SemanticModel:
             restricted = restricted or p_restricted
             pt = self.tables[r.parent]
             if pt.max_rows is not None:
-                parent = bounded_broadcast(parent, pt.max_rows)
+                # Small reference table: Spark broadcasts it by its size statistics.
                 df = df.join(parent, df[f"_fk_{table}"] == parent[pkey], join_how)
             elif salt:
                 df = salted_join(df, parent, f"_fk_{table}", pkey, join_how)
@@ -335,7 +335,7 @@ class SemanticModel:
         join_how = "inner" if restricted else how
         pt = self.tables[r.parent]
         if pt.max_rows is not None:
-            joined = base.join(bounded_broadcast(parent, pt.max_rows), base["_fk_row"] == parent[pkey], join_how)
+            joined = base.join(parent, base["_fk_row"] == parent[pkey], join_how)
         elif salt:
             joined = salted_join(base, parent, "_fk_row", pkey, join_how)
         else:
@@ -421,8 +421,6 @@ class SemanticModel:
             parent = parent.select(*psel)
             # A filter on the parent drops rows whose parent fails it, orphans included.
             join_how = "inner" if (how == "inner" or pf) else "left"
-            if pt.max_rows is not None:
-                parent = bounded_broadcast(parent, pt.max_rows)
             df = df.join(parent, df["_fk"] == parent["_pk"], join_how).drop("_fk", "_pk")
             group = group + [d.name for d in pdims]
             if nxt is not None:

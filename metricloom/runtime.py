@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs may write, and size-checked broadcasts."""
+"""Session-level helpers: where jobs may write, and listing written folders."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -68,17 +67,5 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it has at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger input is returned
-    unhinted, so Spark plans a shuffle join (or adaptive execution picks a
-    broadcast from runtime statistics).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def cpu_count() -> int:
     return os.cpu_count() or 1

@@ -36,23 +36,18 @@ def search_request_stream_source(spark: SparkSession, path: str, max_files_per_t
 
 
 class SearchAnswerer:
-    """Answers streaming search requests by BM25 against one index snapshot.
+    """Answers streaming search requests by BM25 against one index snapshot."""
 
-    ``docs`` are the indexed documents; postings and statistics are computed
-    once (or passed in from a written index) and reused by every batch.
-    """
-
-    def __init__(self, docs: DataFrame, results: str, k: int = search.DEFAULT_K, post: DataFrame | None = None):
-        self.spark = docs.sparkSession
-        self.docs = docs.select("doc_id", "title", "category", "content")
+    def __init__(self, index: search.KeywordIndex, results: str, k: int = search.DEFAULT_K):
+        self.spark = index.spark
+        self.index = index
         self.results = results.rstrip("/")
         self.k = k
-        self.post = post if post is not None else search.postings(self.docs, keep=["category"])
-        self.stats = search.corpus_stats(self.docs)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        hits = search.bm25_search(requests, self.docs, self.k, post=self.post, stats=self.stats)
-        return hits.join(self.docs.select("doc_id", "title"), "doc_id").select("request_id", "rank", "doc_id", "title", "score")
+        hits = self.index.bm25(requests, self.k)
+        titles = self.index.documents.select("doc_id", "title")
+        return hits.join(titles, "doc_id").select("request_id", "rank", "doc_id", "title", "score")
 
     def start(self, requests: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         def each(batch: DataFrame, batch_id: int) -> None:

@@ -94,52 +94,19 @@ class IndexedTable:
     def table(self, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self._table(self.latest() if version is None else version))
 
-    def postings(self, version: int | None = None) -> DataFrame:
-        v = self.latest() if version is None else version
-        return self.spark.read.parquet(f"{self._index(v)}/postings")
+    def index(self, version: int | None = None) -> search.KeywordIndex:
+        return search.KeywordIndex(self.spark, self._index(self.latest() if version is None else version))
 
-    def index_part(self, part: str, version: int | None = None) -> DataFrame:
-        v = self.latest() if version is None else version
-        return self.spark.read.parquet(f"{self._index(v)}/{part}")
+    def postings(self, version: int | None = None) -> DataFrame:
+        return self.index(version).postings
 
     # -------------------------------------------------------------- writes
-    def _write_index(self, docs: DataFrame, post: DataFrame, v: int) -> None:
-        base = self._index(v)
-        post.write.mode("overwrite").parquet(f"{base}/postings")
-        post = self.spark.read.parquet(f"{base}/postings")
-        lens = post.select("doc_id", "doc_len").distinct()
-        documents = docs.select(
-            "doc_id", "title", "category", "last_updated", search.content_hash().alias("content_hash")
-        ).join(lens, "doc_id", "left").withColumn("doc_len", F.coalesce(F.col("doc_len"), F.lit(0)))
-        documents.write.mode("overwrite").parquet(f"{base}/documents")
-        documents = self.spark.read.parquet(f"{base}/documents")
-        terms = post.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
-        terms.write.mode("overwrite").parquet(f"{base}/terms")
-        terms = self.spark.read.parquet(f"{base}/terms")
-        doc_part = documents.agg(
-            F.count(F.lit(1)).cast("bigint").alias("document_count"),
-            F.coalesce(F.sum("doc_len"), F.lit(0)).cast("bigint").alias("token_count"),
-        ).withColumn("vocabulary_size", F.lit(None).cast("bigint"))
-        vocab = terms.agg(F.count(F.lit(1)).cast("bigint").alias("vocabulary_size")).select(
-            F.lit(None).cast("bigint").alias("document_count"), F.lit(None).cast("bigint").alias("token_count"), "vocabulary_size"
-        )
-        corpus = doc_part.unionByName(vocab).agg(
-            F.max("document_count").alias("document_count"),
-            F.max("token_count").alias("token_count"),
-            F.max("vocabulary_size").alias("vocabulary_size"),
-        ).withColumn(
-            "avg_doc_len",
-            F.when(F.col("document_count") > 0, F.col("token_count") / F.col("document_count")).cast("double"),
-        )
-        corpus.coalesce(1).write.mode("overwrite").parquet(f"{base}/corpus")
-
     def initialize(self, docs: DataFrame) -> int:
         """Write version 1 from ``docs`` unless a snapshot already exists."""
         if self.versions():
             return self.latest()
         docs.select(*kb.KB_COLUMNS).write.mode("overwrite").parquet(self._table(1))
-        table = self.spark.read.parquet(self._table(1))
-        self._write_index(table, search.postings(table), 1)
+        search.KeywordIndex.build(self.spark.read.parquet(self._table(1)), self._index(1))
         return 1
 
     def apply(self, changes: DataFrame, version: int) -> int:
@@ -161,8 +128,8 @@ class IndexedTable:
         finally:
             changes.unpersist()
         new = self.spark.read.parquet(self._table(version))
-        post = search.refresh_postings(old, self.postings(base), new)
-        self._write_index(new, post, version)
+        post = search.refresh_postings(old, self.postings(base), new, keep=["category"])
+        search.KeywordIndex.write(new, post, self._index(version))
         return version
 
     # -------------------------------------------------------------- stream
