@@ -315,9 +315,10 @@ def kb_search_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def postings_sql(table: str) -> str:
     """Reference SQL of the postings of the documents in ``table``."""
     return f"""
-SELECT doc_id, t AS term, CAST(COUNT(*) AS INTEGER) AS tf, CAST(len(toks) AS INTEGER) AS doc_len
-FROM (SELECT doc_id, {_tok('content')} AS toks FROM {table}) d, unnest(d.toks) AS u(t)
-GROUP BY doc_id, t, toks
+SELECT doc_id, t AS term, CAST(COUNT(*) AS INTEGER) AS tf, CAST(doc_len AS INTEGER) AS doc_len
+FROM (SELECT doc_id, toks, len(toks) AS doc_len FROM (SELECT doc_id, {_tok('content')} AS toks FROM {table})) d,
+     unnest(d.toks) AS u(t)
+GROUP BY doc_id, t, doc_len
 """
 
 
@@ -354,8 +355,8 @@ def kb_keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 KB_KEYWORD_SEARCH_SQL = f"""
 WITH docs AS (SELECT doc_id, title, category, {_tok('content')} AS toks FROM kb_articles),
-post AS (SELECT doc_id, category, len(toks) AS doc_len, t AS term, COUNT(*) AS tf
-         FROM docs, unnest(docs.toks) AS u(t) GROUP BY doc_id, category, toks, t),
+post AS (SELECT doc_id, category, doc_len, t AS term, COUNT(*) AS tf
+         FROM (SELECT *, len(toks) AS doc_len FROM docs) d, unnest(d.toks) AS u(t) GROUP BY doc_id, category, doc_len, t),
 st AS (SELECT COUNT(*) AS n, AVG(len(toks)) AS avgdl FROM docs),
 dfs AS (SELECT term, COUNT(*) AS df FROM post GROUP BY term),
 q AS (SELECT request_id, category AS qcat, list_distinct({_tok('query_text')}) AS qt FROM search_requests),

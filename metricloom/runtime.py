@@ -15,7 +15,7 @@ def work_dir(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` from the session.  On a cluster this must
     name a folder every executor can reach, so an unset value is an error
     there.  In local mode an unset value is replaced by a fresh temporary
-    folder, which is then also set as the session's checkpoint folder.
+    folder, which is then also set as the context's checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -30,9 +30,8 @@ def work_dir(spark: SparkSession) -> str:
             "on HDFS or object storage) so jobs can write snapshots and checkpoints"
         )
     path = tempfile.mkdtemp(prefix="metricloom-")
-    spark.conf.set("spark.checkpoint.dir", path)
     sc.setCheckpointDir(path)
-    return path
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
