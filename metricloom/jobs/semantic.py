@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.jobs._sql import DISC, NET, money_sql
 from metricloom.jobs.knowledge import keyword_answers
 from metricloom.operators import search
 from metricloom.operators.embed import HashingEmbedder, nearest
@@ -39,7 +40,7 @@ def semantic_answers(requests: DataFrame, index: DataFrame, embedder=DEFAULT_EMB
     Questions with the same text and filter are embedded and ranked once;
     blank questions get no rows.
     """
-    asked = requests.filter(F.trim(F.col("query_text")) != "").withColumn(
+    asked = requests.filter(F.col("query_text").rlike(r"\S")).withColumn(
         "_qkey", F.sha2(F.concat_ws("\u0001", F.col("query_text"), F.coalesce(F.col("category"), F.lit("\u0000"))), 256)
     )
     distinct_q = asked.groupBy("_qkey").agg(F.first("query_text").alias("query_text"), F.first("category").alias("_qcat"))
@@ -97,6 +98,36 @@ def semantic_metric_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Each metric at its own grain: revenue over the lines of orders in range,
+# orders in range, and customers with at least one order in range.
+SEMANTIC_METRIC_QUERY_SQL = f"""
+WITH o AS (SELECT * FROM order_headers WHERE o_orderdate >= DATE '2023-01-01'),
+place AS (
+  SELECT c.c_custkey, c.c_mktsegment AS market_segment, r.r_name AS region_name
+  FROM customers c LEFT JOIN geo_nations n ON c.c_nationkey = n.n_nationkey
+  LEFT JOIN geo_regions r ON n.n_regionkey = r.r_regionkey),
+rev AS (
+  SELECT p.region_name, p.market_segment, SUM({NET}) AS v
+  FROM line_items l JOIN o ON l.l_orderkey = o.o_orderkey LEFT JOIN place p ON o.o_custkey = p.c_custkey
+  GROUP BY 1, 2),
+ord AS (
+  SELECT p.region_name, p.market_segment, COUNT(o.o_orderkey) AS v
+  FROM o LEFT JOIN place p ON o.o_custkey = p.c_custkey GROUP BY 1, 2),
+cus AS (
+  SELECT p.region_name, p.market_segment, COUNT(p.c_custkey) AS v
+  FROM place p WHERE p.c_custkey IN (SELECT o_custkey FROM o) GROUP BY 1, 2),
+dims AS (SELECT region_name, market_segment FROM rev UNION SELECT region_name, market_segment FROM ord
+         UNION SELECT region_name, market_segment FROM cus)
+SELECT d.region_name, d.market_segment, {money_sql('rev.v')} AS total_revenue,
+       COALESCE(ord.v, 0) AS order_count, COALESCE(cus.v, 0) AS customer_count
+FROM dims d
+LEFT JOIN rev ON rev.region_name IS NOT DISTINCT FROM d.region_name AND rev.market_segment IS NOT DISTINCT FROM d.market_segment
+LEFT JOIN ord ON ord.region_name IS NOT DISTINCT FROM d.region_name AND ord.market_segment IS NOT DISTINCT FROM d.market_segment
+LEFT JOIN cus ON cus.region_name IS NOT DISTINCT FROM d.region_name AND cus.market_segment IS NOT DISTINCT FROM d.market_segment
+ORDER BY total_revenue DESC NULLS LAST, d.region_name NULLS FIRST, d.market_segment NULLS FIRST
+"""
+
+
 def top_n_by_dimension(spark: SparkSession, tables_dir: str, metric: str = "total_discount", dimension: str = "customer_name", n: int = 10) -> DataFrame:
     """The top values of a dimension by a metric, ten unless told otherwise.
 
@@ -104,3 +135,14 @@ def top_n_by_dimension(spark: SparkSession, tables_dir: str, metric: str = "tota
     top-customers query.
     """
     return sales_model(spark, tables_dir).top(metric, [dimension], n, how="inner")
+
+
+# The default call: customer names by discount given, lines reaching a customer only.
+TOP_N_BY_DIMENSION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, customer_name) AS INTEGER) AS rank,
+       customer_name, {money_sql('v')} AS total_discount FROM (
+  SELECT c.c_name AS customer_name, SUM({DISC}) AS v
+  FROM line_items l JOIN order_headers o ON l.l_orderkey = o.o_orderkey JOIN customers c ON o.o_custkey = c.c_custkey
+  GROUP BY 1) t
+ORDER BY rank LIMIT 10
+"""
