@@ -22,16 +22,20 @@ def embed_documents(docs: DataFrame, embedder=DEFAULT_EMBEDDER) -> DataFrame:
     return embedder.embed(cols, "content", "embedding", "doc_id").drop("content")
 
 
+def write_semantic_index(docs: DataFrame, path: str, embedder=DEFAULT_EMBEDDER) -> DataFrame:
+    """Embed ``docs`` once, write the semantic index to ``path`` and read it back."""
+    embed_documents(docs, embedder).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def kb_embed_documents(spark: SparkSession, tables_dir: str, embedder=DEFAULT_EMBEDDER) -> DataFrame:
     """Embed every document's content and write the semantic index.
 
     The index (vectors with doc_id, title, category and last_updated) is
     written as a new folder and read back.
     """
-    index = embed_documents(read_table(spark, tables_dir, "kb_articles"), embedder)
     path = f"{fresh_dir(spark, 'semantic_index')}/vectors"
-    index.write.parquet(path)
-    return spark.read.parquet(path).select("doc_id", "embedding")
+    return write_semantic_index(read_table(spark, tables_dir, "kb_articles"), path, embedder).select("doc_id", "embedding")
 
 
 def semantic_answers(requests: DataFrame, index: DataFrame, embedder=DEFAULT_EMBEDDER, k: int = 5) -> DataFrame:
@@ -45,7 +49,7 @@ def semantic_answers(requests: DataFrame, index: DataFrame, embedder=DEFAULT_EMB
     )
     distinct_q = asked.groupBy("_qkey").agg(F.first("query_text").alias("query_text"), F.first("category").alias("_qcat"))
     qvec = embedder.embed(distinct_q, "query_text", "_qvec", "_qkey").select("_qkey", "_qcat", "_qvec")
-    top = nearest(qvec, index, k)
+    top = nearest(qvec, index, k, dim=embedder.dim)
     return (
         asked.select("request_id", "_qkey")
         .join(top, "_qkey")
@@ -55,8 +59,13 @@ def semantic_answers(requests: DataFrame, index: DataFrame, embedder=DEFAULT_EMB
 
 
 def kb_semantic_search(spark: SparkSession, tables_dir: str, embedder=DEFAULT_EMBEDDER) -> DataFrame:
-    """Five documents per search request ranked by embedding similarity."""
-    index = embed_documents(read_table(spark, tables_dir, "kb_articles"), embedder)
+    """Five documents per search request ranked by embedding similarity.
+
+    The documents are embedded once into a written semantic index, which the
+    scoring pass and the title lookup then read.
+    """
+    path = f"{fresh_dir(spark, 'semantic_index')}/vectors"
+    index = write_semantic_index(read_table(spark, tables_dir, "kb_articles"), path, embedder)
     requests = read_table(spark, tables_dir, "search_requests")
     return semantic_answers(requests, index, embedder)
 

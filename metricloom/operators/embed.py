@@ -140,19 +140,22 @@ def nearest(
     key: str = "doc_id",
     vec: str = "embedding",
     category: str | None = "category",
+    dim: int | None = None,
 ) -> DataFrame:
     """Top-``k`` documents by cosine for each distinct question.
 
     ``questions`` has ``_qkey`` (unique), ``_qcat`` (a category filter or
     NULL) and ``_qvec``; ``docs`` has ``key``, ``vec`` and ``category``.
     Returns ``(_qkey, rank, key, score)``; ranks follow the score rounded to
-    six places, then the key.  Zero vectors take no part.
+    six places, then the key.  Zero vectors take no part.  ``dim`` is the
+    vector length; when not given it is read from the first document.
     """
     spark = docs.sparkSession
-    dim_row = docs.select(F.size(vec).alias("d")).filter(F.col("d") > 0).limit(1).collect()
-    if not dim_row:
-        return spark.createDataFrame([], f"_qkey string, rank int, {key} string, score double")
-    dim = int(dim_row[0]["d"])
+    if dim is None:
+        dim_row = docs.select(F.size(vec).alias("d")).filter(F.col("d") > 0).limit(1).collect()
+        if not dim_row:
+            return spark.createDataFrame([], f"_qkey string, rank int, {key} string, score double")
+        dim = int(dim_row[0]["d"])
     doc_cols = [key, F.col(vec).alias("_dvec")] + ([category] if category else [])
     doc_vecs = docs.select(*doc_cols)
     n = questions.count()
