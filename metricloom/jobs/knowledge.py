@@ -101,13 +101,17 @@ def kb_seed_upsert(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD
     accepted batches apply in ascending batch order (the highest batch that
     holds a doc_id wins) and touched rows get ``last_updated = now``.  The
     merged table is written as a new snapshot; when every batch fails the
-    target is returned unchanged and nothing is written.
+    target is returned unchanged and no snapshot is written.
     """
     target = read_table(spark, tables_dir, "kb_articles")
     changes = read_table(spark, tables_dir, "kb_article_changes")
     latest, rejected = kb.valid_batches_latest(changes)
     out = fresh_dir(spark, "kb_load")
     rejected.write.parquet(f"{out}/quarantine")
+    # Stage the accepted versions once: the emptiness check and the merge
+    # both read the written copy instead of re-running the validation.
+    latest.write.parquet(f"{out}/accepted")
+    latest = spark.read.parquet(f"{out}/accepted")
     if latest.limit(1).count() == 0:
         return target
     merged = upsert(target, latest, ["doc_id"], list(kb.KB_VALUES), "last_updated", now)
