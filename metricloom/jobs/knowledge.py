@@ -426,6 +426,44 @@ FROM search_requests WHERE len({_tok('query_text')}) > 0 GROUP BY 1
 """
 
 
+def kb_unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions the keyword search finds no document for, by normalized text and category.
+
+    A request is unanswered when none of its terms occurs in a document of
+    its category (or of any category when it has none).  Requests without a
+    single token are not questions and are left out.  Shows where the
+    knowledge base lacks content for what people ask.
+    """
+    from metricloom.functions.text import normalized_text
+
+    requests = read_table(spark, tables_dir, "search_requests")
+    hits = build_index(spark, tables_dir).bm25(requests).select("request_id")
+    asked = requests.withColumn("normalized_query", normalized_text("query_text")).filter(F.col("normalized_query") != "")
+    return (
+        asked.join(hits, "request_id", "left_anti")
+        .groupBy("normalized_query", "category")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("request_count"),
+            F.min("asked_at").alias("first_asked_at"),
+            F.max("asked_at").alias("last_asked_at"),
+        )
+    )
+
+
+KB_UNANSWERED_QUESTIONS_SQL = f"""
+WITH docs AS (SELECT category, {_tok('content')} AS toks FROM kb_articles),
+vocab AS (SELECT DISTINCT category, t AS term FROM docs, unnest(docs.toks) AS u(t)),
+q AS (SELECT request_id, category, asked_at, {_tok('query_text')} AS qt FROM search_requests),
+answered AS (
+  SELECT DISTINCT q.request_id FROM q, unnest(q.qt) AS u(t)
+  JOIN vocab v ON v.term = u.t AND (q.category IS NULL OR v.category = q.category))
+SELECT array_to_string(qt, ' ') AS normalized_query, category, COUNT(*) AS request_count,
+       MIN(asked_at) AS first_asked_at, MAX(asked_at) AS last_asked_at
+FROM q WHERE len(qt) > 0 AND request_id NOT IN (SELECT request_id FROM answered)
+GROUP BY 1, 2
+"""
+
+
 # ------------------------------------------------------------ tiers
 def customer_tier_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer tier requests given a customer id as text."""

@@ -66,6 +66,23 @@ ORDER BY total_revenue DESC NULLS LAST, region_name
 """
 
 
+def revenue_with_tax_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue after discount and the same plus tax, per customer region.
+
+    Lines that reach no region are kept in a NULL region, so the regions add
+    up to the overall totals.
+    """
+    return sales_model(spark, tables_dir).query(["total_revenue", "total_taxed_revenue"], ["region_name"])
+
+
+REVENUE_WITH_TAX_BY_REGION_SQL = f"""
+SELECT r.r_name AS region_name, {money_sql(f'SUM({NET})')} AS total_revenue,
+       {money_sql(f'SUM({NET} * (1 + l.l_tax))')} AS total_taxed_revenue
+{_LINES_LEFT_TO_REGIONS}
+GROUP BY r.r_name
+"""
+
+
 def revenue_by_region_formatted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by region, rounded to cents and shown as dollar text."""
     df = revenue_by_region(spark, tables_dir)

@@ -82,6 +82,7 @@ METRICS = (
     Metric("total_discount", "line_items", "sum", lambda: money.discount_amount(), money=True, comment="Total discount amount given"),
     Metric("avg_line_price", "line_items", "avg", lambda: F.col("l_extendedprice"), money=True, comment="Average gross line price"),
     Metric("line_count", "line_items", "count", lambda: F.col("l_orderkey"), comment="Number of line rows"),
+    Metric("total_taxed_revenue", "line_items", "sum", lambda: money.taxed_price(), money=True, comment="Revenue after discount, plus tax"),
 )
 
 
