@@ -178,6 +178,46 @@ GROUP BY 1
 """
 
 
+def tier_mix_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and revenue per tier within each region, with the tier's revenue share.
+
+    Customers and lines that reach no region are left out.  The share is the
+    tier's exact revenue over the region's; the window runs over the
+    aggregated result (regions x tiers rows), not over the lines.
+    """
+    from pyspark.sql import Window
+
+    exact = sales_model(spark, tables_dir).query(
+        ["customer_count", "total_revenue"], ["region_name", "customer_tier"], how="inner", round_to=None
+    )
+    rev = F.col("total_revenue").cast("double")
+    return exact.select(
+        "region_name",
+        "customer_tier",
+        "customer_count",
+        money.round_money("total_revenue").alias("total_revenue"),
+        (rev / F.sum(rev).over(Window.partitionBy("region_name"))).alias("revenue_share"),
+    )
+
+
+TIER_MIX_BY_REGION_SQL = f"""
+WITH cr AS (
+  SELECT c.c_custkey, {_TIER_SQL} AS tier, r.r_name AS region_name
+  FROM customers c JOIN geo_nations n ON c.c_nationkey = n.n_nationkey JOIN geo_regions r ON n.n_regionkey = r.r_regionkey),
+cus AS (SELECT region_name, tier, COUNT(c_custkey) AS v FROM cr GROUP BY 1, 2),
+rev AS (
+  SELECT cr.region_name, cr.tier, SUM({NET}) AS v
+  FROM line_items l JOIN order_headers o ON l.l_orderkey = o.o_orderkey JOIN cr ON o.o_custkey = cr.c_custkey
+  GROUP BY 1, 2),
+dims AS (SELECT region_name, tier FROM cus UNION SELECT region_name, tier FROM rev)
+SELECT d.region_name, d.tier AS customer_tier, COALESCE(cus.v, 0) AS customer_count, {money_sql('rev.v')} AS total_revenue,
+       CAST(rev.v AS DOUBLE) / SUM(CAST(rev.v AS DOUBLE)) OVER (PARTITION BY d.region_name) AS revenue_share
+FROM dims d
+LEFT JOIN cus ON cus.region_name = d.region_name AND cus.tier = d.tier
+LEFT JOIN rev ON rev.region_name = d.region_name AND rev.tier = d.tier
+"""
+
+
 def order_revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and line count per order key of the line items, with a header flag.
 
