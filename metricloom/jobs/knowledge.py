@@ -464,6 +464,43 @@ GROUP BY 1, 2
 """
 
 
+def kb_category_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, tokens and filtered search requests per category.
+
+    Compares what is written with what is asked: a category with many
+    requests and few documents or tokens needs content.  Requests without a
+    category search everything and are not counted.  Both sides are reduced
+    per category before they are combined, so the combination sees one row
+    per category and side.
+    """
+    from metricloom.functions.text import tokens
+
+    docs = read_table(spark, tables_dir, "kb_articles").groupBy("category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("document_count"),
+        F.sum(F.size(tokens("content"))).cast("bigint").alias("token_count"),
+    )
+    asked = (
+        read_table(spark, tables_dir, "search_requests")
+        .filter(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("request_count"))
+    )
+    both = docs.unionByName(asked, allowMissingColumns=True).groupBy("category").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in ("document_count", "token_count", "request_count")]
+    )
+    return both
+
+
+KB_CATEGORY_COVERAGE_SQL = f"""
+WITH d AS (SELECT category, COUNT(*) AS dn, SUM(len({_tok('content')})) AS tn FROM kb_articles GROUP BY 1),
+r AS (SELECT category, COUNT(*) AS rn FROM search_requests WHERE category IS NOT NULL GROUP BY 1),
+c AS (SELECT category FROM d UNION SELECT category FROM r)
+SELECT c.category, CAST(COALESCE(d.dn, 0) AS BIGINT) AS document_count, CAST(COALESCE(d.tn, 0) AS BIGINT) AS token_count,
+       CAST(COALESCE(r.rn, 0) AS BIGINT) AS request_count
+FROM c LEFT JOIN d ON d.category IS NOT DISTINCT FROM c.category LEFT JOIN r ON r.category IS NOT DISTINCT FROM c.category
+"""
+
+
 # ------------------------------------------------------------ tiers
 def customer_tier_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer tier requests given a customer id as text."""
