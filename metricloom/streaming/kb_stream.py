@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricloom.operators import kb, search
 from metricloom.runtime import list_dirs, path_exists
-from metricloom.sources.catalog import KB_CHANGES, TableSpec
+from metricloom.sources.catalog import KB_CHANGES, TableSpec, spread
 
 DEFAULT_TARGET_LAG = dt.timedelta(hours=1)
 
@@ -106,7 +106,7 @@ class IndexedTable:
         if self.versions():
             return self.latest()
         docs.select(*kb.KB_COLUMNS).write.mode("overwrite").parquet(self._table(1))
-        search.KeywordIndex.build(self.spark.read.parquet(self._table(1)), self._index(1))
+        search.KeywordIndex.build(spread(self.spark.read.parquet(self._table(1)), "doc_id"), self._index(1))
         return 1
 
     def apply(self, changes: DataFrame, version: int) -> int:
@@ -127,7 +127,7 @@ class IndexedTable:
             new.write.mode("overwrite").parquet(self._table(version))
         finally:
             changes.unpersist()
-        new = self.spark.read.parquet(self._table(version))
+        new = spread(self.spark.read.parquet(self._table(version)), "doc_id")
         post = search.refresh_postings(old, self.postings(base), new, keep=["category"])
         search.KeywordIndex.write(new, post, self._index(version))
         return version
