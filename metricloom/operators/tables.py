@@ -8,6 +8,8 @@ partial results, rather than a window that sorts every version.
 
 from __future__ import annotations
 
+import dataclasses
+
 import datetime as dt
 from collections.abc import Sequence
 
@@ -107,4 +109,4 @@ def evolve(df: DataFrame, spec: TableSpec, allow_drop: bool = False) -> DataFram
 
 def with_column(spec: TableSpec, column: ColumnSpec) -> TableSpec:
     """``spec`` with one more column (a schema change to evolve to)."""
-    return TableSpec(spec.name, (*spec.columns, column), spec.keys, spec.comment, spec.max_rows)
+    return dataclasses.replace(spec, columns=(*spec.columns, column))
