@@ -150,3 +150,29 @@ def test_semantic_search_matches_brute_force(spark, request, folder):
         assert [h[1] for h in hits] == [d for d, _ in want[q]], q
         for (_, _, s), (_, w) in zip(hits, want[q]):
             assert math.isclose(s, w, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_metrics_with_context_keeps_figures_and_ranks_hits(spark, request, folder):
+    from metricloom.plans.sales import sales_model
+
+    tables = request.getfixturevalue(folder)
+    out = semantic.metrics_with_context(spark, tables).collect()
+    figures = sales_model(spark, tables).query(["total_revenue", "total_discount"], ["region_name"]).collect()
+    want = {r["region_name"]: (r["total_revenue"], r["total_discount"]) for r in figures}
+    got: dict = {}
+    for r in out:
+        assert want[r["region_name"]] == (r["total_revenue"], r["total_discount"])
+        got.setdefault(r["region_name"], []).append(r)
+    assert set(got) == set(want)
+    titles = {r["doc_id"]: r["title"] for r in read_table(spark, tables, "kb_articles").select("doc_id", "title").collect()}
+    for rows in got.values():
+        ranked = sorted(x["rank"] for x in rows if x["doc_id"] is not None)
+        assert ranked == list(range(1, len(ranked) + 1)) and len(ranked) <= 3
+        if not ranked:
+            assert len(rows) == 1
+        for x in rows:
+            if x["doc_id"] is not None:
+                assert titles[x["doc_id"]] == x["title"]
+        scores = [x["score"] for x in sorted(rows, key=lambda x: x["rank"] or 0) if x["doc_id"] is not None]
+        assert scores == sorted(scores, reverse=True)
