@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from metricloom.llm import mixing, sentencepiece_bpe, url_filter
+from metricloom.llm import mixing, sentencepiece_bpe, toxicity, url_filter
 from metricloom.llm.storage import read
 
 URL_RULES = {
@@ -29,3 +30,22 @@ def encode_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the mix takes from every document so that sources meet their targets."""
     return mixing.mix(read(spark, tables_dir, "documents"))
+
+
+def _held_out() -> Column:
+    """Documents whose labels are never learnt from: a quarter, chosen by checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model fitted to the labelled documents that are not held out."""
+    labels = read(spark, tables_dir, "labels").where(~_held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity.fit(docs.join(labels, "doc_id"))
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score, decision and offending spans of every document."""
+    docs = read(spark, tables_dir, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, tables_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "spans")
