@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm import mixing, sentencepiece_bpe, toxicity, url_filter
+from metricloom.llm import licenses, mixing, pii, sentencepiece_bpe, toxicity, url_filter
 from metricloom.llm.storage import read
 
 URL_RULES = {
@@ -39,9 +39,8 @@ def _held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model fitted to the labelled documents that are not held out."""
-    labels = read(spark, tables_dir, "labels").where(~_held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return toxicity.fit(docs.join(labels, "doc_id"))
+    labels = read(spark, tables_dir, "labels").where(~_held_out())
+    return toxicity.fit(read(spark, tables_dir, "documents"), labels)
 
 
 def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +48,16 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     scored = toxicity.score_documents(docs, toxicity_model(spark, tables_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "spans")
+
+
+def scan_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    docs = read(spark, tables_dir, "documents")
+    return licenses.scan_documents(docs, licenses.fit(docs))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind and all spans."""
+    docs = read(spark, tables_dir, "documents")
+    found = pii.find(docs, pii.fit(docs))
+    return found.withColumn("base", F.sha2("base", 256)).withColumnRenamed("base", "base_sha256")

@@ -239,15 +239,21 @@ def _fit_curve(sums: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tup
     return max(0.0, float(w[0])), float(w[1])
 
 
-def fit(labelled: DataFrame, max_rows: int = 12_000, max_cues: int = 3_000, max_sequences: int = 6_000) -> ToxicityModel:
-    """Fit the model to ``labelled(doc_id, text, toxic)`` with ``toxic`` 0 or 1.
-
-    The model is fitted to at most about ``max_rows`` documents, half of each
-    label where there are enough.  Rows without a label are left out.  Without
-    documents of both labels no cue can be found, and every text scores low.
+def fit(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_cues: int = 3_000, max_sequences: int = 6_000
+) -> ToxicityModel:
+    """Fit the model to ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``, ``toxic`` being 0 or 1.
+
+    The model is fitted to at most about ``max_rows`` labelled documents, half
+    of each label where there are enough; only these ids are broadcast.  Rows
+    with another label or none are left out.  Without documents of both labels
+    no cue can be found, and every text scores low.
     """
-    rows = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sample = stored(_sample(rows, max_rows), "toxicity-sample")
+    rows = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    drawn_ids = _sample(rows, max_rows).dropDuplicates(["doc_id"])
+    sample = stored(
+        docs.select("doc_id", "text").join(F.broadcast(drawn_ids), "doc_id").select("text", "toxic"), "toxicity-sample"
+    )
     sentences = stored(
         sample.select("text", "toxic")
         .mapInArrow(_sentences, "sentence string, toxic int")
