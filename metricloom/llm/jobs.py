@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm import licenses, mixing, pii, sentencepiece_bpe, toxicity, url_filter
+from metricloom.llm import jaccard, licenses, mixing, pii, sentence_spans, sentencepiece_bpe, toxicity, url_filter
 from metricloom.llm.storage import read
 
 URL_RULES = {
@@ -61,3 +61,13 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     found = pii.find(docs, pii.fit(docs))
     return found.withColumn("base", F.sha2("base", 256)).withColumnRenamed("base", "base_sha256")
+
+
+def remove_repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that occur before in the corpus."""
+    return sentence_spans.remove_repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def link_near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate class, links and copies of every document."""
+    return jaccard.near_duplicates(read(spark, tables_dir, "documents"))
