@@ -12,9 +12,10 @@ depth holds every longer match below it.
 Texts of one node stream past in sorted order and are compared, by signature,
 with a few leaders only.  A text close to a leader needs no comparison of its
 own: by the triangle inequality every text linked to it is near the leader
-too.  So a node with any number of copies takes little memory, and no pairs
-are written out.  The groups found are then verified exactly, in blocks, so
-that every link is counted and a large group is spread over many tasks.
+too.  So a node with any number of copies takes little memory.  An edge is only
+written if it joins two groups of the node, which makes fewer edges than texts.
+The groups found are then verified exactly, in blocks, so that every link is
+counted and a large group is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -113,9 +114,10 @@ def _nodes(depth: int):
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges between each node's leaders and the texts near them; rows come sorted by key."""
+    """Edges that join each node's texts through its leaders; rows come sorted by key."""
     near, close = 1 - 2 * (1 - THRESHOLD) - SPREAD, THRESHOLD
     last, leaders, ids = None, np.empty((0, TREES * MAX_DEPTH), np.uint8), []
+    group = np.empty(0, np.int64)  # of each leader
     for batch in batches:
         keys = batch.column(0).to_numpy()
         docs = batch.column(1).to_numpy()
@@ -128,15 +130,19 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in np.flatnonzero(~alone):
             sign = np.frombuffer(batch.column(2)[i].as_buffer(), np.uint8)
             if keys[i] != last:
-                last, leaders, ids = keys[i], sign[None], [int(docs[i])]
+                last, leaders, ids, group = keys[i], sign[None], [int(docs[i])], np.zeros(1, np.int64)
                 continue
             alike = (leaders == sign).mean(axis=1)
             hits = np.flatnonzero(alike >= near)
-            a += [int(docs[i])] * len(hits)
-            b += [ids[k] for k in hits]
+            joined, one_of_each = np.unique(group[hits], return_index=True)
+            a += [int(docs[i])] * len(joined)
+            b += [ids[k] for k in hits[one_of_each]]
+            if len(joined) > 1:
+                group[np.isin(group, joined)] = joined[0]
             if not len(hits) or alike.max() < close:
                 leaders = np.concatenate([leaders, sign[None]])
                 ids.append(int(docs[i]))
+                group = np.append(group, joined[0] if len(joined) else group.max() + 1)
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm import jaccard, licenses, mixing, pii, sentence_spans, sentencepiece_bpe, toxicity, url_filter
+from metricloom.llm import (
+    exact_search,
+    jaccard,
+    licenses,
+    mixing,
+    pii,
+    posting_lists,
+    sentence_spans,
+    sentencepiece_bpe,
+    toxicity,
+    url_filter,
+)
 from metricloom.llm.storage import read
 
 URL_RULES = {
@@ -71,3 +82,15 @@ def remove_repeated_document_passages(spark: SparkSession, tables_dir: str) -> D
 def link_near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class, links and copies of every document."""
     return jaccard.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def search_embeddings_exactly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 best rows by inner product for every hundredth embedding."""
+    return exact_search.exact_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10).select(
+        "query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")
+    )
+
+
+def search_embeddings_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the 20 nearest rows for every twentieth embedding."""
+    return posting_lists.near_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
