@@ -1,7 +1,8 @@
 """Text tokens shared by the keyword index, search and question grouping.
 
 A token is a maximal run of Unicode letters and digits in the lower-cased
-text; everything else separates tokens.
+text; everything else separates tokens.  Letters are lower-cased one by one:
+``İ`` gives ``i`` and ``Σ`` gives ``σ``, also at the end of a word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ def tokens(text) -> Column:
     """Array of tokens of ``text`` in order, repeats kept; empty for NULL."""
     t = F.col(text) if isinstance(text, str) else text
     return F.coalesce(
-        F.regexp_extract_all(F.lower(t), F.lit(TOKEN_PATTERN), 0),
+        F.regexp_extract_all(F.lower(F.translate(t, "İΣ", "iσ")), F.lit(TOKEN_PATTERN), 0),
         F.array().cast("array<string>"),
     )
 

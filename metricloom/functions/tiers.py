@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 # Business, anything else (exactly 5000, negatives and NULL) is Starter.
 ENTERPRISE_ABOVE = 9000
 BUSINESS_ABOVE = 5000
-TIERS = ("Enterprise", "Business", "Starter")
 
 
 def customer_tier(balance="c_acctbal") -> Column:
@@ -25,7 +24,7 @@ def customer_tier(balance="c_acctbal") -> Column:
 def customer_id_is_valid(text="customer_id") -> Column:
     """True when the trimmed text is one or more ASCII digits; NULL for NULL."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.trim(t).rlike("^[0-9]+$")
+    return F.trim(t).rlike(r"\A[0-9]+\z")
 
 
 def customer_key_from_text(text="customer_id") -> Column:
@@ -69,10 +68,10 @@ def register_tier_function(spark: SparkSession, customers_view: str, name: str =
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(customer_id STRING)
         RETURNS STRING
-        RETURN SELECT CASE WHEN c_acctbal > {ENTERPRISE_ABOVE} THEN 'Enterprise'
+        RETURN SELECT MAX(CASE WHEN c_acctbal > {ENTERPRISE_ABOVE} THEN 'Enterprise'
                            WHEN c_acctbal > {BUSINESS_ABOVE} THEN 'Business'
-                           ELSE 'Starter' END
+                           ELSE 'Starter' END)
                FROM {customers_view}
-               WHERE c_custkey = CAST(customer_id AS DECIMAL(38, 0))
+               WHERE c_custkey = TRY_CAST(customer_id AS DECIMAL(38, 0))
         """
     )

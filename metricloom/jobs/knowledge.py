@@ -8,12 +8,14 @@ an optional ``category`` filter, five hits per question.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.operators import checks, kb, search
-from metricloom.operators.tables import latest_per_key, merge_preview, upsert
+from metricloom.operators import policies as rules
+from metricloom.operators.tables import latest_per_key, local_time, merge_preview, upsert
 from metricloom.runtime import fresh_dir
 from metricloom.sources.catalog import KB_ARTICLES, read_table
 from metricloom.sources.snapshots import SnapshotTable
@@ -140,60 +142,37 @@ SELECT COALESCE(a.doc_id, l.doc_id) AS doc_id,
 FROM kb_articles a FULL OUTER JOIN l ON a.doc_id = l.doc_id
 """
 
-# The six policy documents of the seed load: (doc_id, title, category, text).
+def _listed(values: dict) -> str:
+    """``{"a": Decimal("0.1"), "b": ("x", "y")}`` as ``a: 10%; b: x, y``."""
+    show = lambda v: ", ".join(v) if isinstance(v, tuple) else f"{v:.0%}" if isinstance(v, Decimal) else str(v)
+    return "; ".join(f"{k}: {show(v)}" for k, v in values.items())
+
+
+# The policy documents of the seed load, (doc_id, title, category, text), stated from the rules that the jobs apply.
 SEED_DOCUMENTS = (
     (
         "doc-001",
-        "How Orders Are Fulfilled",
+        "Ship deadlines",
         "Operations",
-        "Every order passes five steps: we receive and validate it, reserve stock, pick and pack it at the "
-        "closest warehouse, hand it to the carrier that matches its priority, and confirm delivery before "
-        "invoicing. Standard orders leave within 3 business days; priority orders leave within 1 business day.",
-    ),
-    (
-        "doc-002",
-        "Customer Tiers",
-        "Sales Policy",
-        "Customers fall into three tiers by account balance. Enterprise, above $9,000, gets a dedicated "
-        "account manager, priority shipping and volume discounts of up to 15%. Business, from $5,000 to "
-        "$9,000, gets standard support and discounts of up to 10%. Starter, below $5,000, uses self-service "
-        "support at standard prices. Tiers are reviewed every quarter.",
+        "Business days until an order must ship. "
+        + _listed({", ".join(rules.PRIORITY_LEVELS): rules.PRIORITY_DEADLINE_DAYS, "others": rules.STANDARD_DEADLINE_DAYS}),
     ),
+    ("doc-002", "Discount caps by tier", "Sales Policy", "Highest discount per line. " + _listed(rules.TIER_DISCOUNT_CAPS)),
     (
         "doc-003",
-        "Who Approves a Discount",
+        "Discount approvers",
         "Finance Policy",
-        "A sales representative may grant up to 5%. From 5% to 10% a regional manager approves, from 10% to "
-        "15% the VP of Sales, and anything above 15% needs the CFO. Discounts are judged on the value of the "
-        "whole order, not single lines. Seasonal promotions may exceed these limits with executive approval "
-        "given in advance.",
-    ),
-    (
-        "doc-004",
-        "Returns and Refunds",
-        "Operations",
-        "Goods with a manufacturing defect or shipping damage may be returned within 30 days of delivery "
-        "after the customer obtains an RMA number. Refunds are paid within 5 business days of receiving the "
-        "goods. Returns of goods without defect carry a 15% restocking fee. Parts made to order cannot be "
-        "returned unless defective.",
-    ),
-    (
-        "doc-005",
-        "Regional Sales Priorities 2024",
-        "Strategy",
-        "AMERICA: grow Enterprise accounts in the automobile and machinery segments. EUROPE: build up the "
-        "building segment and aim for 20% growth. ASIA: enter the household segment through distribution "
-        "partners. AFRICA: keep current accounts and test the furniture segment. MIDDLE EAST: premium prices "
-        "for the machinery and building segments.",
+        "Who signs an order's discount, by highest rate. "
+        + _listed({role: rate for rate, role in rules.APPROVAL_BANDS} | {rules.TOP_APPROVER: "any"}),
     ),
+    ("doc-004", "Restocking fee", "Operations", _listed({"Fee on returned goods": rules.RESTOCKING_FEE_RATE})),
+    ("doc-005", "Focus segments", "Strategy", "Market segments in focus by region. " + _listed(rules.REGIONAL_FOCUS)),
     (
         "doc-006",
-        "Shipping Carriers",
+        "Carriers",
         "Operations",
-        "Carriers follow order priority: 1-URGENT goes by air freight in 2 days, 2-HIGH by express ground in "
-        "3 days, and 3-MEDIUM or lower by standard ground in 5 to 7 days. The logistics team prepares customs "
-        "papers for international shipments; hazardous goods need certified handling. Any shipment above "
-        "$10,000 requires a signature on delivery.",
+        "Carrier by order priority. "
+        + _listed(rules.CARRIER_BY_PRIORITY | {"others": rules.DEFAULT_CARRIER, "signature above": rules.SIGNATURE_ABOVE}),
     ),
 )
 
@@ -272,7 +251,7 @@ def kb_index_lag(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_T
     )
     newest = kb.newest_valid_change(read_table(spark, tables_dir, "kb_article_changes"))
     j = newest.join(stored, "doc_id", "left")
-    now_c = F.lit(now).cast("timestamp_ntz")
+    now_c = local_time(now)
     newer = F.col("_su").isNull() | (F.col("_su") < F.col("last_updated"))
     differs = F.col("_stored").isNull() | ~F.col("content").eqNullSafe(F.col("_sc"))
     late = F.col("arrived_at") < now_c - F.lit(target_lag)

@@ -13,7 +13,7 @@ import dataclasses
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.sources.catalog import ColumnSpec, TableSpec
@@ -39,6 +39,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def local_time(moment: dt.datetime) -> Column:
+    """``moment`` as a timestamp without time zone, whatever the session's zone is."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,
@@ -54,9 +59,12 @@ def upsert(
     (there is no delete).  Updated and inserted rows get ``touch = now``
     (the current local time when ``now`` is None), changed or not.  The side
     is chosen by a presence marker, so a NULL from the source overwrites.
+    Source rows that share a key are an error.
     """
-    now_col = F.localtimestamp() if now is None else (now if isinstance(now, Column) else F.lit(now))
-    src = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in update]).withColumn("_in_src", F.lit(True))
+    now_col = F.localtimestamp() if now is None else (now if isinstance(now, Column) else local_time(now))
+    copies = F.count("*").over(Window.partitionBy(*keys))
+    once = F.when(copies > 1, F.raise_error(F.lit("source rows share a key")).cast("boolean")).otherwise(F.lit(True))
+    src = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in update], once.alias("_in_src"))
     joined = target.join(src, list(keys), "full_outer")
     in_src = F.coalesce(F.col("_in_src"), F.lit(False))
     cols = []

@@ -40,11 +40,11 @@ STORED = {
 }
 
 TABLES = (
-    LogicalTable("orders", ("o_orderkey",), "Customer orders with status and priority"),
-    LogicalTable("customers", ("c_custkey",), "Customer master data including market segment"),
-    LogicalTable("line_items", ("l_orderkey", "l_linenumber"), "Individual line items within orders"),
-    LogicalTable("nations", ("n_nationkey",), "Country reference data", max_rows=10_000),
-    LogicalTable("regions", ("r_regionkey",), "Geographic region reference data", max_rows=1_000),
+    LogicalTable("orders", ("o_orderkey",)),
+    LogicalTable("customers", ("c_custkey",)),
+    LogicalTable("line_items", ("l_orderkey", "l_linenumber")),
+    LogicalTable("nations", ("n_nationkey",), max_rows=10_000),
+    LogicalTable("regions", ("r_regionkey",), max_rows=1_000),
 )
 
 RELATIONSHIPS = (
@@ -55,34 +55,34 @@ RELATIONSHIPS = (
 )
 
 FACTS = (
-    Fact("extended_price", "line_items", lambda: F.col("l_extendedprice"), "Gross line price"),
-    Fact("discount_amount", "line_items", lambda: money.discount_amount(), "Discount in money"),
-    Fact("net_price", "line_items", lambda: money.net_price(), "Price after discount"),
-    Fact("taxed_price", "line_items", lambda: money.taxed_price(), "Price after discount, plus tax"),
+    Fact("extended_price", "line_items", lambda: F.col("l_extendedprice")),
+    Fact("discount_amount", "line_items", lambda: money.discount_amount()),
+    Fact("net_price", "line_items", lambda: money.net_price()),
+    Fact("taxed_price", "line_items", lambda: money.taxed_price()),
 )
 
 DIMENSIONS = (
-    Dimension("customer_name", "customers", lambda: F.col("c_name"), ("client name", "account name"), "Full name of the customer"),
-    Dimension("market_segment", "customers", lambda: F.col("c_mktsegment"), comment="Market segment"),
-    Dimension("customer_tier", "customers", lambda: customer_tier("c_acctbal"), ("tier",), "Tier from account balance"),
-    Dimension("order_date", "orders", lambda: F.col("o_orderdate"), comment="Date the order was placed"),
-    Dimension("order_year", "orders", lambda: F.year("o_orderdate"), comment="Year the order was placed"),
-    Dimension("order_month", "orders", lambda: F.month("o_orderdate"), comment="Month number when the order was placed"),
-    Dimension("order_status", "orders", lambda: F.col("o_orderstatus"), comment="Order status: F=Fulfilled, O=Open, P=Partial"),
-    Dimension("order_priority", "orders", lambda: F.col("o_orderpriority"), comment="Order priority level"),
-    Dimension("nation_name", "nations", lambda: F.col("n_name"), comment="Country name"),
-    Dimension("region_name", "regions", lambda: F.col("r_name"), comment="Geographic region"),
+    Dimension("customer_name", "customers", lambda: F.col("c_name"), ("client name", "account name")),
+    Dimension("market_segment", "customers", lambda: F.col("c_mktsegment")),
+    Dimension("customer_tier", "customers", lambda: customer_tier("c_acctbal"), ("tier",)),
+    Dimension("order_date", "orders", lambda: F.col("o_orderdate")),
+    Dimension("order_year", "orders", lambda: F.year("o_orderdate")),
+    Dimension("order_month", "orders", lambda: F.month("o_orderdate")),
+    Dimension("order_status", "orders", lambda: F.col("o_orderstatus")),
+    Dimension("order_priority", "orders", lambda: F.col("o_orderpriority")),
+    Dimension("nation_name", "nations", lambda: F.col("n_name")),
+    Dimension("region_name", "regions", lambda: F.col("r_name")),
 )
 
 METRICS = (
-    Metric("total_revenue", "line_items", "sum", lambda: money.net_price(), money=True, comment="Total revenue after discounts"),
-    Metric("order_count", "orders", "count", lambda: F.col("o_orderkey"), comment="Number of orders"),
-    Metric("average_order_value", "orders", "avg", lambda: F.col("o_totalprice"), money=True, comment="Average order header total"),
-    Metric("customer_count", "customers", "count", lambda: F.col("c_custkey"), comment="Number of customers"),
-    Metric("total_discount", "line_items", "sum", lambda: money.discount_amount(), money=True, comment="Total discount amount given"),
-    Metric("avg_line_price", "line_items", "avg", lambda: F.col("l_extendedprice"), money=True, comment="Average gross line price"),
-    Metric("line_count", "line_items", "count", lambda: F.col("l_orderkey"), comment="Number of line rows"),
-    Metric("total_taxed_revenue", "line_items", "sum", lambda: money.taxed_price(), money=True, comment="Revenue after discount, plus tax"),
+    Metric("total_revenue", "line_items", "sum", lambda: money.net_price(), money=True),
+    Metric("order_count", "orders", "count", lambda: F.col("o_orderkey")),
+    Metric("average_order_value", "orders", "avg", lambda: F.col("o_totalprice"), money=True),
+    Metric("customer_count", "customers", "count", lambda: F.col("c_custkey")),
+    Metric("total_discount", "line_items", "sum", lambda: money.discount_amount(), money=True),
+    Metric("avg_line_price", "line_items", "avg", lambda: F.col("l_extendedprice"), money=True),
+    Metric("line_count", "line_items", "count", lambda: F.col("l_orderkey")),
+    Metric("total_taxed_revenue", "line_items", "sum", lambda: money.taxed_price(), money=True),
 )
 
 

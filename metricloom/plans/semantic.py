@@ -361,12 +361,12 @@ class SemanticModel:
     def _semi_join_descendant(self, df: DataFrame, owner: str, f: Filter) -> DataFrame:
         """Keep owner rows referenced by at least one matching descendant row."""
         path = self.descendant_path(f.table, owner)
-        keys = self.frames[f.table].filter(f.predicate()).select(F.col(path[0].foreign_key).alias("_sk"))
+        keys = self.frames[f.table].filter(f.predicate()).select(F.col(path[0].foreign_key).alias("_sk")).distinct()
         for prev, r in zip(path, path[1:]):
             child = self.frames[r.child]
             keys = child.join(keys, child[prev.parent_key] == keys["_sk"], "left_semi").select(
                 F.col(r.foreign_key).alias("_sk")
-            )
+            ).distinct()
         owner_key = path[-1].parent_key
         return df.join(keys, df[owner_key] == keys["_sk"], "left_semi")
 
