@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.operators.skew import salted_join
+
 # Tier thresholds on account balance: above 9000 is Enterprise, above 5000 is
 # Business, anything else (exactly 5000, negatives and NULL) is Starter.
 ENTERPRISE_ABOVE = 9000
@@ -44,25 +46,29 @@ def with_tier(requests: DataFrame, customers: DataFrame, id_col: str = "customer
     """Attach ``tier`` and ``id_error`` to rows that name a customer by id text.
 
     The tier is computed on the customer side before a left join, so ids that
-    name no customer get a NULL tier rather than the default tier.  The join
-    is an equi-join on the customer key, planned by Spark.
+    name no customer get a NULL tier rather than the default tier.  In a
+    table of requests, a customer that many of them name is split over
+    several tasks; a stream joins each micro-batch as it is.
     """
     tiers = customers.select(
-        F.col("c_custkey").alias("_tier_key"), customer_tier("c_acctbal").alias("tier")
+        F.col("c_custkey").alias("_custkey"), customer_tier("c_acctbal").alias("tier")
     )
     keyed = requests.withColumn("_tier_key", customer_key_from_text(id_col)).withColumn(
         "id_error", F.coalesce(~customer_id_is_valid(id_col), F.lit(False))
     )
-    return keyed.join(tiers, "_tier_key", "left").drop("_tier_key")
+    if keyed.isStreaming:
+        joined = keyed.join(tiers, F.col("_tier_key") == F.col("_custkey"), "left")
+    else:
+        joined = salted_join(keyed, tiers, "_tier_key", "_custkey")
+    return joined.drop("_tier_key", "_custkey")
 
 
 def register_tier_function(spark: SparkSession, customers_view: str, name: str = "get_customer_tier") -> None:
     """Register a SQL function ``name(customer_id STRING) RETURNS STRING``.
 
     It looks the customer up in the temporary view ``customers_view`` and
-    returns its tier; an unknown or NULL id gives NULL.  Usable on literals
-    and on columns; for large inputs prefer :func:`with_tier`, which plans a
-    single join instead of a correlated subquery per row.
+    returns its tier.  A NULL id and an unknown one give NULL; an id that is
+    not a whole number is an error.  Usable on literals and on columns.
     """
     spark.sql(
         f"""
@@ -72,6 +78,8 @@ def register_tier_function(spark: SparkSession, customers_view: str, name: str =
                            WHEN c_acctbal > {BUSINESS_ABOVE} THEN 'Business'
                            ELSE 'Starter' END)
                FROM {customers_view}
-               WHERE c_custkey = TRY_CAST(customer_id AS DECIMAL(38, 0))
+               WHERE c_custkey = CASE WHEN trim(customer_id) RLIKE r'\\A-?[0-9]+\\z' THEN TRY_CAST(trim(customer_id) AS BIGINT)
+                                      WHEN customer_id IS NOT NULL
+                                      THEN CAST(raise_error('customer id is not a number: ' || customer_id) AS BIGINT) END
         """
     )

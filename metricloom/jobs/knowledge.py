@@ -17,7 +17,7 @@ from metricloom.operators import checks, kb, search
 from metricloom.operators import policies as rules
 from metricloom.operators.tables import latest_per_key, local_time, merge_preview, upsert
 from metricloom.runtime import fresh_dir
-from metricloom.sources.catalog import KB_ARTICLES, read_table
+from metricloom.sources.catalog import KB_ARTICLES, read_table, table_path
 from metricloom.sources.snapshots import SnapshotTable
 
 LOAD_TIME = dt.datetime(2024, 10, 1)
@@ -223,8 +223,9 @@ def kb_schema_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Migrate the stored table to a declaration with one more column.
 
     The new ``language`` column is back-filled with its default, the result
-    is written as a new snapshot, and dropping a declared column would be
-    refused (see :func:`metricloom.operators.tables.evolve`).
+    is written as a new snapshot.  The stored file is read as it is, so a
+    stored column that the new declaration lacks stops the migration (see
+    :func:`metricloom.operators.tables.evolve`).
     """
     from pyspark.sql import types as T
 
@@ -232,7 +233,7 @@ def kb_schema_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     from metricloom.sources.catalog import ColumnSpec
 
     spec = with_column(KB_ARTICLES, ColumnSpec("language", T.StringType(), default="'und'"))
-    migrated = evolve(read_table(spark, tables_dir, "kb_articles"), spec)
+    migrated = evolve(spark.read.parquet(table_path(tables_dir, "kb_articles")), spec)
     table = SnapshotTable(spark, fresh_dir(spark, "kb_evolve"))
     table.write(migrated)
     return table.read()
@@ -413,20 +414,26 @@ def kb_unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     single token are not questions and are left out.  Shows where the
     knowledge base lacks content for what people ask.
     """
-    from metricloom.functions.text import normalized_text
+    from metricloom.functions.text import normalized_text, tokens
 
-    requests = read_table(spark, tables_dir, "search_requests")
-    hits = build_index(spark, tables_dir).bm25(requests).select("request_id")
-    asked = requests.withColumn("normalized_query", normalized_text("query_text")).filter(F.col("normalized_query") != "")
-    return (
-        asked.join(hits, "request_id", "left_anti")
-        .groupBy("normalized_query", "category")
+    questions = (
+        read_table(spark, tables_dir, "search_requests")
+        .groupBy(normalized_text("query_text").alias("normalized_query"), "category")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("request_count"),
             F.min("asked_at").alias("first_asked_at"),
             F.max("asked_at").alias("last_asked_at"),
         )
+        .filter(F.col("normalized_query") != "")
     )
+    # A document answers questions of its own category and questions without one.
+    words = read_table(spark, tables_dir, "kb_articles").select("category", F.explode(F.array_distinct(tokens("content"))).alias("term"))
+    written = words.distinct().select("term", F.explode(F.array("category", F.lit(None))).alias("asked_in")).distinct()
+    asked = questions.select("normalized_query", "category", F.explode(F.split("normalized_query", " ")).alias("word"))
+    found = (F.col("word") == F.col("term")) & F.col("category").eqNullSafe(F.col("asked_in"))
+    answered = asked.join(written, found, "left_semi").select(F.col("normalized_query").alias("_q"), F.col("category").alias("_c")).distinct()
+    same = (F.col("normalized_query") == F.col("_q")) & F.col("category").eqNullSafe(F.col("_c"))
+    return questions.join(answered, same, "left_anti")
 
 
 KB_UNANSWERED_QUESTIONS_SQL = f"""

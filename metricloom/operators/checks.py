@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.plans.semantic import Relationship, SemanticModel
@@ -119,21 +119,21 @@ def unexpected_values(df: DataFrame, table_name: str, column: str, allowed: Sequ
 def reconcile(name: str, actual: DataFrame, expected: DataFrame) -> DataFrame:
     """Row and mismatch counts of two answers compared as multisets of rows.
 
-    ``exceptAll`` in both directions counts duplicates; the three counts are
-    gathered by one aggregation over a tagged union.
+    Both answers are read once: equal rows are counted on either side, and
+    the surplus of one side is missing from or extra in the other.
     """
+    columns = expected.columns
+    sides = expected.withColumn("_e", F.lit(1)).withColumn("_a", F.lit(0)).union(
+        actual.toDF(*columns).withColumn("_e", F.lit(0)).withColumn("_a", F.lit(1))
+    )
+    rows = sides.groupBy(*columns).agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
 
-    def tag(df: DataFrame, r: int, m: int, e: int) -> DataFrame:
-        return df.select(F.lit(r).alias("_r"), F.lit(m).alias("_m"), F.lit(e).alias("_e"))
+    def total(value) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
 
-    tagged = (
-        tag(expected, 1, 0, 0)
-        .unionByName(tag(expected.exceptAll(actual), 0, 1, 0))
-        .unionByName(tag(actual.exceptAll(expected), 0, 0, 1))
-    )
-    return tagged.agg(
+    return rows.agg(
         F.lit(name).alias("query_name"),
-        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce(F.sum("_m"), F.lit(0)).cast("bigint").alias("missing_rows"),
-        F.coalesce(F.sum("_e"), F.lit(0)).cast("bigint").alias("extra_rows"),
+        total(F.col("_e")).alias("row_count"),
+        total(F.greatest(F.col("_e") - F.col("_a"), F.lit(0))).alias("missing_rows"),
+        total(F.greatest(F.col("_a") - F.col("_e"), F.lit(0))).alias("extra_rows"),
     )

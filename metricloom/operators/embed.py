@@ -10,11 +10,11 @@ Embedders turn a text column into an ``array<float>`` column:
   loaded once per Python worker and fed Arrow batches.
 
 :func:`nearest` ranks documents for each question by cosine similarity.
-Distinct questions are embedded once and processed in blocks of bounded
-size; each document partition scores a whole block with one matrix product
-and keeps only its local top-k per question (ties at the cut-off included),
-and a final per-question top-k over those candidates gives the exact
-answer.  No question-document pair is ever materialised as a row.
+Questions and documents are dealt into blocks of bounded size; a task
+compares one block of each by matrix products and keeps the ``k`` best
+documents per question, and a final top-k over the blocks gives the exact
+answer.  No question-document pair is ever materialised as a row, and no
+vector passes through the driver.
 """
 
 from __future__ import annotations
@@ -24,16 +24,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricloom.functions.text import tokens
 from metricloom.operators.topn import top_n_per_group
 
-# Questions per block: a block is collected and broadcast to the document
-# partitions, so its size is bounded (rows x dimension floats).
-MAX_BLOCK_QUESTIONS = 20_000
+BLOCK_ROWS = 4_000  # questions, and documents, that one task compares
+SCORED_AT_ONCE = 256  # questions of a block in one matrix of scores
 SCORE_PLACES = 6
 
 
@@ -48,7 +47,7 @@ class HashingEmbedder:
         h = F.md5(F.col("term"))
         bucket = F.pmod(F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint"), F.lit(self.dim)).cast("int")
         sign = F.when(F.conv(F.substring(h, 9, 1), 16, 10).cast("int") < 8, F.lit(1.0)).otherwise(F.lit(-1.0))
-        terms = df.select(key, F.explode(tokens(text)).alias("term"))
+        terms = df.select(key, text).repartition(key).select(key, F.explode(tokens(text)).alias("term"))
         per_bucket = terms.groupBy(key, bucket.alias("_b")).agg(F.sum(sign).alias("_v"))
         per_key = per_bucket.groupBy(key).agg(
             F.map_from_entries(F.collect_list(F.struct("_b", "_v"))).alias("_m"),
@@ -90,47 +89,38 @@ class PandasEmbedder:
         return df.withColumn(out, run(F.col(text)))
 
 
-def _block_scores(block: list, dim: int, k: int, key: str, category: str | None):
-    """Per-partition scorer for one block of questions (a closure for mapInPandas)."""
-    qkeys = [r["_qkey"] for r in block]
-    qcats = [r["_qcat"] for r in block]
-    q = np.asarray([r["_qvec"] for r in block], dtype=np.float64).reshape(len(block), dim)
-    qn = np.linalg.norm(q, axis=1)
-    q = np.divide(q, qn[:, None], out=np.zeros_like(q), where=qn[:, None] > 0)
-    qcat_arr = np.asarray([c if c is not None else "" for c in qcats], dtype=object)
-    has_cat = np.asarray([c is not None for c in qcats])
-
-    def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in parts:
-            if pdf.empty:
-                continue
-            d = np.stack(pdf["_dvec"].to_numpy()).astype(np.float64).reshape(len(pdf), dim)
-            dn = np.linalg.norm(d, axis=1)
-            d = np.divide(d, dn[:, None], out=np.zeros_like(d), where=dn[:, None] > 0)
-            s = d @ q.T  # documents x questions
-            s[dn == 0, :] = -np.inf
-            if category:
-                cats = pdf[category].to_numpy(dtype=object)
-                mismatch = has_cat[None, :] & (cats[:, None] != qcat_arr[None, :])
-                s[mismatch] = -np.inf
-            r = np.round(s, SCORE_PLACES)
-            rows_q, rows_d, rows_s, rows_r = [], [], [], []
-            for j in range(s.shape[1]):
-                col = r[:, j]
-                ok = np.isfinite(col)
-                if not ok.any():
-                    continue
-                vals = col[ok]
-                kth = np.sort(vals)[-min(k, len(vals))]
-                idx = np.nonzero(ok & (col >= kth))[0]
-                rows_q.extend([qkeys[j]] * len(idx))
-                rows_d.extend(pdf[key].to_numpy()[idx].tolist())
-                rows_s.extend(s[idx, j].tolist())
-                rows_r.extend(col[idx].tolist())
-            if rows_q:
-                yield pd.DataFrame({"_qkey": rows_q, key: rows_d, "score": rows_s, "_r": rows_r})
-
-    return score
+def _unit_rows(vectors: pd.Series) -> np.ndarray:
+    m = np.stack(vectors.to_numpy()).astype(np.float64)
+    return m / np.linalg.norm(m, axis=1, keepdims=True)
+
+
+def _rank_block(k: int, key: str):
+    """Ranks a block of documents for each question of a block."""
+
+    def rank(docs: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"_qkey": [], key: [], "score": [], "_r": []})]
+        if len(docs) and len(questions):
+            docs = docs.sort_values(key, na_position="first")
+            d, q, n = _unit_rows(docs["_dvec"]), _unit_rows(questions["_qvec"]), len(docs)
+            category = pd.factorize(pd.concat([docs["_dcat"], questions["_qcat"]]))[0]  # -1 for NULL
+            for start in range(0, len(q), SCORED_AT_ONCE):
+                part = slice(start, start + SCORED_AT_ONCE)
+                scores = q[part] @ d.T
+                wanted = category[n:][part, None]
+                # Rounded score and place in key order as one number, smallest first.
+                order = -np.rint(scores * 10**SCORE_PLACES).astype(np.int64) * n + np.arange(n)
+                order[(wanted >= 0) & (wanted != category[:n])] = np.iinfo(np.int64).max
+                best = np.sort(np.partition(order, min(k, n) - 1, axis=1)[:, :k], axis=1)
+                row, at = np.nonzero(best < np.iinfo(np.int64).max)
+                doc = best[row, at] % n
+                score = scores[row, doc]
+                names = questions["_qkey"].to_numpy()[part][row]
+                found.append(
+                    pd.DataFrame({"_qkey": names, key: docs[key].to_numpy()[doc], "score": score, "_r": np.round(score, SCORE_PLACES)})
+                )
+        return pd.concat(found[1:] or found)
+
+    return rank
 
 
 def nearest(
@@ -140,26 +130,33 @@ def nearest(
     key: str = "doc_id",
     vec: str = "embedding",
     category: str | None = "category",
-    dim: int | None = None,
 ) -> DataFrame:
     """Top-``k`` documents by cosine for each distinct question.
 
     ``questions`` has ``_qkey`` (unique), ``_qcat`` (a category filter or
     NULL) and ``_qvec``; ``docs`` has ``key``, ``vec`` and ``category``.
     Returns ``(_qkey, rank, key, score)``; ranks follow the score rounded to
-    six places, then the key.  Zero vectors take no part.  ``dim`` is the
-    vector length; when not given it is read from the first document.
+    six places, then the key.  Zero vectors take no part on either side.
     """
-    spark = docs.sparkSession
-    if dim is None:
-        dim_row = docs.select(F.size(vec).alias("d")).filter(F.col("d") > 0).limit(1).collect()
-        if not dim_row:
-            return spark.createDataFrame([], f"_qkey string, rank int, {key} string, score double")
-        dim = int(dim_row[0]["d"])
-    doc_cols = [key, F.col(vec).alias("_dvec")] + ([category] if category else [])
-    doc_vecs = docs.select(*doc_cols)
-    n = questions.count()
-    blocks = max(1, -(-n // MAX_BLOCK_QUESTIONS))
+
+    def blocks(df: DataFrame) -> int:
+        return max(1, -(-df.count() // BLOCK_ROWS))
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def block_of(name: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+
+    n_docs, n_questions = blocks(docs), blocks(questions)
+    nonzero = lambda x: x != 0
+    dcat = F.col(category) if category else F.lit(None).cast("string")
+    d = docs.filter(F.exists(vec, nonzero)).select(
+        block_of(key, n_docs).alias("_db"), each(n_questions).alias("_qb"), key, dcat.alias("_dcat"), F.col(vec).alias("_dvec")
+    )
+    q = questions.filter(F.exists("_qvec", nonzero)).select(
+        each(n_docs).alias("_db"), block_of("_qkey", n_questions).alias("_qb"), "_qkey", "_qcat", "_qvec"
+    )
     schema = T.StructType(
         [
             T.StructField("_qkey", T.StringType()),
@@ -168,15 +165,5 @@ def nearest(
             T.StructField("_r", T.DoubleType()),
         ]
     )
-    out = None
-    for b in range(blocks):
-        part = questions if blocks == 1 else questions.filter(F.pmod(F.hash("_qkey"), F.lit(blocks)) == b)
-        block = part.select("_qkey", "_qcat", "_qvec").collect()
-        if not block:
-            continue
-        cand = doc_vecs.mapInPandas(_block_scores(block, dim, k, key, category), schema)
-        ranked = top_n_per_group(cand, ["_qkey"], [F.col("_r").desc(), F.col(key).asc()], k).select("_qkey", "rank", key, "score")
-        out = ranked if out is None else out.unionByName(ranked)
-    if out is None:
-        return spark.createDataFrame([], schema.add("rank", T.IntegerType())).select("_qkey", "rank", key, "score")
-    return out
+    found = d.groupBy("_db", "_qb").cogroup(q.groupBy("_db", "_qb")).applyInPandas(_rank_block(k, key), schema)
+    return top_n_per_group(found, ["_qkey"], [F.col("_r").desc(), F.col(key).asc()], k).select("_qkey", "rank", key, "score")

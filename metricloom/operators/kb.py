@@ -57,20 +57,28 @@ def is_valid_version(require_timestamp: bool = True) -> Column:
     return ok
 
 
+def with_reasons(versions: DataFrame, violations: DataFrame) -> DataFrame:
+    """Delivered versions with ``reasons``, the sorted rules each one breaks (empty when none)."""
+    reasons = violations.groupBy("change_id").agg(F.sort_array(F.collect_set("rule")).alias("reasons"))
+    none = F.array().cast("array<string>")
+    return versions.join(reasons, "change_id", "left").withColumn("reasons", F.coalesce("reasons", none))
+
+
 def valid_batches_latest(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split delivered batches into rejected and accepted.
 
     Returns ``(latest, rejected)``: for each doc_id the version of the
-    highest accepted batch that holds it, and ``(batch_id, change_id,
-    doc_id, rule)`` for every violation of every rejected batch.  A batch is
-    rejected whole when any of its versions breaks a rule.
+    highest accepted batch that holds it, and every version of every rejected
+    batch with its ``reasons``.  A batch is rejected whole when any of its
+    versions breaks a rule, so ``reasons`` may be empty.
     """
     dedup = distinct_changes(changes)
     viol = batch_violations(dedup)
     bad_batches = viol.select("batch_id").distinct()
     accepted = dedup.join(bad_batches, "batch_id", "left_anti")
     latest = latest_per_key(accepted, ["doc_id"], [F.col("batch_id"), F.col("change_id")], list(KB_VALUES))
-    return latest, viol
+    rejected = with_reasons(dedup.join(bad_batches, "batch_id", "left_semi"), viol)
+    return latest, rejected
 
 
 def apply_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -37,9 +37,12 @@ def postings(docs: DataFrame, key: str = "doc_id", text: str = "content", keep:
 
     ``doc_len`` is the document's token count, taken from the token array
     before it is exploded, so it needs no second aggregation.  Documents
-    without tokens give no rows.
+    without tokens give no rows.  The texts are dealt by ``key`` before they
+    are tokenized; the grouping uses the same partitioning, so this is the
+    only shuffle and it moves texts, not their tokens.
     """
-    toks = docs.select(key, *keep, tokens(text).alias("_toks"))
+    dealt = docs.select(key, text, *keep).repartition(key)
+    toks = dealt.select(key, *keep, tokens(text).alias("_toks"))
     exploded = toks.select(key, *keep, F.size("_toks").cast("int").alias("doc_len"), F.explode("_toks").alias("term"))
     return exploded.groupBy(key, "term", "doc_len", *keep).agg(F.count(F.lit(1)).cast("int").alias("tf")).select(
         key, "term", "tf", "doc_len", *keep
@@ -312,7 +315,7 @@ def content_hash(text: str = "content"):
 
 
 def refresh_postings(
-    old_docs: DataFrame,
+    old_documents: DataFrame,
     old_postings: DataFrame,
     new_docs: DataFrame,
     key: str = "doc_id",
@@ -321,14 +324,15 @@ def refresh_postings(
 ) -> DataFrame:
     """Postings of ``new_docs``, re-tokenizing only documents whose text changed.
 
-    ``old_docs`` are the documents ``old_postings`` were built from.  A
+    ``old_documents`` is the old index's document part, whose stored content
+    hashes tell what changed without reading the old texts again.  A
     document whose text hash is unchanged keeps its postings (with ``keep``
     columns refreshed from ``new_docs``); new or edited documents are
     tokenized; documents absent from ``new_docs`` drop out.  The result
     equals :func:`postings` over ``new_docs``.
     """
     new_h = new_docs.select(key, *keep, content_hash(text).alias("_h"), text)
-    old_h = old_docs.select(key, content_hash(text).alias("_h"))
+    old_h = old_documents.select(key, F.col("content_hash").alias("_h"))
     unchanged = new_h.join(old_h, [key, "_h"], "left_semi").select(key, *keep)
     changed = new_h.join(old_h, [key, "_h"], "left_anti").select(key, *keep, text)
     kept = old_postings.select(key, "term", "tf", "doc_len").join(unchanged, key, "inner")

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
+NULL_SALTS = 1 << 20  # values that rows without a key are spread over
 
 
 def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``(_hk, _salts)`` for keys holding more than ``rows_per_task`` rows."""
-    counts = df.groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
     return counts.filter(F.col("_n") > rows_per_task).select(
         "_hk", F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_salts")
     )
@@ -40,7 +41,8 @@ def salted_join(
 
     Result columns are those of ``big`` followed by those of ``small``;
     ``how`` is ``inner`` or ``left``.  Rows of a hot key get a salt from a
-    hash of the whole row, so a retried task assigns the same salts.
+    hash of the whole row, so a retried task assigns the same salts.  Rows
+    with a NULL key match nothing and are spread over all tasks.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
@@ -50,7 +52,9 @@ def salted_join(
         big.join(hot, F.col(big_key) == F.col("_hk"), "left")
         .withColumn(
             "_salt",
-            F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")),
+            F.when(F.col(big_key).isNull(), F.pmod(row_hash, F.lit(NULL_SALTS)).cast("int"))
+            .when(F.col("_salts").isNull(), F.lit(0))
+            .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")),
         )
         .drop("_hk", "_salts")
     )

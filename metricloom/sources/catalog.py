@@ -33,7 +33,6 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     comment: str = ""
     max_rows: int | None = None  # set for reference tables whose size does not grow
-    text_heavy: bool = False  # rows carry long text that is tokenized or embedded
 
     @property
     def column_names(self) -> list[str]:
@@ -145,7 +144,6 @@ KB_ARTICLES = TableSpec(
     ),
     keys=("doc_id",),
     comment="Knowledge base for document search",
-    text_heavy=True,
 )
 KB_CHANGES = TableSpec(
     "kb_article_changes",
@@ -160,7 +158,6 @@ KB_CHANGES = TableSpec(
         _c("arrived_at", T.TimestampNTZType(), required=True),
     ),
     comment="Delivered document versions in arrival order",
-    text_heavy=True,
 )
 SEARCH_REQUESTS = TableSpec(
     "search_requests",
@@ -206,30 +203,17 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has cores.
-
-    Text tables are small in bytes but costly per byte (tokenizing, hashing,
-    embedding), and a small file is scanned as one split, which would leave
-    all that work to one task.  Large scans already yield enough splits and
-    are returned unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key) if key else df.repartition(target)
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` conformed to its declared schema.
 
-    Text-heavy tables are spread over the cluster's cores (see :func:`spread`).
+    A stored table without one of its required columns is an error: filling
+    it would hide a broken load.
     """
     df = spark.read.parquet(table_path(base_dir, name))
     spec = TABLES.get(name)
     if spec is None:
         return df
-    out = spec.conform(df)
-    if spec.text_heavy:
-        out = spread(out, spec.keys[0] if spec.keys else None)
-    return out
+    missing = [c.name for c in spec.columns if c.required and c.name not in df.columns]
+    if missing:
+        raise ValueError(f"stored table {name} lacks the required columns {missing}")
+    return spec.conform(df)

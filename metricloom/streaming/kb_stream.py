@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricloom.operators import kb, search
 from metricloom.runtime import list_dirs, path_exists
-from metricloom.sources.catalog import KB_CHANGES, TableSpec, spread
+from metricloom.sources.catalog import KB_CHANGES, TableSpec
 
 DEFAULT_TARGET_LAG = dt.timedelta(hours=1)
 
@@ -106,7 +106,7 @@ class IndexedTable:
         if self.versions():
             return self.latest()
         docs.select(*kb.KB_COLUMNS).write.mode("overwrite").parquet(self._table(1))
-        search.KeywordIndex.build(spread(self.spark.read.parquet(self._table(1)), "doc_id"), self._index(1))
+        search.KeywordIndex.build(self.table(1), self._index(1))
         return 1
 
     def apply(self, changes: DataFrame, version: int) -> int:
@@ -121,14 +121,14 @@ class IndexedTable:
                 .filter(F.col("last_updated").isNull())
                 .select("change_id", "batch_id", "doc_id", F.lit("null_last_updated").alias("rule"))
             )
-            viol.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={version:010d}")
-            old = self.table(base)
-            new = kb.apply_newest(old, changes)
+            refused = kb.with_reasons(kb.distinct_changes(changes), viol).filter(F.size("reasons") > 0)
+            refused.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={version:010d}")
+            new = kb.apply_newest(self.table(base), changes)
             new.write.mode("overwrite").parquet(self._table(version))
         finally:
             changes.unpersist()
-        new = spread(self.spark.read.parquet(self._table(version)), "doc_id")
-        post = search.refresh_postings(old, self.postings(base), new, keep=["category"])
+        new = self.table(version)
+        post = search.refresh_postings(self.index(base).documents, self.postings(base), new, keep=["category"])
         search.KeywordIndex.write(new, post, self._index(version))
         return version
 

@@ -124,7 +124,9 @@ def _brute_force_search(spark, tables, k=5):
             continue
         q = np.array(r["_qvec"], dtype=np.float64)
         qn = np.linalg.norm(q)
-        q = q / qn if qn > 0 else q
+        if qn == 0:
+            continue
+        q = q / qn
         cands = []
         for d, v, n in zip(docs, dvec, dnorm):
             if n == 0 or (r["category"] is not None and d["category"] != r["category"]):
