@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.storage import stored
-from metricloom.llm.vectors import SHARD_ROWS, best, clean_vectors, distinct_vectors, matrix, rank_neighbours, scan_shards
+from metricloom.llm.vectors import SHARD_ROWS, best, clean_vectors, distinct_vectors, drawn_vectors, matrix, rank_neighbours, scan_shards
 
 PIVOTS = 32
 SAMPLE = 2_000  # vectors from which pivots and first score thresholds are taken
@@ -79,12 +79,11 @@ def exact_neighbours(table: DataFrame, is_query: Column, k: int = 10, value=quan
     """
     vectors = stored(clean_vectors(table, value), "vectors")
     distinct = stored(distinct_vectors(vectors, k), "distinct-vectors")
-    sample = distinct.select("v").orderBy(F.xxhash64("rep")).limit(SAMPLE).collect()
-    sample = np.array([r["v"] for r in sample]).reshape(len(sample), -1)
+    sample = drawn_vectors(distinct, SAMPLE)
     pivots = sample[:PIVOTS]
 
     def place(batches):
-        for batch in batches:
+        for batch in filter(len, batches):
             v = matrix(batch.column(1))
             d = np.sqrt(np.maximum(0, (v**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * v @ pivots.T))
             nearest = d.argmin(axis=1)
@@ -93,7 +92,7 @@ def exact_neighbours(table: DataFrame, is_query: Column, k: int = 10, value=quan
                     batch.column(0),
                     batch.column(1),
                     pa.array(nearest.astype(np.int64)),
-                    pa.array(d[np.arange(len(v)), nearest] if len(v) else np.empty(0)),
+                    pa.array(d[np.arange(len(v)), nearest]),
                     pa.array((v**2).sum(axis=1)),
                 ],
                 ["id", "v", "pivot", "radius", "norm"],
@@ -115,7 +114,7 @@ def exact_neighbours(table: DataFrame, is_query: Column, k: int = 10, value=quan
     query_vectors = query_rows.groupBy("v").agg(F.min("vec_id").alias("id"))
 
     def route(batches):
-        for batch in batches:
+        for batch in filter(len, batches):
             v = matrix(batch.column(1))
             best_known = np.sort(v @ sample.T, axis=1)[:, -(k + 1)] if len(sample) > k else np.full(len(v), -np.inf)
             wanted = []

@@ -25,11 +25,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.graph import components
-from metricloom.llm.storage import stored
+from metricloom.llm.storage import document_key, stored
 
 N_WORDS = 5
 THRESHOLD = 0.8
@@ -77,15 +77,14 @@ def signature(grams: np.ndarray) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, sets, signs = [], [], []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        sets, signs = [], []
+        for text in batch.column(3).to_pylist():
             grams = shingles(text)
-            ids.append(doc_id)
             sets.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
             signs.append(signature(grams).tobytes() if len(grams) else None)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(sets, pa.binary()), pa.array(signs, pa.binary())],
-            ["doc_id", "same", "sign"],
+            [*batch.columns[:3], pa.array(sets, pa.binary()), pa.array(signs, pa.binary())],
+            ["key", "doc_id", "text_hash", "same", "sign"],
         )
 
 
@@ -231,25 +230,18 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], grams], ["doc_id", "root", "blocks", "grams"])
 
 
-def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
-    """Class and number of links of every text.
-
-    ``docs`` needs ``doc_id, text``; other columns are ignored.  Returns one
-    row per input row: ``doc_id``, ``class_id`` (the smallest id among the
-    texts it is linked to, directly or through others, and their copies),
-    ``n_links`` (different sets of n-grams it is linked to) and ``n_copies``
-    (other rows with the same set).  Texts without words, NULL among them,
-    are never linked and have no copies.  Rows that share an id are taken as
-    copies only if their texts are.
-    """
+def _classed(docs: DataFrame, recall: float) -> DataFrame:
+    """What :func:`near_duplicates` returns, with ``key, text_hash, same`` of each row."""
     signed = stored(
-        docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(_sign, "doc_id long, same binary, sign binary"),
+        docs.select(
+            document_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"
+        ).mapInArrow(_sign, "key long, doc_id long, text_hash long, same binary, sign binary"),
         "signatures",
     )
     classes = stored(
         signed.where("same is not null")
         .groupBy("same")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.min("sign").alias("sign")),
+        .agg(F.min("key").alias("first_id"), F.count("*").alias("n"), F.min("sign").alias("sign")),
         "copies",
     )
     nodes = classes.select("first_id", "sign").mapInArrow(
@@ -261,7 +253,7 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     members = stars.unionByName(roots)
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = stored(members.join(sizes, "root"), "groups")
-    texts = docs.selectExpr("cast(doc_id as long) node", "text")
+    texts = docs.select(document_key().alias("node"), "text")
     grams = (
         members.join(texts, "node")
         .select("node", "root", "blocks", "text")
@@ -287,15 +279,50 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
         .join(class_of, "first_id", "left")
         .select("same", "n", "n_links", F.coalesce("root", "first_id").alias("class_id"))
     )
-    return signed.select("doc_id", "same").join(judged, "same", "left").select(
+    return signed.drop("sign").join(judged, "same", "left").select(
+        "key",
+        "text_hash",
+        "same",
         "doc_id",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("class_id", "key").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         (F.coalesce("n", F.lit(1)) - 1).cast("long").alias("n_copies"),
     )
 
 
+def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
+    """Class and number of links of every text.
+
+    ``docs`` needs ``doc_id, text``; other columns are ignored.  Returns one
+    row per input row: ``doc_id``, ``class_id`` (the smallest id among the
+    texts it is linked to, directly or through others, and their copies),
+    ``n_links`` (different sets of n-grams it is linked to) and ``n_copies``
+    (other rows with the same set).  Texts without words, NULL among them,
+    are never linked and have no copies.  Rows that share an id are taken as
+    copies only if their texts are.  Documents without id take part like all
+    others; a class of such documents alone has a high number made from a text.
+    """
+    return _classed(docs, recall).drop("key", "text_hash", "same")
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs``, all columns, with only the smallest id of each class of near duplicates."""
-    others = near_duplicates(docs).where("doc_id <> class_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs["doc_id"].cast("long") == F.col("_other"), "left_anti")
+    """``docs``, all columns, with only one row of each class of near duplicates.
+
+    That is a row with the class's smallest id.  Repeated rows are near
+    duplicates too.  All rows without words stay.
+    """
+    texts = (
+        _classed(docs, RECALL)
+        .where("same is not null")
+        .groupBy("key", "text_hash")
+        .agg(F.min("class_id").alias("class_id"), F.count("*").alias("n"))
+        .withColumn("first", F.min("text_hash").over(Window.partitionBy("key", "class_id")))
+        .withColumn("stays", F.expr("key = class_id and text_hash = first"))
+    )
+    # Most rows are the only ones with their text and stay; the others are listed here.
+    listed = stored(texts.where("not stays or n > 1").select("key", "text_hash", "stays"), "near-copies")
+    rows = docs.select(document_key().alias("key"), F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    both = ["key", "text_hash"]
+    once = rows.join(listed, both, "left_anti")
+    repeated = rows.join(listed.where("stays").select(both), both).dropDuplicates(both)
+    return once.unionByName(repeated).select("row.*")

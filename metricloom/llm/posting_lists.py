@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.storage import stored
-from metricloom.llm.vectors import SHARD_ROWS, best, clean_vectors, distinct_vectors, matrix, rank_neighbours, scan_shards
+from metricloom.llm.vectors import SHARD_ROWS, best, clean_vectors, distinct_vectors, drawn_vectors, matrix, rank_neighbours, scan_shards
 
 SAMPLE = 20_000  # vectors the centroids are fitted to
 MAX_LISTS = 2_000
@@ -54,7 +54,7 @@ class CentroidGraph:
         self.centroids = centroids
         n = len(centroids)
         near = np.argsort(_distances(centroids, centroids), axis=1)[:, 1 : LINKS + 1]
-        far = np.random.default_rng(3).integers(0, n, (n, 4))
+        far = np.random.default_rng(3).integers(0, max(1, n), (n, 4))
         self.links = np.concatenate([near, far], axis=1)
 
     def search(self, query: np.ndarray, ratio: float) -> list[int]:
@@ -105,25 +105,24 @@ def near_neighbours(table: DataFrame, is_query: Column, k: int = 20, ratio: floa
     squares = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     n, longest = distinct.agg(F.count("*"), F.max(squares)).first()
     longest = longest or 1.0
-    sample = distinct.select("v").orderBy(F.xxhash64("rep")).limit(SAMPLE).collect()
 
     def lengthened(v: np.ndarray) -> np.ndarray:
         return np.column_stack([v, np.sqrt(np.maximum(0, longest - (v**2).sum(axis=1)))])
 
-    points = lengthened(np.array([r["v"] for r in sample]).reshape(len(sample), -1))
+    points = lengthened(drawn_vectors(distinct, SAMPLE))
     n_lists = min(MAX_LISTS, max(1, len(points) // 8), 1 + int(n**0.5))
     graph = CentroidGraph(fit_centroids(points, n_lists) if len(points) else points)
 
     def assign(batches):
-        for batch in batches:
+        for batch in filter(len, batches):
             v = matrix(batch.column(1))
-            d = _distances(lengthened(v), graph.centroids) if len(v) else np.empty((0, 1))
+            d = _distances(lengthened(v), graph.centroids)
             order = np.argsort(d, axis=1)[:, :COPIES]
             lists = [[int(c) for c in o if row[c] <= BORDER * row[o[0]]] for o, row in zip(order, d)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int64()))], ["id", "v", "lists"])
 
     def route(batches):
-        for batch in batches:
+        for batch in filter(len, batches):
             v = matrix(batch.column(1))
             scaled = v * np.sqrt(longest / (v**2).sum(axis=1, keepdims=True))
             lists = [graph.search(np.append(q, 0.0), ratio) for q in scaled]

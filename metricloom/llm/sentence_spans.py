@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.llm.storage import document_key
+
 MIN_WORDS = 20
 SENTENCE = re.compile(r"[^.!?,;:\n]*[.!?,;:\n]+\s*|[^.!?,;:\n]+\Z")
 _BASE = 0x9E3779B97F4A7C15
@@ -65,20 +67,26 @@ def _runs(min_words: int):
                 again.append(repeats)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(c).astype(np.int64)) for c in columns] + [pa.array(np.concatenate(again))],
-                ["run", "doc_id", "place", "again"],
+                ["run", "key", "place", "again"],
             )
 
     return run
 
 
-def remove_runs(text: str, places: list[int], min_words: int = MIN_WORDS) -> tuple[str, list[tuple[int, int]]]:
-    """``text`` without the sentences of the runs at ``places``, and the offsets removed."""
+def remove_runs(
+    text: str, places: list[int], runs: list[int], min_words: int = MIN_WORDS
+) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` without the sentences of ``runs``, which start at ``places``, and the offsets removed.
+
+    A run that is not at its place belongs to another text with the same id and is passed over.
+    """
     sentences = SENTENCE.findall(text)
-    _, ends = sentence_runs(sentences, min_words)
+    hashes, ends = sentence_runs(sentences, min_words)
     covered = np.zeros(len(sentences) + 1, int)
-    for place in places:
-        covered[place] += 1
-        covered[ends[place]] -= 1
+    for place, run in zip(places, runs):
+        if place < len(hashes) and hashes[place] == run:
+            covered[place] += 1
+            covered[ends[place]] -= 1
     gone = np.cumsum(covered)[:-1] > 0
     kept, spans, at = [], [], 0
     for sentence, out in zip(sentences, gone):
@@ -100,30 +108,31 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     row per input row: ``doc_id``, ``text`` (what is left), ``n_removed``
     (characters taken out) and ``removed`` (``start:end`` of each passage in
     the original text, in code points, joined by commas).  Of equal texts the
-    one with the smallest id stays whole; rows that share an id are treated
-    alike.  NULL and empty texts, and texts shorter than a run, stay as they
-    are.
+    one with the smallest id stays whole; those without id come last.  Rows
+    that share an id count as one document, which keeps what only they hold.
+    NULL and empty texts, and texts shorter than a run, stay as they are.
     """
-    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    runs = texts.mapInArrow(_runs(min_words), "run long, doc_id long, place long, again boolean")
+    texts = docs.select(document_key().alias("key"), "text", F.col("doc_id").cast("long").alias("doc_id"))
+    runs = texts.select("key", "text").mapInArrow(_runs(min_words), "run long, key long, place long, again boolean")
     repeated = (
         runs.groupBy("run")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+        .agg(F.min("key").alias("first_key"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("run", "first_id")
+        .select("run", "first_key")
     )
     places = (
         runs.join(repeated, "run")
-        .where("doc_id <> first_id or again")
-        .groupBy("doc_id")
-        .agg(F.collect_set("place").alias("places"))
+        .where("key <> first_key or again")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("place", "run")).alias("at"))
+        .select("key", "at.place", "at.run")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, counts, removed = [], [], []
-            for text, at in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                rest, spans = remove_runs(text, at, min_words) if at else (text, [])
+            for text, places, found in zip(*(c.to_pylist() for c in batch.columns[1:])):
+                rest, spans = remove_runs(text, places, found, min_words) if places and text else (text, [])
                 left.append(rest)
                 counts.append(sum(b - a for a, b in spans))
                 removed.append(",".join(f"{a}:{b}" for a, b in spans))
@@ -132,6 +141,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
                 ["doc_id", "text", "n_removed", "removed"],
             )
 
-    return texts.join(places, "doc_id", "left").mapInArrow(
+    return texts.join(places, "key", "left").select("doc_id", "text", "place", "run").mapInArrow(
         run, "doc_id long, text string, n_removed long, removed string"
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricloom.runtime import fresh_dir
 
@@ -12,6 +13,12 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def document_key() -> Column:
+    """``doc_id`` as a long; a document without id gets a high number made from its text."""
+    high = F.lit(1 << 62)
+    return F.coalesce(F.col("doc_id").cast("long"), F.pmod(F.xxhash64("text"), high) + high)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet in the shared work folder and read back.
 

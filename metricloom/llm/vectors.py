@@ -21,12 +21,13 @@ SHARD_ROWS = 50_000  # vectors that one task holds in memory at a time
 def clean_vectors(table: DataFrame, value: Callable[[Column], Column] = lambda x: x) -> DataFrame:
     """``vec_id, v``: vectors as doubles, each component passed through ``value``.
 
-    NULL and empty vectors, vectors with a NULL or non-finite component and
-    vectors whose length is not the table's most common one take no part.
+    NULL and empty vectors, vectors with a NULL or non-finite component, those
+    whose length is not the table's most common one and rows without id take
+    no part.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = table.selectExpr("cast(vec_id as long) vec_id", "cast(embedding as array<double>) v").where(
-        (F.size("v") > 0) & F.forall("v", lambda x: F.coalesce(finite(x), F.lit(False)))
+        F.col("vec_id").isNotNull() & (F.size("v") > 0) & F.forall("v", lambda x: F.coalesce(finite(x), F.lit(False)))
     )
     common = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     length = common["n"] if common else 0
@@ -48,7 +49,13 @@ def distinct_vectors(vectors: DataFrame, k: int) -> DataFrame:
 
 def matrix(column: pa.Array) -> np.ndarray:
     """A list column of equal lengths as a two-dimensional array."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) if len(column) else np.empty((0, 1))
+
+
+def drawn_vectors(distinct: DataFrame, n: int) -> np.ndarray:
+    """At most ``n`` of the distinct vectors, chosen by a hash of their id, as an array."""
+    rows = distinct.select("v").orderBy(F.xxhash64("rep")).limit(n).collect()
+    return np.array([r["v"] for r in rows]) if rows else np.empty((0, 1))
 
 
 def scan_shards(
