@@ -64,9 +64,8 @@ KB_CHANGE_STREAM_INDEX_SQL = f"WITH {_APPLY_SQL}\n" + knowledge.postings_sql("ap
 def kb_search_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the index of the stored table up to the newer snapshot, re-tokenizing only changed documents.
 
-    The old index is built and written; the new snapshot applies the
-    delivered versions by the newest-version rule; the refreshed index is
-    written as a new index snapshot and returned.
+    The stored table is indexed first.  Only delivered versions are then
+    tokenized, and the postings of replaced versions no longer count.
     """
     root = fresh_dir(spark, "kb_refresh")
     store = IndexedTable(spark, root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,27 +82,24 @@ def valid_batches_latest(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest, rejected
 
 
-def apply_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table after applying valid versions by the newest-version rule.
+def newest_versions(versions: DataFrame, values: Sequence[str]) -> DataFrame:
+    """``doc_id, last_updated`` and ``values`` of the newest version of each document.
 
-    For each doc_id the version with the greatest ``last_updated`` among the
-    stored row and the valid changes wins; a NULL stored timestamp is
-    oldest; on equal timestamps a change beats the stored row and the
-    greater ``change_id`` wins.  The winner keeps its own timestamp.  The
-    rule is a maximum, so arrival order, batch boundaries and replays do not
-    change the result.
+    ``versions`` holds stored rows, whose ``change_id`` is NULL, and valid
+    changes.  The greatest ``last_updated`` wins, a NULL one is oldest; on equal
+    timestamps a change beats the stored row and the greater ``change_id``
+    wins.  Of copies of one change the one ``written`` last is taken, where
+    there is such a column.  The rule is a maximum, so arrival order, batch
+    boundaries and replays do not change the result.
     """
-    valid = distinct_changes(changes).filter(is_valid_version())
-    cand = stored.select(*KB_COLUMNS, F.lit(0).alias("_is_change"), F.lit(None).cast("bigint").alias("change_id")).unionByName(
-        valid.select(*KB_COLUMNS, F.lit(1).alias("_is_change"), "change_id")
-    )
     order = [
         F.col("last_updated").isNotNull(),
         F.coalesce(F.col("last_updated"), F.lit(dt.datetime(1, 1, 1)).cast("timestamp_ntz")),
-        F.col("_is_change"),
-        F.coalesce(F.col("change_id"), F.lit(-1).cast("bigint")),
+        F.col("change_id").isNotNull(),
+        F.coalesce(F.col("change_id"), F.lit(0).cast("bigint")),
+        *([F.col("written")] if "written" in versions.columns else []),
     ]
-    return latest_per_key(cand, ["doc_id"], order, ["title", "content", "category", "last_updated"])
+    return latest_per_key(versions, ["doc_id"], order, [*values, "last_updated"])
 
 
 def newest_valid_change(changes: DataFrame) -> DataFrame:

@@ -87,14 +87,14 @@ def year_over_year(
     counts = [x.name for x in model.metrics.values() if x.table == m.table and x.agg == "count"]
     asked = [m.name] + [c for c in counts[:1] if c != m.name]
     yearly = model.query(asked, ["order_year"], where=where, round_to=None).filter(F.col("order_year").isNotNull())
-    spark = yearly.sparkSession
-    if year is None:
-        target = yearly.agg(F.max("order_year").alias("order_year"))
-    else:
-        target = spark.range(1).select(F.lit(year).cast("int").alias("order_year"))
-    cur = target.join(yearly.select("order_year", F.col(m.name).alias("_v")), "order_year", "left")
-    prior = yearly.select((F.col("order_year") + 1).alias("order_year"), F.col(m.name).alias("_prior"))
-    out = cur.join(prior, "order_year", "left")
+    # One row per calendar year is left, so both years are picked in one pass over the sales tables.
+    by_year = F.map_from_entries(F.collect_list(F.struct(F.col("order_year").cast("int"), F.col(m.name))))
+    target = F.max("order_year") if year is None else F.lit(year)
+    out = yearly.agg(target.cast("int").alias("order_year"), by_year.alias("_by_year")).select(
+        "order_year",
+        F.try_element_at("_by_year", F.col("order_year")).alias("_v"),
+        F.try_element_at("_by_year", F.col("order_year") - 1).alias("_prior"),
+    )
     money_out = m.money and round_to is not None
     return out.select(
         F.col("order_year").cast("int").alias("order_year"),

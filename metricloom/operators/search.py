@@ -1,4 +1,4 @@
-"""Keyword index, BM25 and cosine search, and incremental refresh.
+"""Keyword index, BM25 and cosine search.
 
 The index is a postings table ``(doc_id, term, tf, doc_len)`` built with
 built-in expressions: a regex tokenizer, ``explode`` and a grouped count.
@@ -129,16 +129,16 @@ def _join_terms(qt: DataFrame, post: DataFrame, terms: DataFrame, key: str, cate
     return p.join(q, cond, "inner").drop("_salt", "_qsalt", "_qterm")
 
 
-def index_frames(docs: DataFrame, post: DataFrame, key: str = "doc_id", text: str = "content"):
+def index_frames(docs: DataFrame, post: DataFrame, key: str = "doc_id"):
     """The derived parts of an index: per-document data, term frequencies, corpus row."""
     per_doc = post.groupBy(key).agg(
         F.first("doc_len").alias("doc_len"), F.sqrt(F.sum(F.col("tf").cast("double") * F.col("tf"))).alias("norm")
     )
     documents = (
-        docs.select(key, "title", "category", "last_updated", content_hash(text).alias("content_hash"))
+        docs.select(key, "title", "category", "last_updated")
         .join(per_doc, key, "left")
         .select(
-            key, "title", "category", "last_updated", "content_hash",
+            key, "title", "category", "last_updated",
             F.coalesce(F.col("doc_len"), F.lit(0)).cast("int").alias("doc_len"),
             F.coalesce(F.col("norm"), F.lit(0.0)).alias("norm"),
         )
@@ -174,7 +174,7 @@ class KeywordIndex:
     """A keyword index written as Parquet below ``base``.
 
     Parts: ``postings`` (doc_id, term, tf, doc_len, category), ``documents``
-    (display data, content hash, length and vector norm), ``terms``
+    (display data, length and vector norm), ``terms``
     (document frequency per term) and ``corpus`` (one row of statistics).
     Each part is written and read back before the next is derived from it,
     so nothing is tokenized twice.
@@ -190,11 +190,11 @@ class KeywordIndex:
         return f"{self.base}/{part}"
 
     @classmethod
-    def write(cls, docs: DataFrame, post: DataFrame, base: str, key: str = "doc_id", text: str = "content") -> "KeywordIndex":
+    def write(cls, docs: DataFrame, post: DataFrame, base: str, key: str = "doc_id") -> "KeywordIndex":
         idx = cls(docs.sparkSession, base)
         post.write.mode("overwrite").parquet(idx.path("postings"))
         post = idx.postings
-        documents, terms = index_frames(docs, post, key, text)
+        documents, terms = index_frames(docs, post, key)
         documents.write.mode("overwrite").parquet(idx.path("documents"))
         terms.write.mode("overwrite").parquet(idx.path("terms"))
         corpus_row(idx.documents, idx.terms).coalesce(1).write.mode("overwrite").parquet(idx.path("corpus"))
@@ -203,7 +203,7 @@ class KeywordIndex:
     @classmethod
     def build(cls, docs: DataFrame, base: str, key: str = "doc_id", text: str = "content") -> "KeywordIndex":
         """Tokenize ``docs`` and write a new index."""
-        return cls.write(docs, postings(docs, key, text, ["category"]), base, key, text)
+        return cls.write(docs, postings(docs, key, text, ["category"]), base, key)
 
     @property
     def postings(self) -> DataFrame:
@@ -307,34 +307,3 @@ def cosine_search(
     )
     top = top_n_per_group(sims, ["_qkey"], [F.round("similarity", SCORE_PLACES).desc(), F.col(key).asc()], k)
     return keyed.select(request_key, "_qkey").join(top, "_qkey", "inner").select(request_key, "rank", key, "similarity")
-
-
-def content_hash(text: str = "content"):
-    """SHA-256 of a text column, used to detect changed content."""
-    return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
-
-
-def refresh_postings(
-    old_documents: DataFrame,
-    old_postings: DataFrame,
-    new_docs: DataFrame,
-    key: str = "doc_id",
-    text: str = "content",
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Postings of ``new_docs``, re-tokenizing only documents whose text changed.
-
-    ``old_documents`` is the old index's document part, whose stored content
-    hashes tell what changed without reading the old texts again.  A
-    document whose text hash is unchanged keeps its postings (with ``keep``
-    columns refreshed from ``new_docs``); new or edited documents are
-    tokenized; documents absent from ``new_docs`` drop out.  The result
-    equals :func:`postings` over ``new_docs``.
-    """
-    new_h = new_docs.select(key, *keep, content_hash(text).alias("_h"), text)
-    old_h = old_documents.select(key, F.col("content_hash").alias("_h"))
-    unchanged = new_h.join(old_h, [key, "_h"], "left_semi").select(key, *keep)
-    changed = new_h.join(old_h, [key, "_h"], "left_anti").select(key, *keep, text)
-    kept = old_postings.select(key, "term", "tf", "doc_len").join(unchanged, key, "inner")
-    fresh = postings(changed, key, text, keep)
-    return kept.select(key, "term", "tf", "doc_len", *keep).unionByName(fresh)

@@ -1,20 +1,16 @@
 """Keep the knowledge-base table and its keyword index current from a change stream.
 
 Delivered document versions are read with Structured Streaming.  Each
-micro-batch, inside ``foreachBatch``:
-
-1. drops replayed copies and quarantines invalid versions (with reasons),
-2. applies the newest-version rule to the current table snapshot,
-3. refreshes the index, re-tokenizing only documents whose content changed,
-   and recomputes the corpus statistics,
-4. writes table and index as snapshot ``batch_id + 2`` (version 1 is the
-   starting table), read back by the next batch.
-
-The state lives in the snapshots, not in Spark's state store.  A micro-batch
-always starts from the newest snapshot *below* its own version and writes
-its own version, so a batch replayed after a failure recomputes the same
-snapshot; and the newest-version rule is a maximum, so late versions and
-replayed deliveries cannot move a document backwards.  Progress through the
+micro-batch, inside ``foreachBatch``, quarantines invalid versions (with
+reasons) and writes the newest valid version of each delivered document, with
+its postings, to a folder of its own.  The work of a batch therefore grows with
+its changes, not with the table.  Reads put the newest version of each
+document together; from time to time all versions are merged into a new base,
+so that reads stay short.
+
+The newest-version rule is a maximum over everything delivered, so late
+versions, replays and batch boundaries do not change the result.  A batch that
+is replayed after a failure writes its own folder again.  Progress through the
 source is checkpointed, so a restart resumes at the first unprocessed file.
 """
 
@@ -59,59 +55,94 @@ def default_trigger(target_lag: dt.timedelta = DEFAULT_TARGET_LAG) -> dict:
 
 
 class IndexedTable:
-    """A snapshot-versioned document table with its keyword index.
+    """A document table and its keyword index: a base and the changes since.
 
-    Layout below ``root``: ``table/v=N`` (the documents),
-    ``index/v=N/{postings,documents,terms,corpus}`` and ``quarantine/batch=B``.
+    Layout below ``root``: ``base/v=N`` and ``delta/v=N`` hold ``documents``
+    and ``postings``, ``quarantine/v=N`` the refused versions and
+    ``index/v=N`` a searchable index of that state.  State ``N`` is the
+    newest base up to ``N`` and the deltas after it.  Every
+    ``compact_every``-th version is merged into a new base.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    SCHEMAS = {
+        "documents": "doc_id string, title string, content string, category string, "
+        "last_updated timestamp_ntz, change_id bigint, written int",
+        "postings": "doc_id string, term string, tf int, doc_len int, category string, written int",
+    }
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 48):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
-    # -------------------------------------------------------------- paths
-    def _table(self, v: int) -> str:
-        return f"{self.root}/table/v={v:010d}"
+    def _folder(self, kind: str, v: int) -> str:
+        return f"{self.root}/{kind}/v={v:010d}"
 
-    def _index(self, v: int) -> str:
-        return f"{self.root}/index/v={v:010d}"
+    def _complete(self, kind: str, after: int = 0, upto: int | None = None) -> list[int]:
+        found = [int(name[2:]) for name in list_dirs(self.spark, f"{self.root}/{kind}")]
+        wanted = [v for v in found if v > after and (upto is None or v <= upto)]
+        return [v for v in sorted(wanted) if path_exists(self.spark, f"{self._folder(kind, v)}/postings/_SUCCESS")]
 
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, f"{self.root}/table"):
-            v = int(name[2:])
-            if path_exists(self.spark, f"{self._table(v)}/_SUCCESS") and path_exists(self.spark, f"{self._index(v)}/corpus/_SUCCESS"):
-                out.append(v)
-        return sorted(out)
+    def _parts(self, version: int | None) -> tuple[int, list[int]]:
+        bases = self._complete("base", upto=version)
+        if not bases:
+            raise FileNotFoundError(f"no complete base under {self.root}")
+        return bases[-1], self._complete("delta", bases[-1], version)
 
-    def latest(self, below: int | None = None) -> int:
-        vs = [v for v in self.versions() if below is None or v < below]
-        if not vs:
-            raise FileNotFoundError(f"no complete snapshot under {self.root}")
-        return vs[-1]
+    def latest(self) -> int:
+        base, deltas = self._parts(None)
+        return max([base, *deltas])
 
     # -------------------------------------------------------------- reads
-    def table(self, version: int | None = None) -> DataFrame:
-        return self.spark.read.parquet(self._table(self.latest() if version is None else version))
+    def _current(self, part: str, version: int | None) -> DataFrame:
+        """Rows of ``part`` that belong to the newest version of their document."""
+        base, deltas = self._parts(version)
+
+        def read(name: str, folders: list[str]) -> DataFrame:
+            return self.spark.read.schema(self.SCHEMAS[name]).parquet(*[f"{f}/{name}" for f in folders])
+
+        first, later = [self._folder("base", base)], [self._folder("delta", v) for v in deltas]
+        if not later:
+            return read(part, first)
+        keys = ["doc_id", "last_updated", "change_id", "written"]
+        changed = read("documents", later).select(keys)
+        before = read("documents", first).select(keys).join(changed.select("doc_id").distinct(), "doc_id", "left_semi")
+        versions = before.unionByName(changed)
+        # As many rows as there were changes at most, so the join below need not shuffle the table.
+        replaced = versions.join(kb.newest_versions(versions, ["written"]), ["doc_id", "written"], "left_anti")
+        return read(part, first + later).join(replaced.select("doc_id", "written"), ["doc_id", "written"], "left_anti")
 
-    def index(self, version: int | None = None) -> search.KeywordIndex:
-        return search.KeywordIndex(self.spark, self._index(self.latest() if version is None else version))
+    def table(self, version: int | None = None) -> DataFrame:
+        return self._current("documents", version).select(*kb.KB_COLUMNS)
 
     def postings(self, version: int | None = None) -> DataFrame:
-        return self.index(version).postings
+        return self._current("postings", version).select("doc_id", "term", "tf", "doc_len", "category")
+
+    def index(self, version: int | None = None) -> search.KeywordIndex:
+        """A searchable index of the table, written once per version from the stored postings."""
+        version = self.latest() if version is None else version
+        path = self._folder("index", version)
+        if path_exists(self.spark, f"{path}/corpus/_SUCCESS"):
+            return search.KeywordIndex(self.spark, path)
+        return search.KeywordIndex.write(self.table(version), self.postings(version), path)
 
     # -------------------------------------------------------------- writes
-    def initialize(self, docs: DataFrame) -> int:
-        """Write version 1 from ``docs`` unless a snapshot already exists."""
-        if self.versions():
-            return self.latest()
-        docs.select(*kb.KB_COLUMNS).write.mode("overwrite").parquet(self._table(1))
-        search.KeywordIndex.build(self.table(1), self._index(1))
-        return 1
-
-    def apply(self, changes: DataFrame, version: int) -> int:
-        """Apply a batch of delivered versions, producing snapshot ``version``."""
-        base = self.latest(below=version)
+    def _write_new(self, kind: str, version: int, documents: DataFrame) -> None:
+        """Write ``documents`` and the postings of their texts."""
+        path = f"{self._folder(kind, version)}/documents"
+        documents.withColumn("written", F.lit(version)).write.mode("overwrite").parquet(path)
+        written = self.spark.read.schema(self.SCHEMAS["documents"]).parquet(path)
+        postings = search.postings(written, keep=["category", "written"])
+        postings.write.mode("overwrite").parquet(f"{self._folder(kind, version)}/postings")
+
+    def initialize(self, docs: DataFrame) -> None:
+        """Write version 1 from ``docs`` unless the table already exists."""
+        if not self._complete("base"):
+            stored = docs.select(*kb.KB_COLUMNS, F.lit(None).cast("bigint").alias("change_id"))
+            self._write_new("base", 1, kb.newest_versions(stored, [*kb.KB_VALUES, "change_id"]))
+
+    def apply(self, changes: DataFrame, version: int) -> None:
+        """Apply a batch of delivered versions as ``version``."""
         changes = changes.persist()
         try:
             # Several versions of one document in a batch are normal here;
@@ -122,15 +153,19 @@ class IndexedTable:
                 .select("change_id", "batch_id", "doc_id", F.lit("null_last_updated").alias("rule"))
             )
             refused = kb.with_reasons(kb.distinct_changes(changes), viol).filter(F.size("reasons") > 0)
-            refused.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={version:010d}")
-            new = kb.apply_newest(self.table(base), changes)
-            new.write.mode("overwrite").parquet(self._table(version))
+            refused.write.mode("overwrite").parquet(self._folder("quarantine", version))
+            valid = changes.filter(kb.is_valid_version())
+            self._write_new("delta", version, kb.newest_versions(valid, [*kb.KB_VALUES, "change_id"]))
         finally:
             changes.unpersist()
-        new = self.table(version)
-        post = search.refresh_postings(self.index(base).documents, self.postings(base), new, keep=["category"])
-        search.KeywordIndex.write(new, post, self._index(version))
-        return version
+        if version % self.compact_every == 0:
+            self.compact(version)
+
+    def compact(self, version: int) -> None:
+        """Merge all versions up to ``version`` into a new base, unless that exists."""
+        if version not in self._complete("base"):
+            for part in ("documents", "postings"):  # the base counts once its postings are complete
+                self._current(part, version).write.mode("overwrite").parquet(f"{self._folder('base', version)}/{part}")
 
     # -------------------------------------------------------------- stream
     def maintain(
