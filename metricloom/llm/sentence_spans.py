@@ -5,7 +5,9 @@ sentence on, the fewest following ones that make up at least two sentences
 and :data:`MIN_WORDS` words form a run, and each run is hashed.  Runs are
 joined over the whole corpus by hash.  The first place where a run occurs
 (smallest document id, then first in the text) keeps it; all sentences that
-another occurrence covers are removed.
+another occurrence covers are removed.  The places of a run that makes up more
+than a thousandth of all repeats are spread over several tasks; there are
+fewer than a thousand such runs, however large the corpus.
 """
 
 from __future__ import annotations
@@ -19,9 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.storage import document_key
+from metricloom.llm.storage import document_key, stored
 
 MIN_WORDS = 20
+PARTS = 64  # tasks that share the places of a very common run
 SENTENCE = re.compile(r"[^.!?,;:\n]*[.!?,;:\n]+\s*|[^.!?,;:\n]+\Z")
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -114,14 +117,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """
     texts = docs.select(document_key().alias("key"), "text", F.col("doc_id").cast("long").alias("doc_id"))
     runs = texts.select("key", "text").mapInArrow(_runs(min_words), "run long, key long, place long, again boolean")
-    repeated = (
-        runs.groupBy("run")
-        .agg(F.min("key").alias("first_key"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("run", "first_key")
+    repeated = stored(
+        runs.groupBy("run").agg(F.min("key").alias("first_key"), F.count("*").alias("n")).where("n > 1"), "repeated-runs"
     )
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    common = F.col("n") * 1_000 > total
+    parts = F.sequence(F.lit(0), F.when(common, PARTS - 1).otherwise(0))
+    firsts = repeated.select("run", "first_key", F.explode(parts).alias("part"))
+    marked = runs.join(F.broadcast(repeated.where(common).select("run", F.lit(True).alias("common"))), "run", "left")
+    part = F.when(F.col("common"), F.pmod(F.xxhash64("key"), F.lit(PARTS))).otherwise(0).cast("int")
     places = (
-        runs.join(repeated, "run")
+        marked.withColumn("part", part)
+        .join(firsts, ["run", "part"])
         .where("key <> first_key or again")
         .groupBy("key")
         .agg(F.collect_set(F.struct("place", "run")).alias("at"))
