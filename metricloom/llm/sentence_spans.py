@@ -1,10 +1,14 @@
-"""Remove passages that repeat across documents, by sliding runs of sentences.
+"""Remove passages that repeat across documents, by sliding runs of pieces.
 
-A text is cut into sentences, and long ones into their clauses.  From every
-sentence on, the fewest following ones that make up at least two sentences
-and :data:`MIN_WORDS` words form a run, and each run is hashed.  Runs are
-joined over the whole corpus by hash.  The first place where a run occurs
-(smallest document id, then first in the text) keeps it; all sentences that
+A text is cut into clauses, and long clauses into pieces of at most
+:data:`PIECE` words.  Those cuts are chosen by the words around them alone, so
+copies of a passage are cut alike wherever they stand.  From every cut on, the
+fewest pieces that make up :data:`MIN_WORDS` words form a run, and so do the
+fewest pieces before every cut.  Every repeated passage of 50 words or more
+holds whole runs, with or without punctuation.
+
+Runs are hashed and joined over the whole corpus.  The first place where a run
+occurs (smallest document id, then first in the text) keeps it; all pieces that
 another occurrence covers are removed.  The places of a run that makes up more
 than a thousandth of all repeats are spread over several tasks; there are
 fewer than a thousand such runs, however large the corpus.
@@ -24,8 +28,10 @@ from pyspark.sql import functions as F
 from metricloom.llm.storage import document_key, stored
 
 MIN_WORDS = 20
+PIECE = 10  # words of a piece at most
 PARTS = 64  # tasks that share the places of a very common run
 SENTENCE = re.compile(r"[^.!?,;:\n]*[.!?,;:\n]+\s*|[^.!?,;:\n]+\Z")
+WORD = re.compile(r"\S+")
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -40,20 +46,44 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def sentence_runs(sentences: list[str], min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and end (exclusive) of the run that starts at each sentence; shorter rests have none."""
-    words = [s.split() for s in sentences]
+def _cuts(hashes: np.ndarray, clauses: np.ndarray) -> np.ndarray:
+    """Where pieces start, as word numbers, and the number of words.
+
+    ``clauses`` has the first word of every clause.  Of any :data:`PIECE` words
+    in a row that start no clause, the one with the smallest hash starts a piece.
+    """
+    n = len(hashes)
+    starts = np.zeros(n + 1, bool)
+    starts[clauses] = starts[0] = starts[n] = True
+    before = np.cumsum(starts)
+    rows = np.flatnonzero(before[PIECE - 1 : n] == before[: max(0, n - PIECE + 1)]) if n > PIECE else np.empty(0, int)
+    rows = rows[~starts[rows]]
+    least, at = hashes[rows], rows.copy()
+    for k in range(1, PIECE):
+        value = hashes[rows + k]
+        smaller = value < least
+        least[smaller], at[smaller] = value[smaller], rows[smaller] + k
+    starts[at] = True
+    return np.flatnonzero(starts)
+
+
+def passage_runs(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and end (exclusive) of every run of ``text``, in order; shorter texts have none."""
+    clauses = [s.split() for s in SENTENCE.findall(text)]
+    words = [w for c in clauses for w in c]
     n = len(words)
-    ends_at = np.concatenate([[0], np.cumsum([len(w) for w in words])])
-    ends = np.searchsorted(ends_at, ends_at[:-1] + min_words, "left")
-    ends = np.maximum(ends, np.arange(n) + 2)
-    starts = np.flatnonzero(ends <= n)
-    ends = ends[starts]
-    hashes = np.fromiter((xxhash.xxh64_intdigest(" ".join(w)) for w in words), np.uint64, n)
+    if n < min_words:
+        return np.empty(0, np.int64), np.empty(0, int), np.empty(0, int)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, n)
+    cuts = _cuts(hashes, np.cumsum([len(c) for c in clauses]))
+    first, last = cuts[cuts + min_words <= n], cuts[cuts >= min_words]
+    starts = np.concatenate([first, cuts[np.searchsorted(cuts, last - min_words, "right") - 1]])
+    ends = np.concatenate([cuts[np.searchsorted(cuts, first + min_words)], last])
+    starts, ends = np.divmod(np.unique(starts * (n + 1) + ends), n + 1)
     up, down = _power_tables(n + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * down[:n], dtype=np.uint64)])
     runs = (sums[ends] - sums[starts]) * up[starts]
-    return (runs ^ (runs >> np.uint64(32))).astype(np.int64), ends
+    return (runs ^ (runs >> np.uint64(32))).astype(np.int64), starts, ends
 
 
 def _runs(min_words: int):
@@ -62,9 +92,9 @@ def _runs(min_words: int):
             columns: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(3)]
             again = [np.empty(0, bool)]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes, _ = sentence_runs(SENTENCE.findall(text or ""), min_words)
-                repeats = np.ones(len(hashes), bool)
-                repeats[np.unique(hashes, return_index=True)[1]] = False
+                hashes, starts, ends = passage_runs(text or "", min_words)
+                _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+                repeats = starts >= ends[first][same]  # what overlaps the first place is part of it
                 for column, values in zip(columns, (hashes, np.full(len(hashes), doc_id), np.arange(len(hashes)))):
                     column.append(values)
                 again.append(repeats)
@@ -79,28 +109,25 @@ def _runs(min_words: int):
 def remove_runs(
     text: str, places: list[int], runs: list[int], min_words: int = MIN_WORDS
 ) -> tuple[str, list[tuple[int, int]]]:
-    """``text`` without the sentences of ``runs``, which start at ``places``, and the offsets removed.
+    """``text`` without its ``runs``, the numbers of which are ``places``, and the offsets removed.
 
     A run that is not at its place belongs to another text with the same id and is passed over.
     """
-    sentences = SENTENCE.findall(text)
-    hashes, ends = sentence_runs(sentences, min_words)
-    covered = np.zeros(len(sentences) + 1, int)
+    hashes, starts, ends = passage_runs(text, min_words)
+    offsets, at = [], 0
+    for clause in SENTENCE.findall(text):
+        offsets += [at + m.start() for m in WORD.finditer(clause)]
+        at += len(clause)
+    offsets = [0, *offsets[1:], len(text)]
+    covered = np.zeros(len(offsets), int)
     for place, run in zip(places, runs):
         if place < len(hashes) and hashes[place] == run:
-            covered[place] += 1
+            covered[starts[place]] += 1
             covered[ends[place]] -= 1
-    gone = np.cumsum(covered)[:-1] > 0
-    kept, spans, at = [], [], 0
-    for sentence, out in zip(sentences, gone):
-        end = at + len(sentence)
-        if not out:
-            kept.append(sentence)
-        elif spans and spans[-1][1] == at:
-            spans[-1] = (spans[-1][0], end)
-        else:
-            spans.append((at, end))
-        at = end
+    gone = np.concatenate([[False], np.cumsum(covered) > 0])
+    edges = [offsets[i] for i in np.flatnonzero(gone[1:] != gone[:-1])]
+    spans = list(zip(edges[::2], edges[1::2]))
+    kept = [text[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], len(text)])]
     return "".join(kept), spans
 
 
@@ -111,7 +138,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     row per input row: ``doc_id``, ``text`` (what is left), ``n_removed``
     (characters taken out) and ``removed`` (``start:end`` of each passage in
     the original text, in code points, joined by commas).  Of equal texts the
-    one with the smallest id stays whole; those without id come last.  Rows
+    one with the smallest id stays, without what it repeats itself; those
+    without id come last.  Rows
     that share an id count as one document, which keeps what only they hold.
     NULL and empty texts, and texts shorter than a run, stay as they are.
     """

@@ -236,6 +236,30 @@ def test_later_copies_of_a_passage_are_removed(spark):
     assert [r.text for r in got[3:]] == texts[3:]
 
 
+def test_passages_without_punctuation_are_removed(spark):
+    rng = random.Random(9)
+    plain = lambda n: sentence(rng, n)[:-1]
+    passage = plain(60)
+    texts = [plain(300), f"{plain(33)} {passage} {plain(47)}", f"{plain(58)} {passage} {plain(21)}"]
+    texts += [texts[0], "ha " * 100]
+    got = sentence_spans.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got[:2]] == texts[:2]
+    assert got[3].text == "" and got[3].removed == f"0:{len(texts[0])}"
+    start, end = map(int, got[2].removed.split(":"))
+    assert texts[2][start:end].strip() in passage and end - start > len(passage) / 2
+    assert got[4].text == "ha " * 20
+
+
+def test_every_passage_of_50_words_holds_a_run():
+    rng = random.Random(10)
+    for _ in range(2_000):
+        ends = rng.choice(([""], ["", "", "", ","], ["", "."]))
+        some = lambda n: [f"{rng.randrange(400)}{rng.choice(ends)}" for _ in range(n)]
+        passage = some(50)
+        runs = [sentence_spans.passage_runs(" ".join(some(30) + passage + some(30)))[0] for _ in range(2)]
+        assert np.intersect1d(*runs).size
+
+
 # -- Near duplicates ---------------------------------------------------------
 
 
