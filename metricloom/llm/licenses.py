@@ -1,15 +1,16 @@
-"""Licence notices in texts: a trained paragraph classifier, confirmed by templates.
-
-A paragraph (a line of text) is described by its word n-grams.  A softmax
-classifier with one class per licence family and one for everything else is
-trained on the templates below, varied by cutting, joining and misspelling
-them, and on paragraphs of the corpus.  Its probabilities are calibrated on
-variants that training has not seen; a paragraph below the confidence that
-this sets is unknown.  A family counts only if the paragraph also holds most
-of the words of one of that family's templates, in their order.
-
-A paragraph can pass that comparison only if it has one of the template's
-rarer words, so texts without any of them need no n-grams at all.
+"""Licence notices in texts: templates found in the words, judged by a trained classifier.
+
+A notice is a stretch of words that holds most of the words of a template
+below, in their order.  It may stand anywhere in a text and run over line
+feeds.  Each stretch is described by its word n-grams.  A softmax classifier
+with one class per licence family and one for everything else is trained on
+the templates, varied by cutting, joining and misspelling them, and on
+paragraphs of the corpus.  Its probabilities are calibrated on variants that
+training has not seen; a stretch below the confidence that this sets, or that
+is surer of another family, is no notice of the template's family.
+
+A notice has one of its template's rarer words, so only the words around these
+are compared, and texts without any of them are passed over.
 """
 
 from __future__ import annotations
@@ -71,6 +72,7 @@ OTHER = (
 )
 UNKNOWN = "unknown"
 WORD = re.compile(r"\w+(?:\.\d+)*")
+REST = re.compile(r"[^\w\s]*")
 COVERED = 0.7  # share of a template's words that a notice must hold
 COMMON = frozenset("a and any by can except for form free in is it may not of or person terms the this to under use used with without work you".split())
 
@@ -79,6 +81,14 @@ def words(text: str) -> list[str]:
     return WORD.findall(text.lower().replace("licence", "license"))
 
 
+def _lower(text: str) -> str:
+    """``text`` in lower case with every character at its place, and one spelling of license."""
+    low = text.lower()
+    if len(low) != len(text):
+        low = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+    return low.replace("licence", "license")
+
+
 def ngrams(tokens: list[str]) -> set[str]:
     """Single words, pairs and triples."""
     return {" ".join(tokens[i : i + n]) for n in (1, 2, 3) for i in range(len(tokens) - n + 1)}
@@ -93,15 +103,14 @@ class LicenseClassifier:
     confidence: float = 0.5
 
     def __post_init__(self):
-        self.templates = {f: [words(t) for t in ts] for f, ts in TEMPLATES.items()}
         # A notice holds over 70 % of a template, so it holds one of any 4 words out of 10.
-        self.anchors = set()
-        for template in (t for ts in self.templates.values() for t in ts):
+        self.anchors: dict[str, list[tuple[str, tuple[str, ...]]]] = {}
+        for family, template in ((f, tuple(words(t))) for f, ts in TEMPLATES.items() for t in ts):
             distinct = sorted(set(template), key=lambda w: (w in COMMON, -len(w), w))
             room = len(template) - int(COVERED * len(template)) + 1
             while room > 0 and distinct:
                 word = distinct.pop(0)
-                self.anchors.add(word)
+                self.anchors.setdefault(word, []).append((family, template))
                 room -= template.count(word)
 
     def probabilities(self, tokens: list[str]) -> np.ndarray:
@@ -109,53 +118,54 @@ class LicenseClassifier:
         e = np.exp((z - z.max()) / self.temperature)
         return e / e.sum()
 
-    def confirmed(self, family: str, tokens: list[str]) -> float:
-        """Largest share of a template's words that ``tokens`` hold in order, near each other."""
-        best = 0.0
-        for template in self.templates.get(family, ()):
-            known = set(template)
-            near = [i for i, w in enumerate(tokens) if w in known]
-            if len(near) < COVERED * len(template):
-                continue
-            for first in near:
-                window = tokens[first : first + len(template) + 3]
-                blocks = SequenceMatcher(None, template, window, autojunk=False).get_matching_blocks()
-                best = max(best, sum(b.size for b in blocks) / len(template))
-                if best == 1.0:
-                    return best
-        return best
-
-    def judge(self, paragraph: str) -> tuple[str, float] | None:
-        """Family and probability of a confirmed notice, else None."""
-        tokens = words(paragraph)
-        if self.anchors.isdisjoint(tokens):
-            return None
-        best: tuple[str, float] | None = None
-        # Long paragraphs are read in overlapping windows, as a notice may stand anywhere in them.
-        for start in range(0, max(1, len(tokens) - 12), 12):
-            window = tokens[start : start + 24]
-            if self.anchors.isdisjoint(window):
+    def matches(self, template: tuple[str, ...], tokens: list[str], firsts: set[int]) -> dict[tuple[int, int], float]:
+        """Stretches of ``tokens`` that hold enough of the template, and the share of it that they hold.
+
+        They are looked for from each of ``firsts`` on, within little more than the template's length.
+        """
+        known, found = set(template), {}
+        for first in firsts:
+            window = tokens[first : first + len(template) + 3]
+            if window[0] not in known or sum(w in known for w in window) < COVERED * len(template):
                 continue
-            p = self.probabilities(window)
-            k = int(p.argmax())
-            family = self.families[k]
-            if family != UNKNOWN and p[k] >= self.confidence and (best is None or p[k] > best[1]):
-                if self.confirmed(family, window) >= COVERED:
-                    best = (family, float(p[k]))
-        return best
+            blocks = SequenceMatcher(None, template, window, autojunk=False).get_matching_blocks()[:-1]
+            share = sum(b.size for b in blocks) / len(template)
+            if share >= COVERED:
+                found[first + blocks[0].b, first + blocks[-1].b + blocks[-1].size] = share
+        return found
 
-    def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
-        """Notices of ``text``: family, probability, and offsets of the paragraph."""
+    def notices(self, tokens: list[str]) -> list[tuple[str, float, int, int]]:
+        """Family, probability, first word and end of every notice; those of one family do not overlap."""
+        firsts: dict[tuple[str, tuple[str, ...]], set[int]] = {}
+        for i, word in enumerate(tokens):
+            for key in self.anchors.get(word, ()):
+                firsts.setdefault(key, set()).update(range(max(0, i - len(key[1]) - 2), i + 1))
         found = []
-        lowered = (text or "").lower().replace("licence", "license")
-        if self.anchors.isdisjoint(WORD.findall(lowered)):
-            return found
-        start = 0
-        for line in text.split("\n"):
-            if line and (hit := self.judge(line)):
-                found.append((*hit, start, start + len(line)))
-            start += len(line) + 1
-        return found
+        for (family, template), places in firsts.items():
+            taken: list[tuple[int, int]] = []
+            stretches = self.matches(template, tokens, places)
+            for a, b in sorted(stretches, key=lambda x: (-stretches[x], x[1] - x[0], x)):
+                if all(b <= c or a >= d for c, d in taken):
+                    p = self.probabilities(tokens[a:b])
+                    if self.families[int(p.argmax())] == family and p.max() >= self.confidence:
+                        taken.append((a, b))
+                        found.append((family, float(p.max()), a, b))
+        merged: list[tuple[str, float, int, int]] = []
+        for family, p, a, b in sorted(found, key=lambda x: (x[0], x[2], x[3])):
+            if merged and merged[-1][0] == family and a < merged[-1][3]:
+                _, q, a, end = merged.pop()
+                p, b = max(p, q), max(b, end)
+            merged.append((family, p, a, b))
+        return sorted(merged, key=lambda x: x[2:])
+
+    def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
+        """Notices of ``text``: family, probability, and offsets of the notice with its punctuation."""
+        lowered = _lower(text or "")
+        tokens = WORD.findall(lowered)
+        if self.anchors.keys().isdisjoint(tokens) or not (found := self.notices(tokens)):
+            return []
+        spans = [m.span() for m in WORD.finditer(lowered)]
+        return [(f, p, spans[a][0], REST.match(lowered, spans[b - 1][1]).end()) for f, p, a, b in found]
 
 
 def _variants(template: str, rng: random.Random, around: list[list[str]]) -> list[str]:
@@ -189,7 +199,7 @@ def fit(docs: DataFrame, max_paragraphs: int = 2_000, per_template: int = 40, se
     rare = LicenseClassifier(families, {}, np.zeros(len(families))).anchors
     lines = docs.select(F.explode(F.split(F.substring_index("text", "\n", 3), "\n")).alias("line")).where("length(line) > 20")
     plain = [words(r["line"][:400]) for r in lines.limit(max_paragraphs).collect()]
-    plain = [t[:24] for t in plain if rare.isdisjoint(t)]
+    plain = [t[:24] for t in plain if rare.keys().isdisjoint(t)]
     rng = random.Random(seed)
     examples = [
         (_variants(t, rng, plain), k)
@@ -229,7 +239,7 @@ def scan_documents(docs: DataFrame, model: LicenseClassifier) -> DataFrame:
     row per input row: ``doc_id``, ``families`` (names of the families found,
     joined by commas; empty if none), ``n_notices``, ``confidence`` (of the
     surest notice, else NULL) and ``spans`` (``family:start:end`` of the
-    paragraphs, joined by commas, in code points).  NULL and empty texts have
+    notices, joined by commas, in code points).  NULL and empty texts have
     no notice.
     """
 

@@ -220,6 +220,18 @@ def test_notices_are_told_from_other_mentions(spark):
     assert texts[0][start:end] == "Released under the MIT License."
 
 
+def test_notices_run_over_line_feeds(spark):
+    header = (
+        " * This program is free software; you can redistribute it and/or modify\n"
+        " * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation.\n"
+    )
+    model = licenses.fit(documents(spark, [sentence(random.Random(11)) for _ in range(50)]))
+    ((family, _, start, end),) = model.scan(header)
+    assert family == "gpl"
+    assert header[start:end].startswith("you can redistribute") and header[start:end].endswith("Public License")
+
+
 # -- Repeated passages -------------------------------------------------------
 
 
