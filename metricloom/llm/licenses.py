@@ -70,6 +70,16 @@ OTHER = (
     "the fishing license costs more this year",
     "all rights reserved",
 )
+# Words that name a family; a further licence after "or" or "and" must have one of them.
+NAMES = {
+    "apache": {"apache"},
+    "bsd": {"bsd"},
+    "cc": {"cc", "creative"},
+    "gpl": {"gnu", "gpl"},
+    "mit": {"mit"},
+    "mpl": {"mozilla", "mpl"},
+}
+LEAD = ["licensed", "under"]
 UNKNOWN = "unknown"
 WORD = re.compile(r"\w+(?:\.\d+)*")
 REST = re.compile(r"[^\w\s]*")
@@ -135,7 +145,34 @@ class LicenseClassifier:
         return found
 
     def notices(self, tokens: list[str]) -> list[tuple[str, float, int, int]]:
-        """Family, probability, first word and end of every notice; those of one family do not overlap."""
+        """Family, probability, first word and end of every notice; those of one family do not overlap.
+
+        "Licensed under" holds for all licences of a list, so it is read again before each "or" and "and".
+        """
+        found = self.stretches(tokens)
+        ends = [b for *_, a, b in found if "under" in tokens[a:b]]
+        while ends:
+            end = ends.pop()
+            joint = next((i for i in range(end, min(end + 4, len(tokens))) if tokens[i] in ("or", "and")), None)
+            if joint is None:
+                continue
+            rest = LEAD + tokens[joint + 1 : joint + 13]
+            for family, p, a, b in self.stretches(rest):
+                if a < len(LEAD) < b and not NAMES[family].isdisjoint(rest[len(LEAD) : b]):
+                    notice = (family, p, joint + 1, joint + 1 + b - len(LEAD))
+                    if notice not in found:
+                        found.append(notice)
+                        ends.append(notice[3])
+        merged: list[tuple[str, float, int, int]] = []
+        for family, p, a, b in sorted(found, key=lambda x: (x[0], x[2], x[3])):
+            if merged and merged[-1][0] == family and a < merged[-1][3]:
+                _, q, a, end = merged.pop()
+                p, b = max(p, q), max(b, end)
+            merged.append((family, p, a, b))
+        return sorted(merged, key=lambda x: x[2:])
+
+    def stretches(self, tokens: list[str]) -> list[tuple[str, float, int, int]]:
+        """Family, probability, first word and end of every stretch that is a notice by itself."""
         firsts: dict[tuple[str, tuple[str, ...]], set[int]] = {}
         for i, word in enumerate(tokens):
             for key in self.anchors.get(word, ()):
@@ -143,20 +180,14 @@ class LicenseClassifier:
         found = []
         for (family, template), places in firsts.items():
             taken: list[tuple[int, int]] = []
-            stretches = self.matches(template, tokens, places)
-            for a, b in sorted(stretches, key=lambda x: (-stretches[x], x[1] - x[0], x)):
+            shares = self.matches(template, tokens, places)
+            for a, b in sorted(shares, key=lambda x: (-shares[x], x[1] - x[0], x)):
                 if all(b <= c or a >= d for c, d in taken):
                     p = self.probabilities(tokens[a:b])
                     if self.families[int(p.argmax())] == family and p.max() >= self.confidence:
                         taken.append((a, b))
                         found.append((family, float(p.max()), a, b))
-        merged: list[tuple[str, float, int, int]] = []
-        for family, p, a, b in sorted(found, key=lambda x: (x[0], x[2], x[3])):
-            if merged and merged[-1][0] == family and a < merged[-1][3]:
-                _, q, a, end = merged.pop()
-                p, b = max(p, q), max(b, end)
-            merged.append((family, p, a, b))
-        return sorted(merged, key=lambda x: x[2:])
+        return found
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """Notices of ``text``: family, probability, and offsets of the notice with its punctuation."""

@@ -232,6 +232,18 @@ def test_notices_run_over_line_feeds(spark):
     assert header[start:end].startswith("you can redistribute") and header[start:end].endswith("Public License")
 
 
+def test_every_notice_of_a_line_is_returned(spark):
+    model = licenses.fit(documents(spark, [sentence(random.Random(12)) for _ in range(50)]))
+    families = lambda text: [f for f, *_ in model.scan(text)]
+    assert families("licensed under the MIT License or the Apache License, Version 2.0") == ["mit", "apache"]
+    assert families("Licensed under the Apache License, Version 2.0 or the MIT license.") == ["apache", "mit"]
+    assert families("Released under the MIT License and the fishing license costs more.") == ["mit"]
+    far = sentence(random.Random(13), 40)
+    text = f"Released under the MIT License. {far} Licensed under the BSD License. {far} Released under the MIT License."
+    assert families(text) == ["mit", "bsd", "mit"]
+    assert [text[a:b] for *_, a, b in model.scan(text)] == text.replace(far, "|").split(" | ")
+
+
 # -- Repeated passages -------------------------------------------------------
 
 
