@@ -219,8 +219,22 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def sample_paragraphs(docs: DataFrame, n: int) -> list[str]:
+    """At most ``n`` lines out of all lines of all texts, of long ones 400 characters from any place.
+
+    Hashes of id, line number and line choose them, so the same table gives the same sample.
+    """
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where("length(line) > 20")
+    drawn = lines.withColumn("draw", F.xxhash64("doc_id", "at", "line"))
+    start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("line") - 400, F.lit(0)) + 1).cast("int") + 1
+    # Thinned to between n and 2 n lines before they are sorted, so few reach the driver from any table.
+    one_of = max(1, lines.count() // n)
+    drawn = drawn.where(F.pmod("draw", F.lit(one_of)) == 0).select("draw", F.substring("line", start, F.lit(400)).alias("line"))
+    return [r["line"] for r in drawn.orderBy("draw", "line").limit(n).collect()]
+
+
 def fit(docs: DataFrame, max_paragraphs: int = 2_000, per_template: int = 40, seed: int = 7) -> LicenseClassifier:
-    """Train on the templates and on at most ``max_paragraphs`` paragraphs of ``docs(text)``.
+    """Train on the templates and on at most ``max_paragraphs`` paragraphs of ``docs(doc_id, text)``.
 
     Corpus paragraphs serve as examples of other text; those with a template
     word in them are left out, as they may be notices.  The variants and
@@ -228,8 +242,7 @@ def fit(docs: DataFrame, max_paragraphs: int = 2_000, per_template: int = 40, se
     """
     families = (*TEMPLATES, UNKNOWN)
     rare = LicenseClassifier(families, {}, np.zeros(len(families))).anchors
-    lines = docs.select(F.explode(F.split(F.substring_index("text", "\n", 3), "\n")).alias("line")).where("length(line) > 20")
-    plain = [words(r["line"][:400]) for r in lines.limit(max_paragraphs).collect()]
+    plain = [words(line) for line in sample_paragraphs(docs, max_paragraphs)]
     plain = [t[:24] for t in plain if rare.keys().isdisjoint(t)]
     rng = random.Random(seed)
     examples = [

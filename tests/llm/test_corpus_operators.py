@@ -244,6 +244,14 @@ def test_every_notice_of_a_line_is_returned(spark):
     assert [text[a:b] for *_, a, b in model.scan(text)] == text.replace(far, "|").split(" | ")
 
 
+def test_examples_come_from_all_lines(spark):
+    rng = random.Random(14)
+    docs = documents(spark, ["\n".join(f"{k} {sentence(rng)}" for k in range(10)) for _ in range(40)])
+    drawn = licenses.sample_paragraphs(docs, 100)
+    assert {line.split()[0] for line in drawn} == set("0123456789")
+    assert drawn == licenses.sample_paragraphs(docs.repartition(7).orderBy(F.desc("doc_id")), 100)
+
+
 # -- Repeated passages -------------------------------------------------------
 
 
