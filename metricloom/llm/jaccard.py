@@ -7,7 +7,8 @@ The forest has :data:`TREES` tries of MinHash signatures.  Two texts that share
 a prefix of ``k`` values in one of them are compared.  Matching starts from
 the longest prefix, which few pairs share, and shortens it until the chance
 to meet a pair at the threshold reaches the target recall; the node at that
-depth holds every longer match below it.
+depth holds every longer match below it.  With the default recall
+that is the whole signature of a tree, so texts are grouped by its hash.
 
 Texts of one node stream past in sorted order and are compared, by signature,
 with a few leaders only.  A text close to a leader needs no comparison of its
