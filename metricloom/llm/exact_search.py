@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.storage import stored
-from metricloom.llm.vectors import SHARD_ROWS, best, clean_vectors, distinct_vectors, drawn_vectors, matrix, rank_neighbours, scan_shards
+from metricloom.llm.vectors import SHARD_ROWS, best, clean_vectors, distinct_vectors, drawn_vectors, each_length, matrix, rank_neighbours, scan_shards
 
 PIVOTS = 32
 SAMPLE = 2_000  # vectors from which pivots and first score thresholds are taken
@@ -66,6 +66,7 @@ def _ring_search(pivot_of: np.ndarray, k: int):
     return prepare
 
 
+@each_length
 def exact_neighbours(table: DataFrame, is_query: Column, k: int = 10, value=quantized) -> DataFrame:
     """The ``k`` rows with the largest inner product for every query row.
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.graph import components
-from metricloom.llm.storage import document_key, stored
+from metricloom.llm.storage import document_key, possibly_listed, stored
 
 N_WORDS = 5
 THRESHOLD = 0.8
@@ -254,7 +254,8 @@ def _classed(docs: DataFrame, recall: float) -> DataFrame:
     members = stars.unionByName(roots)
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = stored(members.join(sizes, "root"), "groups")
-    texts = docs.select(document_key().alias("node"), "text")
+    texts = possibly_listed(docs.select(document_key().alias("key"), "text"), members.selectExpr("node key"))
+    texts = texts.where("maybe").withColumnRenamed("key", "node")
     grams = (
         members.join(texts, "node")
         .select("node", "root", "blocks", "text")
@@ -323,7 +324,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     # Most rows are the only ones with their text and stay; the others are listed here.
     listed = stored(texts.where("not stays or n > 1").select("key", "text_hash", "stays"), "near-copies")
     rows = docs.select(document_key().alias("key"), F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
-    both = ["key", "text_hash"]
-    once = rows.join(listed, both, "left_anti")
-    repeated = rows.join(listed.where("stays").select(both), both).dropDuplicates(both)
+    rows, both = possibly_listed(rows, listed.select("key")), ["key", "text_hash"]
+    some = rows.where("maybe").drop("maybe")
+    once = rows.where("not maybe").drop("maybe").unionByName(some.join(listed, both, "left_anti"))
+    repeated = some.join(listed.where("stays").select(both), both).dropDuplicates(both)
     return once.unionByName(repeated).select("row.*")

@@ -16,8 +16,9 @@ from metricloom.llm import (
     sentencepiece_bpe,
     toxicity,
     url_filter,
+    whitening,
 )
-from metricloom.llm.storage import read
+from metricloom.llm.storage import read, stored
 
 URL_RULES = {
     "net/": "block",
@@ -94,3 +95,27 @@ def search_embeddings_exactly(spark: SparkSession, tables_dir: str) -> DataFrame
 def search_embeddings_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the 20 nearest rows for every twentieth embedding."""
     return posting_lists.near_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding, fitted to each distinct vector once.
+
+    ``deviation`` is the squared distance from the mean, times ``n`` squared;
+    it is NULL where a long cannot hold it.
+    """
+    vectors = whitening.whole_numbers(read(spark, tables_dir, "embeddings"), 64, 1_000_000)
+    model = whitening.fit(stored(vectors.select("v").distinct(), "distinct-vectors"))
+    sums = F.array(*[F.lit(s).cast("long") for s in model.sums]).cast("array<long>")
+    off = F.zip_with("v", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n).cast("long")), s))
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(e) for e in model.explained]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )

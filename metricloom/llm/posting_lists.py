@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.storage import stored
-from metricloom.llm.vectors import SHARD_ROWS, best, clean_vectors, distinct_vectors, drawn_vectors, matrix, rank_neighbours, scan_shards
+from metricloom.llm.vectors import SHARD_ROWS, best, clean_vectors, distinct_vectors, drawn_vectors, each_length, matrix, rank_neighbours, scan_shards
 
 SAMPLE = 20_000  # vectors the centroids are fitted to
 MAX_LISTS = 2_000
@@ -89,6 +89,7 @@ def _list_search(k: int):
     return prepare
 
 
+@each_length
 def near_neighbours(table: DataFrame, is_query: Column, k: int = 20, ratio: float = RATIO) -> DataFrame:
     """About the ``k`` rows with the largest inner product for every query row.
 

@@ -28,3 +28,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+MOST_LISTED = 50_000_000  # keys whose filter, of about 4 bytes each, is sent to all executors
+
+
+def possibly_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """``rows(key, ...)`` with ``maybe``: true for every key in ``listed(key)``, and for one in eight others.
+
+    Each listed key sets one bit of a filter that is broadcast.  A join of wide
+    rows to the list then only needs to shuffle those that may be in it.  A list
+    too long for the filter makes ``maybe`` true for all rows.
+    """
+    n = listed.count()
+    if n > MOST_LISTED:
+        return rows.withColumn("maybe", F.lit(True))
+    slot = F.pmod(F.xxhash64("key"), F.lit(64 * (n // 8 + 1)).cast("long"))
+    bits = listed.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits"))
+    placed = rows.withColumn("slot", slot).withColumn("word", F.expr("slot div 64")).join(F.broadcast(bits), "word", "left")
+    return placed.withColumn("maybe", F.expr("coalesce(getbit(bits, int(slot % 64)) = 1, false)")).drop("slot", "word", "bits")

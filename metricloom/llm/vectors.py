@@ -8,6 +8,7 @@ indexed and searched once, however many rows hold it, and results stay exact.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,31 +19,53 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 50_000  # vectors that one task holds in memory at a time
 
 
-def clean_vectors(table: DataFrame, value: Callable[[Column], Column] = lambda x: x) -> DataFrame:
-    """``vec_id, v``: vectors as doubles, each component passed through ``value``.
+def lengths(table: DataFrame) -> list[int]:
+    """The different lengths of the table's vectors."""
+    sizes = table.select(F.size("embedding").alias("n")).where("n > 0").distinct()
+    return sorted(r["n"] for r in sizes.collect())
+
+
+def each_length(search: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``search(table, ...)`` among vectors of equal length; others cannot be compared.
+
+    A table normally has one length, and is then searched as it is.
+    """
+
+    @functools.wraps(search)
+    def run(table: DataFrame, *args, **options) -> DataFrame:
+        found = lengths(table)
+        if len(found) < 2:
+            return search(table, *args, **options)
+        return functools.reduce(DataFrame.unionByName, [search(table.where(F.size("embedding") == n), *args, **options) for n in found])
+
+    return run
 
-    NULL and empty vectors, vectors with a NULL or non-finite component, those
-    whose length is not the table's most common one and rows without id take
+
+def finite_vectors(table: DataFrame, *keep: str) -> DataFrame:
+    """``vec_id, v, *keep``: the rows of an embeddings table that have a vector, as doubles.
+
+    NULL and empty vectors and those with a NULL or non-finite component take
     no part.
     """
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    rows = table.selectExpr("cast(vec_id as long) vec_id", "cast(embedding as array<double>) v").where(
-        F.col("vec_id").isNotNull() & (F.size("v") > 0) & F.forall("v", lambda x: F.coalesce(finite(x), F.lit(False)))
-    )
-    common = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = common["n"] if common else 0
-    return rows.where(F.size("v") == length).select("vec_id", F.transform("v", value).alias("v"))
+    finite = lambda x: F.coalesce(x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))
+    rows = table.selectExpr("cast(vec_id as long) vec_id", "cast(embedding as array<double>) v", *keep)
+    return rows.where((F.size("v") > 0) & F.forall("v", finite))
+
+
+def clean_vectors(table: DataFrame, value: Callable[[Column], Column] = lambda x: x) -> DataFrame:
+    """``vec_id, v`` of the rows with an id and a usable vector, each component passed through ``value``."""
+    return finite_vectors(table).where("vec_id is not null").select("vec_id", F.transform("v", value).alias("v"))
 
 
 def distinct_vectors(vectors: DataFrame, k: int) -> DataFrame:
     """``rep, v, ids``: each distinct vector, its smallest id, and its ``k + 1`` smallest ids.
 
-    The row limit is applied before the shuffle too, so a vector that fills a
-    third of the table sends few rows.
+    Repeated rows count once.  The limit is applied before the shuffle too, so
+    a vector that fills a third of the table sends few rows.
     """
-    place = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
+    place = F.dense_rank().over(Window.partitionBy("v").orderBy("vec_id"))
     few = vectors.withColumn("place", place).where(F.col("place") <= k + 1)
-    return few.groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).select(
+    return few.groupBy("v").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")).select(
         F.col("ids")[0].alias("rep"), "v", "ids"
     )
 
@@ -115,14 +138,14 @@ def rank_neighbours(hits: DataFrame, distinct: DataFrame, queries: DataFrame, k:
     """The ``k`` best rows of each query from the best distinct vectors.
 
     ``hits(query, rep, score)`` are found for distinct query vectors,
-    ``queries(vec_id, query)`` says which query vector each query row has.
-    Returns ``query_id, rank, vec_id, score``; a row is never its own neighbour.
+    ``queries(vec_id, query)`` says which query vector each query row has;
+    repeated rows are one query.  Returns ``query_id, rank, vec_id, score``; a row is never its own neighbour.
     """
     first = lambda n, by, *order: F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), *order)) <= n
     few = hits.dropDuplicates(["query", "rep"]).withColumn("keep", first(k + 1, "query", "rep")).where("keep").drop("keep")
     rows = few.join(distinct.select("rep", "ids"), "rep").select("query", "score", F.explode("ids").alias("other"))
     rows = rows.withColumn("keep", first(k + 1, "query", "other")).where("keep").drop("keep")
-    own = rows.join(queries.selectExpr("vec_id query_id", "query"), "query").where("other <> query_id")
+    own = rows.join(queries.selectExpr("vec_id query_id", "query").distinct(), "query").where("other <> query_id")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "other"))
     return own.withColumn("rank", place).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("other").alias("vec_id"), "score"
