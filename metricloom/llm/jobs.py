@@ -109,8 +109,8 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     off = F.zip_with("v", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n).cast("long")), s))
     deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     explained = F.array(*[F.lit(e) for e in model.explained]).cast("array<double>")
-    rows = whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
-    return rows.select(
+    rows = whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")  # once for each row
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
         F.lit(model.n).cast("long").alias("n"),
