@@ -324,8 +324,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     # Most rows are the only ones with their text and stay; the others are listed here.
     listed = stored(texts.where("not stays or n > 1").select("key", "text_hash", "stays"), "near-copies")
     rows = docs.select(document_key().alias("key"), F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
-    rows, both = possibly_listed(rows, listed.select("key")), ["key", "text_hash"]
-    some = rows.where("maybe").drop("maybe")
-    once = rows.where("not maybe").drop("maybe").unionByName(some.join(listed, both, "left_anti"))
-    repeated = some.join(listed.where("stays").select(both), both).dropDuplicates(both)
-    return once.unionByName(repeated).select("row.*")
+    both = ["key", "text_hash"]
+    marked, repeats = possibly_listed(rows, listed.select("key")), listed.where("stays").select(both)
+    once = marked.where("maybe").drop("maybe").join(listed, both, "left_anti").unionByName(marked.where("not maybe").drop("maybe"))
+    again = possibly_listed(rows, repeats.select("key")).where("maybe").drop("maybe")
+    return once.unionByName(again.join(repeats, both).dropDuplicates(both)).select("row.*")
