@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from metricloom.operators import checks, kb, search
 from metricloom.operators import policies as rules
 from metricloom.operators.tables import latest_per_key, local_time, merge_preview, upsert
-from metricloom.runtime import fresh_dir
+from metricloom.runtime import file_state, fresh_dir, path_exists, publish, work_dir
 from metricloom.sources.catalog import KB_ARTICLES, read_table, table_path
 from metricloom.sources.snapshots import SnapshotTable
 
@@ -277,13 +277,21 @@ WHERE (a.doc_id IS NULL OR a.last_updated IS NULL OR a.last_updated < v.last_upd
 
 
 # ------------------------------------------------------------ keyword index
-def _index_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "kb_articles")
-
-
 def build_index(spark: SparkSession, tables_dir: str) -> search.KeywordIndex:
     """Tokenize the stored table once and write its keyword index to a new folder."""
-    return search.KeywordIndex.build(_index_docs(spark, tables_dir), fresh_dir(spark, "kb_index"))
+    return search.KeywordIndex.build(read_table(spark, tables_dir, "kb_articles"), fresh_dir(spark, "kb_index"))
+
+
+def saved_index(spark: SparkSession, tables_dir: str) -> search.KeywordIndex:
+    """The keyword index of the stored table, built by the first search that needs it.
+
+    Later searches, also of other runs with the same work folder, open what is
+    there, until a file of the table changes.
+    """
+    name = f"{work_dir(spark)}/kb_index-of-{file_state(spark, table_path(tables_dir, 'kb_articles'))}"
+    if path_exists(spark, name):
+        return search.KeywordIndex(spark, name)
+    return search.KeywordIndex(spark, publish(spark, build_index(spark, tables_dir).base, name))
 
 
 def kb_search_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,7 +319,7 @@ KB_SEARCH_INDEX_BUILD_SQL = postings_sql("kb_articles")
 
 def kb_corpus_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document count, token count, vocabulary size and mean document length."""
-    return search.corpus_statistics(_index_docs(spark, tables_dir))
+    return search.corpus_statistics(read_table(spark, tables_dir, "kb_articles"))
 
 
 KB_CORPUS_STATISTICS_SQL = f"""
@@ -334,11 +342,13 @@ def keyword_answers(requests: DataFrame, index: search.KeywordIndex, k: int = se
 def kb_keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five best documents per search request by BM25 over content, with the category filter."""
     requests = read_table(spark, tables_dir, "search_requests")
-    return keyword_answers(requests, build_index(spark, tables_dir))
+    return keyword_answers(requests, saved_index(spark, tables_dir))
 
 
-KB_KEYWORD_SEARCH_SQL = f"""
-WITH docs AS (SELECT doc_id, title, category, {_tok('content')} AS toks FROM kb_articles),
+def keyword_answers_sql(table: str) -> str:
+    """Reference SQL of the five best documents of ``table`` per search request."""
+    return f"""
+WITH docs AS (SELECT doc_id, title, category, {_tok('content')} AS toks FROM {table}),
 post AS (SELECT doc_id, category, doc_len, t AS term, COUNT(*) AS tf
          FROM (SELECT *, len(toks) AS doc_len FROM docs) d, unnest(d.toks) AS u(t) GROUP BY doc_id, category, doc_len, t),
 st AS (SELECT COUNT(*) AS n, AVG(len(toks)) AS avgdl FROM docs),
@@ -359,10 +369,13 @@ FROM ranked r JOIN docs d ON d.doc_id = r.doc_id WHERE r.rk <= 5
 """
 
 
+KB_KEYWORD_SEARCH_SQL = keyword_answers_sql("kb_articles")
+
+
 def kb_vector_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five nearest documents per request by cosine of term-count vectors."""
     requests = read_table(spark, tables_dir, "search_requests")
-    return build_index(spark, tables_dir).cosine(requests)
+    return saved_index(spark, tables_dir).cosine(requests)
 
 
 KB_VECTOR_NEAREST_SQL = f"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.jobs._sql import DISC, NET, money_sql
-from metricloom.jobs.knowledge import keyword_answers
-from metricloom.operators import search
+from metricloom.jobs.index_updates import loaded_table
+from metricloom.jobs.knowledge import keyword_answers, saved_index
 from metricloom.operators.embed import HashingEmbedder, nearest
+from metricloom.operators.search import text_hash
 from metricloom.plans.sales import order_date_range, sales_model
 from metricloom.runtime import fresh_dir
 from metricloom.sources.catalog import read_table
@@ -17,8 +18,8 @@ DEFAULT_EMBEDDER = HashingEmbedder(256)
 
 
 def embed_documents(docs: DataFrame, embedder=DEFAULT_EMBEDDER) -> DataFrame:
-    """``(doc_id, title, category, last_updated, embedding)`` of the documents' content."""
-    cols = docs.select("doc_id", "title", "category", "last_updated", "content")
+    """``(doc_id, title, category, last_updated, content_hash, embedding)`` of the documents' content."""
+    cols = docs.select("doc_id", "title", "category", "last_updated", text_hash().alias("content_hash"), "content")
     return embedder.embed(cols, "content", "embedding", "doc_id").drop("content")
 
 
@@ -28,6 +29,31 @@ def write_semantic_index(docs: DataFrame, path: str, embedder=DEFAULT_EMBEDDER)
     return docs.sparkSession.read.parquet(path)
 
 
+def refresh_semantic_index(index: DataFrame, docs: DataFrame, path: str, embedder=DEFAULT_EMBEDDER) -> DataFrame:
+    """Write the semantic index of ``docs``, a newer state of the table, to ``path`` and read it back.
+
+    Vectors of texts that ``index`` holds for the same document are copied; the
+    model sees only new and changed texts, which ``embedded_now`` marks.
+    Documents that are gone leave the index.
+    """
+    same = ["doc_id", "content_hash"]
+    known = index.select(*same, "embedding").dropDuplicates(same)
+    hashed = docs.withColumn("content_hash", text_hash())
+    kept = hashed.select("doc_id", "title", "category", "last_updated", "content_hash").join(known, same)
+    new = embed_documents(hashed.join(known.select(same), same, "left_anti"), embedder)
+    both = kept.withColumn("embedded_now", F.lit(False)).unionByName(new.withColumn("embedded_now", F.lit(True)))
+    both.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def kb_semantic_index_refresh(spark: SparkSession, tables_dir: str, embedder=DEFAULT_EMBEDDER) -> DataFrame:
+    """Bring the stored semantic index up to the table after all delivered versions."""
+    root = fresh_dir(spark, "semantic_index")
+    stored = write_semantic_index(read_table(spark, tables_dir, "kb_articles"), f"{root}/stored", embedder)
+    new = refresh_semantic_index(stored, loaded_table(spark, tables_dir), f"{root}/refreshed", embedder)
+    return new.select("doc_id", "title", "category", "last_updated", "embedding", "embedded_now")
+
+
 def kb_embed_documents(spark: SparkSession, tables_dir: str, embedder=DEFAULT_EMBEDDER) -> DataFrame:
     """Embed every document's content and write the semantic index.
 
@@ -84,8 +110,7 @@ def metrics_with_context(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
         F.concat_ws(" ", F.col("region_name"), F.lit("regional revenue discount policy")).alias("query_text"),
         F.lit(None).cast("string").alias("category"),
     ).distinct()
-    index = search.KeywordIndex.build(read_table(spark, tables_dir, "kb_articles"), fresh_dir(spark, "kb_index"))
-    hits = keyword_answers(questions, index, k)
+    hits = keyword_answers(questions, saved_index(spark, tables_dir), k)
     keyed = figures.withColumn("request_id", F.xxhash64(F.coalesce(F.col("region_name"), F.lit(""))))
     return keyed.join(hits, "request_id", "left").select(
         "region_name", "total_revenue", "total_discount", "rank", "doc_id", "title", "score"

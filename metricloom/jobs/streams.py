@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.jobs import knowledge
-from metricloom.operators import kb, search
+from metricloom.jobs.index_updates import APPLIED_SQL
 from metricloom.runtime import fresh_dir
 from metricloom.sources.catalog import read_table, table_path
 from metricloom.streaming.answers import (
@@ -19,18 +19,18 @@ from metricloom.streaming.answers import (
     tier_answers,
     tier_lookup_stream_source,
 )
-from metricloom.streaming.kb_stream import IndexedTable, change_stream
+from metricloom.streaming.kb_stream import LiveIndex, change_stream, stored_stream
 
 RUN_TO_END = {"availableNow": True}
 
 
-def _maintained(spark: SparkSession, tables_dir: str) -> IndexedTable:
+def _maintained(spark: SparkSession, tables_dir: str) -> LiveIndex:
     root = fresh_dir(spark, "kb_stream")
-    store = IndexedTable(spark, root)
-    store.initialize(read_table(spark, tables_dir, "kb_articles"))
-    q = store.maintain(change_stream(spark, table_path(tables_dir, "kb_article_changes")), f"{root}/checkpoint", RUN_TO_END)
-    q.awaitTermination()
-    return store
+    index = LiveIndex(spark, f"{root}/index")
+    stored = stored_stream(spark, table_path(tables_dir, "kb_articles"))
+    changes = change_stream(spark, table_path(tables_dir, "kb_article_changes"))
+    index.maintain(stored, changes, f"{root}/checkpoint", RUN_TO_END).awaitTermination()
+    return index
 
 
 def kb_change_stream_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,50 +38,21 @@ def kb_change_stream_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _maintained(spark, tables_dir).table()
 
 
-_APPLY_SQL = """
-c AS (SELECT DISTINCT ON (change_id) * FROM kb_article_changes),
-v AS (SELECT * FROM c WHERE doc_id IS NOT NULL AND title IS NOT NULL AND content IS NOT NULL AND category IS NOT NULL
-      AND last_updated IS NOT NULL AND length(doc_id) <= 100 AND length(title) <= 500 AND length(category) <= 100),
-cand AS (
-  SELECT doc_id, title, content, category, last_updated, 0 AS is_change, -1 AS change_id FROM kb_articles
-  UNION ALL SELECT doc_id, title, content, category, last_updated, 1, change_id FROM v),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY last_updated DESC NULLS LAST, is_change DESC, change_id DESC) AS rn
-  FROM cand),
-applied AS (SELECT doc_id, title, content, category, last_updated FROM ranked WHERE rn = 1)"""
-
-KB_CHANGE_STREAM_APPLY_SQL = f"WITH {_APPLY_SQL}\nSELECT * FROM applied"
+KB_CHANGE_STREAM_APPLY_SQL = f"WITH {APPLIED_SQL}\nSELECT * FROM applied"
 
 
 def kb_change_stream_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the keyword index from the change stream; return its postings."""
-    return _maintained(spark, tables_dir).postings().select("doc_id", "term", "tf", "doc_len")
-
-
-KB_CHANGE_STREAM_INDEX_SQL = f"WITH {_APPLY_SQL}\n" + knowledge.postings_sql("applied").strip()
-
-
-def kb_search_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bring the index of the stored table up to the newer snapshot, re-tokenizing only changed documents.
-
-    The stored table is indexed first.  Only delivered versions are then
-    tokenized, and the postings of replaced versions no longer count.
-    """
-    root = fresh_dir(spark, "kb_refresh")
-    store = IndexedTable(spark, root)
-    store.initialize(read_table(spark, tables_dir, "kb_articles"))
-    store.apply(read_table(spark, tables_dir, "kb_article_changes"), 2)
-    return store.postings(2).select("doc_id", "term", "tf", "doc_len")
+    return _maintained(spark, tables_dir).postings.select("doc_id", "term", "tf", "doc_len")
 
 
-KB_SEARCH_INDEX_REFRESH_SQL = KB_CHANGE_STREAM_INDEX_SQL
+KB_CHANGE_STREAM_INDEX_SQL = f"WITH {APPLIED_SQL}\n" + knowledge.postings_sql("applied").strip()
 
 
 def search_request_stream_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer streamed search requests by BM25 against the stored table."""
     root = fresh_dir(spark, "search_answers")
-    index = search.KeywordIndex.build(read_table(spark, tables_dir, "kb_articles"), f"{root}/index")
-    answerer = SearchAnswerer(index, f"{root}/results")
+    answerer = SearchAnswerer(knowledge.saved_index(spark, tables_dir), f"{root}/results")
     q = answerer.start(
         search_request_stream_source(spark, table_path(tables_dir, "search_requests")), f"{root}/checkpoint", RUN_TO_END
     )

@@ -49,15 +49,20 @@ def is_valid_version(require_timestamp: bool = True) -> Column:
         & F.col("title").isNotNull()
         & F.col("content").isNotNull()
         & F.col("category").isNotNull()
-        & (F.char_length("doc_id") <= 100)
-        & (F.char_length("title") <= 500)
-        & (F.char_length("category") <= 100)
+        & F.coalesce((F.char_length("doc_id") <= 100) & (F.char_length("title") <= 500) & (F.char_length("category") <= 100), F.lit(False))
     )
     if require_timestamp:
         ok = ok & F.col("last_updated").isNotNull()
     return ok
 
 
+def refusal_reasons() -> Column:
+    """The sorted rules that a version breaks by itself, named as in :func:`batch_violations`."""
+    missing = {f"null_{c}": F.col(c).isNull() for c in KB_COLUMNS}
+    long = {f"long_{c.name}": F.char_length(c.name) > c.max_length for c in CHANGE_RULES.columns if c.max_length}
+    return F.sort_array(F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in {**missing, **long}.items()])))
+
+
 def with_reasons(versions: DataFrame, violations: DataFrame) -> DataFrame:
     """Delivered versions with ``reasons``, the sorted rules each one breaks (empty when none)."""
     reasons = violations.groupBy("change_id").agg(F.sort_array(F.collect_set("rule")).alias("reasons"))
@@ -88,8 +93,7 @@ def newest_versions(versions: DataFrame, values: Sequence[str]) -> DataFrame:
     ``versions`` holds stored rows, whose ``change_id`` is NULL, and valid
     changes.  The greatest ``last_updated`` wins, a NULL one is oldest; on equal
     timestamps a change beats the stored row and the greater ``change_id``
-    wins.  Of copies of one change the one ``written`` last is taken, where
-    there is such a column.  The rule is a maximum, so arrival order, batch
+    wins.  The rule is a maximum, so arrival order, batch
     boundaries and replays do not change the result.
     """
     order = [
@@ -97,7 +101,6 @@ def newest_versions(versions: DataFrame, values: Sequence[str]) -> DataFrame:
         F.coalesce(F.col("last_updated"), F.lit(dt.datetime(1, 1, 1)).cast("timestamp_ntz")),
         F.col("change_id").isNotNull(),
         F.coalesce(F.col("change_id"), F.lit(0).cast("bigint")),
-        *([F.col("written")] if "written" in versions.columns else []),
     ]
     return latest_per_key(versions, ["doc_id"], order, [*values, "last_updated"])
 
@@ -108,3 +111,10 @@ def newest_valid_change(changes: DataFrame) -> DataFrame:
     return latest_per_key(
         valid, ["doc_id"], [F.col("last_updated"), F.col("change_id")], ["change_id", "content", "last_updated", "arrived_at"]
     )
+
+
+def applied(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table after all valid ``changes``: the newest version of each document."""
+    valid = changes.filter(is_valid_version()).select(*KB_COLUMNS, "change_id")
+    before = stored.select(*KB_COLUMNS, F.lit(None).cast("bigint").alias("change_id"))
+    return newest_versions(before.unionByName(valid), KB_VALUES).select(*KB_COLUMNS)

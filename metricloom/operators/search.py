@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.text import tokens
@@ -30,6 +30,8 @@ SCORE_PLACES = 6
 DEFAULT_K = 5
 # A term held by more documents than this is split over several tasks.
 ROWS_PER_TASK = 1_000_000
+# Folders that postings are dealt into by term.
+TERM_BUCKETS = 64
 
 
 def postings(docs: DataFrame, key: str = "doc_id", text: str = "content", keep: Sequence[str] = ()) -> DataFrame:
@@ -129,22 +131,26 @@ def _join_terms(qt: DataFrame, post: DataFrame, terms: DataFrame, key: str, cate
     return p.join(q, cond, "inner").drop("_salt", "_qsalt", "_qterm")
 
 
-def index_frames(docs: DataFrame, post: DataFrame, key: str = "doc_id"):
-    """The derived parts of an index: per-document data, term frequencies, corpus row."""
-    per_doc = post.groupBy(key).agg(
+def document_figures(post: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Length and vector norm of every document that has postings: ``(key, doc_len, norm)``."""
+    return post.groupBy(key).agg(
         F.first("doc_len").alias("doc_len"), F.sqrt(F.sum(F.col("tf").cast("double") * F.col("tf"))).alias("norm")
     )
-    documents = (
-        docs.select(key, "title", "category", "last_updated")
-        .join(per_doc, key, "left")
-        .select(
-            key, "title", "category", "last_updated",
-            F.coalesce(F.col("doc_len"), F.lit(0)).cast("int").alias("doc_len"),
-            F.coalesce(F.col("norm"), F.lit(0.0)).alias("norm"),
-        )
-    )
-    terms = post.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
-    return documents, terms
+
+
+def described(docs: DataFrame, figures: DataFrame, key: str = "doc_id", text: str = "content") -> DataFrame:
+    """What an index keeps of each document: display data, a hash of its text, length and norm."""
+    kept = docs.select(key, "title", "category", "last_updated", text_hash(text).alias("content_hash"))
+    return kept.join(figures, key, "left").fillna({"doc_len": 0, "norm": 0.0})
+
+
+def text_hash(text: str = "content") -> Column:
+    """Tells whether a text has changed, case and spaces included."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
+def term_frequencies(post: DataFrame) -> DataFrame:
+    return post.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
 
 
 def corpus_row(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -170,17 +176,21 @@ def corpus_row(documents: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-class KeywordIndex:
-    """A keyword index written as Parquet below ``base``.
+def term_bucket() -> Column:
+    """The folder that holds a term's postings."""
+    return F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)).cast("int")
 
-    Parts: ``postings`` (doc_id, term, tf, doc_len, category), ``documents``
-    (display data, length and vector norm), ``terms``
-    (document frequency per term) and ``corpus`` (one row of statistics).
-    Each part is written and read back before the next is derived from it,
-    so nothing is tokenized twice.
-    """
 
-    PARTS = ("postings", "documents", "terms", "corpus")
+class KeywordIndex:
+    """A keyword index written as Parquet below ``base``; later runs open it by its path.
+
+    Parts: ``postings`` (doc_id, term, tf, doc_len, category), in folders by
+    term and sorted by it, so that a search reads only the folders of the
+    words asked; ``documents`` (display data, text hash, length and vector
+    norm), ``terms`` (document frequency per term) and ``corpus`` (one row of
+    statistics).  Each part is written and read back before the next is derived
+    from it, so nothing is tokenized twice.  A search reads no document text.
+    """
 
     def __init__(self, spark, base: str):
         self.spark = spark
@@ -189,25 +199,73 @@ class KeywordIndex:
     def path(self, part: str) -> str:
         return f"{self.base}/{part}"
 
-    @classmethod
-    def write(cls, docs: DataFrame, post: DataFrame, base: str, key: str = "doc_id") -> "KeywordIndex":
-        idx = cls(docs.sparkSession, base)
-        post.write.mode("overwrite").parquet(idx.path("postings"))
-        post = idx.postings
-        documents, terms = index_frames(docs, post, key)
-        documents.write.mode("overwrite").parquet(idx.path("documents"))
-        terms.write.mode("overwrite").parquet(idx.path("terms"))
-        corpus_row(idx.documents, idx.terms).coalesce(1).write.mode("overwrite").parquet(idx.path("corpus"))
-        return idx
-
     @classmethod
     def build(cls, docs: DataFrame, base: str, key: str = "doc_id", text: str = "content") -> "KeywordIndex":
         """Tokenize ``docs`` and write a new index."""
-        return cls.write(docs, postings(docs, key, text, ["category"]), base, key)
+        index = cls(docs.sparkSession, base)
+        index._write_postings(postings(docs, key, text, ["category"]))
+        return index._write_rest(described(docs, document_figures(index.postings, key), key, text))
+
+    def refresh(self, docs: DataFrame, base: str, key: str = "doc_id", text: str = "content") -> "KeywordIndex":
+        """Write the index of ``docs``, a newer state of the table, to ``base``.
+
+        Texts are compared by hash with those indexed here, and only new and
+        changed ones are tokenized.  Postings of all others are copied without a
+        shuffle, with the document's present category.  Documents that are gone
+        leave the index.  The result equals a newly built index; ``changes``
+        below ``base`` lists the documents that differ.  ``docs`` must not hold
+        a document twice.
+        """
+        new = KeywordIndex(self.spark, base)
+        repeated = docs.groupBy(key).count().where("count > 1").first()
+        if repeated:
+            raise ValueError(f"document {repeated[key]!r} comes {repeated['count']} times")
+        known = self.documents.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_n"), F.first("content_hash").alias("_hash"), F.first("category").alias("_category")
+        )
+        now = docs.select(key, F.lit(True).alias("_there"), text_hash(text).alias("_new_hash"), "category")
+        change = (
+            F.when(F.col("_there").isNull(), "gone")
+            .when(F.coalesce((F.col("_n") > 1) | (F.col("_hash") != F.col("_new_hash")), F.lit(True)), "text")
+            .when(~F.col("category").eqNullSafe(F.col("_category")), "category")
+        )
+        compared = known.join(now, key, "full_outer").select(key, change.alias("change"), F.col("category").alias("new_category"))
+        compared.where("change is not null").write.mode("overwrite").parquet(new.path("changes"))
+        changes = self.spark.read.parquet(new.path("changes"))
+
+        tokenized = postings(docs.join(changes.where("change = 'text'"), key, "left_semi"), key, text, ["category"])
+        tokenized.write.mode("overwrite").parquet(new.path("tokenized"))
+        tokenized = self.spark.read.schema(tokenized.schema).parquet(new.path("tokenized"))
+        relabelled = F.when(F.col("change").isNotNull(), F.col("new_category")).otherwise(F.col("category"))
+        kept = self.postings.join(changes, key, "left").where("change is null or change = 'category'")
+        kept = kept.withColumn("category", relabelled).select("bucket", *tokenized.columns)
+        kept.write.mode("overwrite").partitionBy("bucket").parquet(new.path("postings"))
+        new._write_postings(tokenized, "append")
+
+        replaced = changes.where("change <> 'category'").select(key)
+        figures = self.documents.select(key, "doc_len", "norm").join(replaced, key, "left_anti")
+        return new._write_rest(described(docs, figures.unionByName(document_figures(tokenized, key)), key, text))
+
+    def _write_postings(self, post: DataFrame, mode: str = "overwrite") -> None:
+        # Rebalancing splits the folders of common terms over several tasks and files.
+        dealt = post.withColumn("bucket", term_bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
+        dealt.write.mode(mode).partitionBy("bucket").parquet(self.path("postings"))
+
+    def _write_rest(self, documents: DataFrame) -> "KeywordIndex":
+        documents.write.mode("overwrite").parquet(self.path("documents"))
+        term_frequencies(self.postings).write.mode("overwrite").parquet(self.path("terms"))
+        corpus_row(self.documents, self.terms).coalesce(1).write.mode("overwrite").parquet(self.path("corpus"))
+        return self
 
     @property
     def postings(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("postings"))
+        schema = "doc_id string, term string, tf int, doc_len int, category string, bucket int"
+        return self.spark.read.schema(schema).parquet(self.path("postings"))
+
+    def postings_of(self, terms: DataFrame) -> DataFrame:
+        """Postings in the folders of ``terms(term)``."""
+        asked = [r["bucket"] for r in terms.select(term_bucket().alias("bucket")).distinct().collect()]
+        return self.postings.where(F.col("bucket").isin(asked)).drop("bucket")
 
     @property
     def documents(self) -> DataFrame:
@@ -257,7 +315,7 @@ def bm25_search(
     keyed, qt = question_terms(requests, request_key, query_text, request_category)
     terms = index.terms
     qt = qt.join(terms, "term", "inner").withColumn("_idf", idf).drop("df")
-    hits = _join_terms(qt, index.postings, terms, key, category)
+    hits = _join_terms(qt, index.postings_of(qt), terms, key, category)
     tf = F.col("tf").cast("double")
     norm = F.lit(BM25_K1) * (F.lit(1.0 - BM25_B) + F.lit(BM25_B) * F.col("doc_len").cast("double") / F.lit(avgdl))
     contrib = F.col("_idf") * tf * F.lit(BM25_K1 + 1.0) / (tf + norm)
@@ -296,7 +354,7 @@ def cosine_search(
         .agg(F.count(F.lit(1)).cast("double").alias("_qtf"))
     )
     q_norm = q_tf.groupBy("_qkey").agg(F.sqrt(F.sum(F.col("_qtf") * F.col("_qtf"))).alias("_qn"))
-    hits = _join_terms(q_tf, index.postings, index.terms, key, category)
+    hits = _join_terms(q_tf, index.postings_of(q_tf), index.terms, key, category)
     dots = hits.groupBy("_qkey", key).agg(F.sum(F.col("_qtf") * F.col("tf")).alias("_dot"))
     doc_norm = index.documents.select(key, F.col("norm").alias("_dn"))
     sims = (

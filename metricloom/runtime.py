@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -54,3 +55,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def file_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of the files at ``path``.
+
+    It changes when the table stored there does, and is read without opening a file.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, seen = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        f = files.next()
+        seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:32]
+
+
+def publish(spark: SparkSession, path: str, name: str) -> str:
+    """Give the finished folder ``path`` its final ``name`` and return where it is now.
+
+    If another run was faster, its folder keeps the name and ``path`` stays.
+    """
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(name)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return name if not fs.exists(target) and fs.rename(source, target) else path

@@ -1,30 +1,29 @@
 """Keep the knowledge-base table and its keyword index current from a change stream.
 
-Delivered document versions are read with Structured Streaming.  Each
-micro-batch, inside ``foreachBatch``, quarantines invalid versions (with
-reasons) and writes the newest valid version of each delivered document, with
-its postings, to a folder of its own.  The work of a batch therefore grows with
-its changes, not with the table.  Reads put the newest version of each
-document together; from time to time all versions are merged into a new base,
-so that reads stay short.
-
-The newest-version rule is a maximum over everything delivered, so late
-versions, replays and batch boundaries do not change the result.  A batch that
-is replayed after a failure writes its own folder again.  Progress through the
-source is checkpointed, so a restart resumes at the first unprocessed file.
+The stored table and the delivered document versions are read as one stream.
+Keyed state holds how new each document's newest version is, so a late or
+replayed version is dropped before its text is tokenized; what passes is newer
+than all that came before, whatever the order of arrival.  Each micro-batch
+writes the versions that passed, their postings and the changes they make to
+the term counts to folders of its own, and writes the same folders again when it
+is replayed after a failure.  Progress and state are checkpointed together, so
+a restart resumes where the stream stopped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from metricloom.operators import kb, search
-from metricloom.runtime import list_dirs, path_exists
-from metricloom.sources.catalog import KB_CHANGES, TableSpec
+from metricloom.runtime import path_exists
+from metricloom.sources.catalog import KB_ARTICLES, KB_CHANGES, TableSpec
 
 DEFAULT_TARGET_LAG = dt.timedelta(hours=1)
 
@@ -54,137 +53,147 @@ def default_trigger(target_lag: dt.timedelta = DEFAULT_TARGET_LAG) -> dict:
     return {"processingTime": f"{seconds} seconds"}
 
 
-class IndexedTable:
-    """A document table and its keyword index: a base and the changes since.
+VERSION = "doc_id string, title string, content string, category string, last_updated timestamp_ntz, change_id long"
 
-    Layout below ``root``: ``base/v=N`` and ``delta/v=N`` hold ``documents``
-    and ``postings``, ``quarantine/v=N`` the refused versions and
-    ``index/v=N`` a searchable index of that state.  State ``N`` is the
-    newest base up to ``N`` and the deltas after it.  Every
-    ``compact_every``-th version is merged into a new base.
+
+def stored_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The documents stored at ``path`` as a stream of versions without ``change_id``."""
+    stored = read_stream(spark, path, KB_ARTICLES)
+    return stored.select(*kb.KB_COLUMNS, *[F.lit(None).cast(KB_CHANGES.column(c).dtype).alias(c) for c in ("change_id", "batch_id", "arrived_at")])
+
+
+def newest_so_far(versions: DataFrame) -> DataFrame:
+    """Of each document in a streamed micro-batch its newest version, if that is newer than all before.
+
+    The order is that of :func:`metricloom.operators.kb.newest_versions`.  The
+    state of a document is two numbers.  Texts pass through Python workers in
+    Arrow batches; ``spark.sql.execution.arrow.maxRecordsPerBatch`` bounds them.
+    """
+    micros = F.unix_micros(F.col("last_updated").cast("timestamp"))
+    ordered = versions.select(
+        *kb.KB_COLUMNS,
+        "change_id",
+        F.coalesce(micros, F.lit(-(1 << 62))).alias("moment"),
+        F.coalesce("change_id", F.lit(-(1 << 62))).alias("version"),
+    )
+
+    def pick(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = state.getOption or (-(1 << 63), -(1 << 63))
+        newest = None
+        for part in parts:
+            last = part.sort_values(["moment", "version"]).iloc[-1:]
+            place = (int(last["moment"].iloc[0]), int(last["version"].iloc[0]))
+            if place > tuple(seen):
+                seen, newest = place, last
+        if newest is not None:
+            state.update(seen)
+            yield newest.drop(columns=["moment", "version"])
+
+    return ordered.groupBy("doc_id").applyInPandasWithState(
+        pick, VERSION, "moment long, version long", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+class LiveIndex(search.KeywordIndex):
+    """A document table and its keyword index, kept current by a stream.
+
+    ``documents``, ``postings`` and ``term_changes`` below ``base`` have a folder
+    for each micro-batch.  A document's rows of the highest batch count.  It can
+    be searched like any other index; ``save`` copies its present state to one
+    that is laid out by term.
     """
 
     SCHEMAS = {
-        "documents": "doc_id string, title string, content string, category string, "
-        "last_updated timestamp_ntz, change_id bigint, written int",
-        "postings": "doc_id string, term string, tf int, doc_len int, category string, written int",
+        "documents": f"{VERSION}, content_hash string, doc_len int, norm double, batch long",
+        "postings": "doc_id string, term string, tf int, doc_len int, category string, batch long",
+        "term_changes": "term string, df long, batch long",
     }
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 48):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-
-    def _folder(self, kind: str, v: int) -> str:
-        return f"{self.root}/{kind}/v={v:010d}"
-
-    def _complete(self, kind: str, after: int = 0, upto: int | None = None) -> list[int]:
-        found = [int(name[2:]) for name in list_dirs(self.spark, f"{self.root}/{kind}")]
-        wanted = [v for v in found if v > after and (upto is None or v <= upto)]
-        return [v for v in sorted(wanted) if path_exists(self.spark, f"{self._folder(kind, v)}/postings/_SUCCESS")]
-
-    def _parts(self, version: int | None) -> tuple[int, list[int]]:
-        bases = self._complete("base", upto=version)
-        if not bases:
-            raise FileNotFoundError(f"no complete base under {self.root}")
-        return bases[-1], self._complete("delta", bases[-1], version)
-
-    def latest(self) -> int:
-        base, deltas = self._parts(None)
-        return max([base, *deltas])
-
-    # -------------------------------------------------------------- reads
-    def _current(self, part: str, version: int | None) -> DataFrame:
-        """Rows of ``part`` that belong to the newest version of their document."""
-        base, deltas = self._parts(version)
-
-        def read(name: str, folders: list[str]) -> DataFrame:
-            return self.spark.read.schema(self.SCHEMAS[name]).parquet(*[f"{f}/{name}" for f in folders])
-
-        first, later = [self._folder("base", base)], [self._folder("delta", v) for v in deltas]
-        if not later:
-            return read(part, first)
-        keys = ["doc_id", "last_updated", "change_id", "written"]
-        changed = read("documents", later).select(keys)
-        before = read("documents", first).select(keys).join(changed.select("doc_id").distinct(), "doc_id", "left_semi")
-        versions = before.unionByName(changed)
-        # As many rows as there were changes at most, so the join below need not shuffle the table.
-        replaced = versions.join(kb.newest_versions(versions, ["written"]), ["doc_id", "written"], "left_anti")
-        return read(part, first + later).join(replaced.select("doc_id", "written"), ["doc_id", "written"], "left_anti")
-
-    def table(self, version: int | None = None) -> DataFrame:
-        return self._current("documents", version).select(*kb.KB_COLUMNS)
-
-    def postings(self, version: int | None = None) -> DataFrame:
-        return self._current("postings", version).select("doc_id", "term", "tf", "doc_len", "category")
-
-    def index(self, version: int | None = None) -> search.KeywordIndex:
-        """A searchable index of the table, written once per version from the stored postings."""
-        version = self.latest() if version is None else version
-        path = self._folder("index", version)
-        if path_exists(self.spark, f"{path}/corpus/_SUCCESS"):
-            return search.KeywordIndex(self.spark, path)
-        return search.KeywordIndex.write(self.table(version), self.postings(version), path)
-
-    # -------------------------------------------------------------- writes
-    def _write_new(self, kind: str, version: int, documents: DataFrame) -> None:
-        """Write ``documents`` and the postings of their texts."""
-        path = f"{self._folder(kind, version)}/documents"
-        documents.withColumn("written", F.lit(version)).write.mode("overwrite").parquet(path)
-        written = self.spark.read.schema(self.SCHEMAS["documents"]).parquet(path)
-        postings = search.postings(written, keep=["category", "written"])
-        postings.write.mode("overwrite").parquet(f"{self._folder(kind, version)}/postings")
-
-    def initialize(self, docs: DataFrame) -> None:
-        """Write version 1 from ``docs`` unless the table already exists."""
-        if not self._complete("base"):
-            stored = docs.select(*kb.KB_COLUMNS, F.lit(None).cast("bigint").alias("change_id"))
-            self._write_new("base", 1, kb.newest_versions(stored, [*kb.KB_VALUES, "change_id"]))
-
-    def apply(self, changes: DataFrame, version: int) -> None:
-        """Apply a batch of delivered versions as ``version``."""
-        changes = changes.persist()
-        try:
-            # Several versions of one document in a batch are normal here;
-            # a version is quarantined for a missing value or an over-long one.
-            viol = kb.batch_violations(changes).filter(F.col("rule") != "duplicate_key").unionByName(
-                kb.distinct_changes(changes)
-                .filter(F.col("last_updated").isNull())
-                .select("change_id", "batch_id", "doc_id", F.lit("null_last_updated").alias("rule"))
-            )
-            refused = kb.with_reasons(kb.distinct_changes(changes), viol).filter(F.size("reasons") > 0)
-            refused.write.mode("overwrite").parquet(self._folder("quarantine", version))
-            valid = changes.filter(kb.is_valid_version())
-            self._write_new("delta", version, kb.newest_versions(valid, [*kb.KB_VALUES, "change_id"]))
-        finally:
-            changes.unpersist()
-        if version % self.compact_every == 0:
-            self.compact(version)
-
-    def compact(self, version: int) -> None:
-        """Merge all versions up to ``version`` into a new base, unless that exists."""
-        if version not in self._complete("base"):
-            for part in ("documents", "postings"):  # the base counts once its postings are complete
-                self._current(part, version).write.mode("overwrite").parquet(f"{self._folder('base', version)}/{part}")
-
-    # -------------------------------------------------------------- stream
+    def _all(self, part: str) -> DataFrame:
+        if not path_exists(self.spark, self.path(part)):
+            return self.spark.createDataFrame([], self.SCHEMAS[part])
+        return self.spark.read.schema(self.SCHEMAS[part]).parquet(self.path(part))
+
+    def _current(self, part: str, before: int | None = None) -> DataFrame:
+        """Rows of each document's newest version, or of the newest written ``before`` a batch."""
+        upto = F.lit(True) if before is None else F.col("batch") < before
+        versions = self._all("documents").where(upto).select("doc_id", "batch")
+        last = versions.groupBy("doc_id").agg(F.max("batch").alias("last"), F.count("*").alias("n")).where("n > 1")
+        # As many rows as documents were replaced, not as there are documents.
+        replaced = versions.join(last, "doc_id").where("batch < last").select("doc_id", "batch")
+        return self._all(part).where(upto).join(replaced, ["doc_id", "batch"], "left_anti")
+
+    def table(self) -> DataFrame:
+        return self._current("documents").select(*kb.KB_COLUMNS)
+
+    @property
+    def documents(self) -> DataFrame:
+        return self._current("documents").select("doc_id", "title", "category", "last_updated", "content_hash", "doc_len", "norm")
+
+    @property
+    def postings(self) -> DataFrame:
+        return self._current("postings").drop("batch")
+
+    def postings_of(self, terms: DataFrame) -> DataFrame:
+        return self.postings
+
+    @property
+    def terms(self) -> DataFrame:
+        return self._all("term_changes").groupBy("term").agg(F.sum("df").alias("df")).where("df > 0")
+
+    @property
+    def corpus(self) -> DataFrame:
+        return search.corpus_row(self.documents, self.terms)
+
+    def save(self, base: str) -> search.KeywordIndex:
+        """Write the present state as an index laid out by term; nothing is tokenized."""
+        index = search.KeywordIndex(self.spark, base)
+        index._write_postings(self.postings)
+        return index._write_rest(self.documents)
+
+    def apply(self, newest: DataFrame, batch: int) -> None:
+        """Write versions that are newer than those stored, at most one of each document."""
+
+        def write(df: DataFrame, part: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{self.path(part)}/batch={batch}")
+            return self.spark.read.schema(df.schema).parquet(f"{self.path(part)}/batch={batch}")
+
+        post = write(search.postings(newest, keep=["category"]), "postings")
+        figures = search.document_figures(post)
+        hashed = newest.withColumn("content_hash", search.text_hash())
+        documents = write(hashed.join(figures, "doc_id", "left").fillna({"doc_len": 0, "norm": 0.0}), "documents")
+        gone = self._current("postings", batch).join(documents.select("doc_id"), "doc_id", "left_semi")
+        counted = post.select("term", F.lit(1).alias("df")).unionByName(gone.select("term", F.lit(-1).alias("df")))
+        write(counted.groupBy("term").agg(F.sum("df").alias("df")).where("df <> 0"), "term_changes")
+
     def maintain(
         self,
+        stored: DataFrame,
         changes: DataFrame,
         checkpoint: str,
         trigger: dict | None = None,
         target_lag: dt.timedelta = DEFAULT_TARGET_LAG,
     ) -> StreamingQuery:
-        """Start applying the streaming DataFrame ``changes``.
+        """Start from the streamed table ``stored`` and apply the streamed ``changes``.
 
-        ``trigger`` defaults to a processing-time trigger at half the target
-        lag; pass ``{"availableNow": True}`` to process what is there and stop.
+        Refused versions go to ``quarantine`` with their reasons.  ``trigger``
+        defaults to a processing-time trigger at half the target lag; pass
+        ``{"availableNow": True}`` to process what is there and stop.
         """
+        none = F.lit(None).cast("array<string>")
+        newest = newest_so_far(stored.unionByName(changes.where(kb.is_valid_version()))).withColumn("reasons", none)
+        refused = changes.where(~kb.is_valid_version()).select(*kb.KB_COLUMNS, "change_id", kb.refusal_reasons().alias("reasons"))
 
         def each(batch: DataFrame, batch_id: int) -> None:
-            self.apply(batch, batch_id + 2)
-
-        writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+            batch = batch.persist()
+            try:
+                bad = batch.where("reasons is not null").dropDuplicates(["change_id"])
+                bad.write.mode("overwrite").parquet(f"{self.path('quarantine')}/batch={batch_id}")
+                self.apply(batch.where("reasons is null").drop("reasons"), batch_id)
+            finally:
+                batch.unpersist()
+
+        writer = newest.unionByName(refused).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
         return writer.trigger(**(trigger or default_trigger(target_lag))).start()
 
 

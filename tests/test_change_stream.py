@@ -10,7 +10,7 @@ import random
 
 from metricloom.operators import search
 from metricloom.sources.catalog import KB_CHANGES
-from metricloom.streaming.kb_stream import IndexedTable, change_stream
+from metricloom.streaming.kb_stream import LiveIndex, change_stream, stored_stream
 
 DOCS = "doc_id string, title string, content string, category string, last_updated timestamp_ntz"
 DAY = [dt.datetime(2024, 1, d) for d in range(1, 10)]
@@ -38,23 +38,48 @@ def test_order_batches_replays_and_restarts_do_not_matter(spark, tmp_path):
         {"change_id": i, "batch_id": 1, "doc_id": d, "title": d, "content": c, "category": "x", "last_updated": t, "arrived_at": t}
         for i, d, c, t in CHANGES
     ]
+    spark.createDataFrame(STORED, DOCS).write.parquet(f"{tmp_path}/stored")
     for seed in (1, 2):
-        source, root = tmp_path / f"source{seed}", str(tmp_path / f"store{seed}")
+        source, root = tmp_path / f"source{seed}", f"{tmp_path}/index{seed}"
         order = rows + rows[:3]  # some are delivered twice
         random.Random(seed).shuffle(order)
-        store = IndexedTable(spark, root, compact_every=4)
-        store.initialize(spark.createDataFrame(STORED, DOCS))
+        index = LiveIndex(spark, root)
         for part in (order[:6], order[6:]):  # the second part arrives after a stop
             for row in part:
                 as_frame(spark, [row]).coalesce(1).write.mode("append").parquet(str(source))
-            stream = change_stream(spark, str(source), max_files_per_trigger=2)
-            store.maintain(stream, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
-        assert len(store._complete("base")) > 1
+            changes = change_stream(spark, str(source), max_files_per_trigger=3)
+            stored = stored_stream(spark, f"{tmp_path}/stored")
+            index.maintain(stored, changes, f"{root}-progress", {"availableNow": True}).awaitTermination()
         for _ in range(2):
-            assert {r.doc_id: r.content for r in store.table().collect()} == NEWEST
-            expected = search.postings(store.table(), keep=["category"])
-            assert sorted(store.postings().collect()) == sorted(expected.collect())
-            assert store.index().stats().document_count == len(NEWEST)
-            store.apply(as_frame(spark, rows[:3]), store.latest() + 1)  # delivered once more
-        refused = spark.read.parquet(f"{root}/quarantine").where("size(reasons) > 0").collect()
-        assert {r.change_id for r in refused} == {8}
+            assert {r.doc_id: r.content for r in index.table().collect()} == NEWEST
+            expected = search.KeywordIndex.build(index.table(), f"{root}-built-{_}")
+            saved = index.save(f"{root}-saved-{_}")
+            for part in ("documents", "terms", "corpus"):
+                assert sorted(getattr(index, part).collect(), key=str) == sorted(getattr(expected, part).collect(), key=str)
+            assert sorted(index.postings.collect()) == sorted(expected.postings.drop("bucket").collect())
+            assert sorted(saved.postings.collect()) == sorted(expected.postings.collect())
+            # The last micro-batch is written once more, as after a failure.
+            last = index._all("documents").agg({"batch": "max"}).first()[0]
+            versions = index._all("documents").where(f"batch = {last}").select(*index.table().columns, "change_id")
+            index.apply(spark.createDataFrame(versions.collect(), versions.schema), last)
+        refused = spark.read.parquet(f"{root}/quarantine").collect()
+        assert {(r.change_id, *r.reasons) for r in refused} == {(8, "null_content")}
+
+
+def test_late_and_replayed_versions_are_not_tokenized(spark, tmp_path, monkeypatch):
+    seen, postings = [], search.postings
+
+    def counted(docs, *args, **options):
+        seen.extend(r.content for r in docs.select("content").collect())
+        return postings(docs, *args, **options)
+
+    monkeypatch.setattr(search, "postings", counted)
+    spark.createDataFrame(STORED, DOCS).write.parquet(f"{tmp_path}/stored")
+    index = LiveIndex(spark, f"{tmp_path}/index")
+    version = lambda i, text, day: dict(change_id=i, batch_id=1, doc_id="a", title="A", content=text, category="x", last_updated=day, arrived_at=day)
+    for rows in ([version(1, "new", DAY[5])], [version(2, "late", DAY[4]), version(1, "new", DAY[5])], [version(3, "newer", DAY[6])]):
+        as_frame(spark, rows).write.mode("append").parquet(f"{tmp_path}/changes")
+        changes = change_stream(spark, f"{tmp_path}/changes")
+        stored = stored_stream(spark, f"{tmp_path}/stored")
+        index.maintain(stored, changes, f"{tmp_path}/progress", {"availableNow": True}).awaitTermination()
+    assert sorted(seen) == ["new", "newer", "no date", "stays"]

@@ -10,7 +10,6 @@ from tests.oracle import assert_same
 NAMES = [
     "kb_change_stream_apply",
     "kb_change_stream_index",
-    "kb_search_index_refresh",
     "search_request_stream_answers",
     "tier_lookup_stream",
 ]
