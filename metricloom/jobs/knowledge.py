@@ -288,7 +288,8 @@ def saved_index(spark: SparkSession, tables_dir: str) -> search.KeywordIndex:
     Later searches, also of other runs with the same work folder, open what is
     there, until a file of the table changes.
     """
-    name = f"{work_dir(spark)}/kb_index-of-{file_state(spark, table_path(tables_dir, 'kb_articles'))}"
+    state = file_state(spark, table_path(tables_dir, "kb_articles"))
+    name = f"{work_dir(spark)}/kb_index-{search.KeywordIndex.LAYOUT}-of-{state}"
     if path_exists(spark, name):
         return search.KeywordIndex(spark, name)
     return search.KeywordIndex(spark, publish(spark, build_index(spark, tables_dir).base, name))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.text import tokens
@@ -149,10 +149,6 @@ def text_hash(text: str = "content") -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
-def term_frequencies(post: DataFrame) -> DataFrame:
-    return post.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
-
-
 def corpus_row(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """One row of corpus statistics from the per-document and per-term tables."""
     doc_part = documents.agg(
@@ -187,11 +183,14 @@ class KeywordIndex:
     Parts: ``postings`` (doc_id, term, tf, doc_len, category), in folders by
     term and sorted by it, so that a search reads only the folders of the
     words asked; ``documents`` (display data, text hash, length and vector
-    norm), ``terms`` (document frequency per term) and ``corpus`` (one row of
-    statistics).  Each part is written and read back before the next is derived
-    from it, so nothing is tokenized twice.  A search reads no document text.
+    norm), ``terms`` (document frequency of each term and bounds of its weight)
+    and ``corpus`` (one row of statistics).  Each part is written and read back
+    before the next is derived from it, so nothing is tokenized twice.  A search
+    reads no document text.
     """
 
+    LAYOUT = 3  # goes up when the parts change, so that no search opens an index of another layout
+
     def __init__(self, spark, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
@@ -253,7 +252,8 @@ class KeywordIndex:
 
     def _write_rest(self, documents: DataFrame) -> "KeywordIndex":
         documents.write.mode("overwrite").parquet(self.path("documents"))
-        term_frequencies(self.postings).write.mode("overwrite").parquet(self.path("terms"))
+        average = self.documents.agg(F.avg("doc_len")).first()[0] or 1.0
+        term_figures(self.postings, average).write.mode("overwrite").parquet(self.path("terms"))
         corpus_row(self.documents, self.terms).coalesce(1).write.mode("overwrite").parquet(self.path("corpus"))
         return self
 
@@ -273,12 +273,17 @@ class KeywordIndex:
 
     @property
     def terms(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("terms"))
+        return self.spark.read.parquet(self.path("terms")).where("asked_in is null").select("term", "df")
 
     @property
     def corpus(self) -> DataFrame:
         return self.spark.read.parquet(self.path("corpus"))
 
+    @property
+    def bounds(self) -> DataFrame | None:
+        """Bounds of each term's weight (see :func:`term_figures`), or None if the index has none."""
+        return self.spark.read.parquet(self.path("terms")).drop("df")
+
     def stats(self) -> CorpusStats:
         r = self.corpus.first()
         return CorpusStats(int(r["document_count"]), int(r["token_count"]), r["avg_doc_len"])
@@ -290,6 +295,70 @@ class KeywordIndex:
         return cosine_search(requests, self, k, **kw)
 
 
+def term_weight(avg_doc_len: float) -> Column:
+    """What an occurrence of a term adds to a score, but for the term's rarity."""
+    tf = F.col("tf").cast("double")
+    norm = F.lit(BM25_K1) * (F.lit(1.0 - BM25_B) + F.lit(BM25_B) * F.col("doc_len").cast("double") / F.lit(avg_doc_len))
+    return tf * F.lit(BM25_K1 + 1.0) / (tf + norm)
+
+
+def term_figures(post: DataFrame, avg_doc_len: float) -> DataFrame:
+    """Figures of each term, per category and for all (``asked_in`` NULL): ``(term, asked_in, df, highest, reached)``.
+
+    ``df`` documents hold the term.  None gives it a weight above ``highest``,
+    and at least ``DEFAULT_K`` give it ``reached`` or more (0 if that is not
+    known).  For the latter, documents are dealt into ``DEFAULT_K`` groups by
+    hash; the least of the groups' highest weights will do, which takes no sorting.
+    """
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(DEFAULT_K))
+    names = [f"_g{i}" for i in range(DEFAULT_K)]
+    weighed = post.select("term", F.col("category").alias("asked_in"), group.alias("_g"), term_weight(avg_doc_len).alias("_w"))
+    best = [F.max(F.when(F.col("_g") == i, F.col("_w"))).alias(n) for i, n in enumerate(names)]
+    own = weighed.groupBy("term", "asked_in").agg(F.count(F.lit(1)).cast("bigint").alias("df"), *best)
+    every = own.groupBy("term").agg(F.sum("df").alias("df"), *[F.max(n).alias(n) for n in names])
+    known = own.where("asked_in is not null").unionByName(every.withColumn("asked_in", F.lit(None).cast("string")))
+    reached = F.least(*[F.coalesce(n, F.lit(0.0)) for n in names])
+    return known.select("term", "asked_in", "df", F.greatest(*names).alias("highest"), reached.alias("reached"))
+
+
+def _with_roles(qt: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Question terms with ``_needed``, the score that a hit must have, and ``_optional``.
+
+    A document that holds only optional terms of a question cannot be among its
+    best ``DEFAULT_K``: together they add less than the needed score.
+    ``_extra`` is the most that a question's optional terms add.
+    """
+    same = (F.col("term") == F.col("_term")) & F.col("_qcat").eqNullSafe(F.col("asked_in"))
+    known = qt.join(bounds.withColumnRenamed("term", "_term"), same)
+    question = Window.partitionBy("_qkey")
+    # Ranks compare rounded scores, so the margin is a unit of the last place.
+    needed = F.max(F.col("_idf") * F.col("reached")).over(question) - F.lit(2 * 10.0**-SCORE_PLACES)
+    upto = F.sum("_most").over(question.orderBy("_most", "term").rowsBetween(Window.unboundedPreceding, 0))
+    roles = known.withColumn("_most", F.col("_idf") * F.col("highest")).withColumns({"_needed": needed, "_upto": upto}).withColumn("_optional", F.col("_upto") < F.col("_needed"))
+    extra = F.coalesce(F.max(F.when(F.col("_optional"), F.col("_upto"))).over(question), F.lit(0.0))
+    return roles.withColumn("_extra", extra).select("_qkey", "_qcat", "term", "_idf", "_needed", "_optional", "_extra")
+
+
+def scored_documents(qt: DataFrame, index: KeywordIndex, weight: Column, key: str, category: str | None, bounds: DataFrame | None) -> DataFrame:
+    """``(_qkey, key, score)`` of every document that can be among a question's best.
+
+    With ``bounds``, documents are found through the terms that are not
+    optional; the optional ones, which are the common words, are then looked up
+    for those documents that can still reach the needed score.
+    """
+    terms, post = index.terms, index.postings_of(qt)
+    total = F.sum(F.col("_idf") * weight).alias("score")
+    if bounds is None:
+        return _join_terms(qt, post, terms, key, category).groupBy("_qkey", key).agg(total)
+    roles = _with_roles(qt, bounds)
+    hits = _join_terms(roles.where("not _optional"), post, terms, key, category)
+    found = hits.groupBy("_qkey", key).agg(total, F.first("_needed").alias("_needed"), F.first("_extra").alias("_extra"))
+    found = found.where("score + _extra >= _needed").select("_qkey", key, "score")
+    common = roles.where("_optional").select("_qkey", "term", "_idf")
+    added = found.select("_qkey", key).join(common, "_qkey").join(post, ["term", key]).groupBy("_qkey", key).agg(total)
+    return found.unionByName(added).groupBy("_qkey", key).agg(F.sum("score").alias("score"))
+
+
 def bm25_search(
     requests: DataFrame,
     index: KeywordIndex,
@@ -310,16 +379,12 @@ def bm25_search(
     stats = index.stats()
     if not stats.document_count or not stats.avg_doc_len:
         return requests.sparkSession.createDataFrame([], f"{request_key} bigint, rank int, {key} string, score double")
-    n, avgdl = float(stats.document_count), float(stats.avg_doc_len)
+    n = float(stats.document_count)
     idf = F.log(F.lit(1.0) + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     keyed, qt = question_terms(requests, request_key, query_text, request_category)
-    terms = index.terms
-    qt = qt.join(terms, "term", "inner").withColumn("_idf", idf).drop("df")
-    hits = _join_terms(qt, index.postings_of(qt), terms, key, category)
-    tf = F.col("tf").cast("double")
-    norm = F.lit(BM25_K1) * (F.lit(1.0 - BM25_B) + F.lit(BM25_B) * F.col("doc_len").cast("double") / F.lit(avgdl))
-    contrib = F.col("_idf") * tf * F.lit(BM25_K1 + 1.0) / (tf + norm)
-    scored = hits.groupBy("_qkey", key).agg(F.sum(contrib).alias("score")).filter(F.col("score") > 0)
+    qt = qt.join(index.terms, "term", "inner").withColumn("_idf", idf).drop("df")
+    bounds = index.bounds if k <= DEFAULT_K and category else None
+    scored = scored_documents(qt, index, term_weight(stats.avg_doc_len), key, category, bounds).filter(F.col("score") > 0)
     top = top_n_per_group(scored, ["_qkey"], [F.round("score", SCORE_PLACES).desc(), F.col(key).asc()], k)
     return keyed.join(top, "_qkey", "inner").select(request_key, "rank", key, "score")
 

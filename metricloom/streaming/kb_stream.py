@@ -145,6 +145,10 @@ class LiveIndex(search.KeywordIndex):
     def corpus(self) -> DataFrame:
         return search.corpus_row(self.documents, self.terms)
 
+    @property
+    def bounds(self) -> None:
+        """None: they change with every batch.  Searches score all documents that hold a word asked."""
+
     def save(self, base: str) -> search.KeywordIndex:
         """Write the present state as an index laid out by term; nothing is tokenized."""
         index = search.KeywordIndex(self.spark, base)

@@ -109,3 +109,30 @@ def test_job_matches_sql(spark, request, folder, name):
     tables = request.getfixturevalue(folder)
     df = getattr(index_updates, name)(spark, tables)
     assert_same(df, tables, getattr(index_updates, name.upper() + "_SQL"))
+
+
+def test_documents_with_common_words_only_are_not_scored(spark, tmp_path):
+    common = [(f"c{i:03}", "t", "the report of the year " + "padding " * (i % 7), "x" if i % 2 else "y", DAY) for i in range(300)]
+    rare = [(f"r{i}", "t", "the zebra report " + "stripe " * i, "x", DAY) for i in range(30)]
+    index = search.KeywordIndex.build(spark.createDataFrame(common + rare, DOCS), f"{tmp_path}/index")
+    asked = [(1, "the zebra", None), (2, "The zebra of the report", "x"), (3, "the zebra", "y"), (4, "of the", None), (5, "the stripe", "x")]
+    requests = spark.createDataFrame(asked, "request_id long, query_text string, category string")
+
+    class Unbounded(search.KeywordIndex):
+        bounds = None
+
+    scored, scored_documents = {}, search.scored_documents
+
+    def hits(kind):
+        def counted(*args):
+            found = scored_documents(*args)
+            scored[kind.__name__] = found.count()
+            return found
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(search, "scored_documents", counted)
+            rows = kind(spark, index.base).bm25(requests).collect()
+        return sorted((r.request_id, r["rank"], r.doc_id, round(r.score, 9)) for r in rows)
+
+    assert hits(search.KeywordIndex) == hits(Unbounded)
+    assert scored["KeywordIndex"] < scored["Unbounded"] / 2
