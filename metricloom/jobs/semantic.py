@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.jobs._sql import DISC, NET, money_sql
 from metricloom.jobs.index_updates import loaded_table
 from metricloom.jobs.knowledge import keyword_answers, saved_index
 from metricloom.operators.embed import HashingEmbedder, nearest
-from metricloom.operators.search import text_hash
+from metricloom.operators.search import KeywordIndex, text_hash
 from metricloom.plans.sales import order_date_range, sales_model
 from metricloom.runtime import fresh_dir
 from metricloom.sources.catalog import read_table
@@ -96,25 +96,34 @@ def kb_semantic_search(spark: SparkSession, tables_dir: str, embedder=DEFAULT_EM
     return semantic_answers(requests, index, embedder)
 
 
-def metrics_with_context(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """A mixed question: revenue and discount by region, each row with its relevant policies.
+def row_question(figures: DataFrame) -> Column:
+    """A question about a row of figures, made of its values.
+
+    Text columns ask by their value.  Numbers ask by the words of their column's
+    name, unless they are NULL or 0: there is then nothing to explain.
+    """
+    asked = []
+    for name, kind in figures.dtypes:
+        value = F.col(name)
+        asked.append(value if kind == "string" else F.when(value != 0, F.lit(name.replace("_", " "))))
+    return F.concat_ws(" ", *asked)
+
+
+def with_context(figures: DataFrame, index: KeywordIndex, k: int = 3) -> DataFrame:
+    """Each row of ``figures`` with the ``k`` documents most relevant to it: ``rank, doc_id, title, score``.
 
-    The figures are computed first; each result row then becomes a keyword
-    question (its dimension values and metric names) answered against the
-    knowledge base, and the hits are attached.  Rows without a hit keep a
-    NULL document.
+    Rows without a relevant document keep NULLs; equal rows share their documents.
     """
+    keyed = figures.withColumn("request_id", F.xxhash64(row_question(figures)))
+    questions = figures.select(row_question(figures).alias("query_text")).distinct()
+    questions = questions.select(F.xxhash64("query_text").alias("request_id"), "query_text", F.lit(None).cast("string").alias("category"))
+    return keyed.join(keyword_answers(questions, index, k), "request_id", "left").drop("request_id")
+
+
+def metrics_with_context(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """A mixed question: revenue and discount by region, each row with its relevant documents."""
     figures = sales_model(spark, tables_dir).query(["total_revenue", "total_discount"], ["region_name"])
-    questions = figures.select(
-        F.xxhash64(F.coalesce(F.col("region_name"), F.lit(""))).alias("request_id"),
-        F.concat_ws(" ", F.col("region_name"), F.lit("regional revenue discount policy")).alias("query_text"),
-        F.lit(None).cast("string").alias("category"),
-    ).distinct()
-    hits = keyword_answers(questions, saved_index(spark, tables_dir), k)
-    keyed = figures.withColumn("request_id", F.xxhash64(F.coalesce(F.col("region_name"), F.lit(""))))
-    return keyed.join(hits, "request_id", "left").select(
-        "region_name", "total_revenue", "total_discount", "rank", "doc_id", "title", "score"
-    )
+    return with_context(figures, saved_index(spark, tables_dir), k)
 
 
 def semantic_metric_query(spark: SparkSession, tables_dir: str) -> DataFrame:

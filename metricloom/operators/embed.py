@@ -10,11 +10,12 @@ Embedders turn a text column into an ``array<float>`` column:
   loaded once per Python worker and fed Arrow batches.
 
 :func:`nearest` ranks documents for each question by cosine similarity.
-Questions and documents are dealt into blocks of bounded size; a task
-compares one block of each by matrix products and keeps the ``k`` best
-documents per question, and a final top-k over the blocks gives the exact
-answer.  No question-document pair is ever materialised as a row, and no
-vector passes through the driver.
+Documents are first compared by short codes, a byte for each component, whose
+distance from the vector is known.  Questions and codes are dealt into blocks of
+bounded size; a task compares one block of each by matrix products and keeps
+the documents that can be among a question's ``k`` best, given that distance.
+Only these are scored exactly.  Full document vectors are not copied for each
+block of questions, and no vector passes through the driver.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +35,7 @@ from metricloom.operators.topn import top_n_per_group
 BLOCK_ROWS = 4_000  # questions, and documents, that one task compares
 SCORED_AT_ONCE = 256  # questions of a block in one matrix of scores
 SCORE_PLACES = 6
+MARGIN = 2 * 10.0**-SCORE_PLACES  # ranks compare rounded scores
 
 
 @dataclass(frozen=True)
@@ -94,33 +96,50 @@ def _unit_rows(vectors: pd.Series) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
-def _rank_block(k: int, key: str):
-    """Ranks a block of documents for each question of a block."""
+CODE = T.StructType().add("code", T.BinaryType()).add("step", T.DoubleType()).add("error", T.DoubleType())
 
-    def rank(docs: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"_qkey": [], key: [], "score": [], "_r": []})]
+
+@F.pandas_udf(CODE)
+def _coded(vectors: pd.Series) -> pd.DataFrame:
+    """Vectors, scaled to length one, as whole steps of a byte each, and how far off that is."""
+    unit = _unit_rows(vectors)
+    step = np.abs(unit).max(axis=1, keepdims=True) / 127
+    codes = np.rint(unit / step)
+    off = np.linalg.norm(unit - codes * step, axis=1)
+    return pd.DataFrame({"code": [c.tobytes() for c in codes.astype(np.int8)], "step": step[:, 0], "error": off})
+
+
+@F.pandas_udf(T.DoubleType())
+def _cosine(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series((_unit_rows(a) * _unit_rows(b)).sum(axis=1))
+
+
+def _compare_block(k: int, key: str):
+    """Finds, for each question of a block, the documents of a block that can be among its ``k`` best."""
+
+    def compare(docs: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"_qkey": [], key: [], "same": [], "low": [], "high": []})]
         if len(docs) and len(questions):
             docs = docs.sort_values(key, na_position="first")
-            d, q, n = _unit_rows(docs["_dvec"]), _unit_rows(questions["_qvec"]), len(docs)
+            codes = np.frombuffer(b"".join(docs["code"]), np.int8).reshape(len(docs), -1) * docs["step"].to_numpy()[:, None]
+            names, error, same = docs[key].to_numpy(), docs["error"].to_numpy(), docs["same"].to_numpy()
             category = pd.factorize(pd.concat([docs["_dcat"], questions["_qcat"]]))[0]  # -1 for NULL
-            for start in range(0, len(q), SCORED_AT_ONCE):
-                part = slice(start, start + SCORED_AT_ONCE)
-                scores = q[part] @ d.T
-                wanted = category[n:][part, None]
-                # Rounded score and place in key order as one number, smallest first.
-                order = -np.rint(scores * 10**SCORE_PLACES).astype(np.int64) * n + np.arange(n)
-                order[(wanted >= 0) & (wanted != category[:n])] = np.iinfo(np.int64).max
-                best = np.sort(np.partition(order, min(k, n) - 1, axis=1)[:, :k], axis=1)
-                row, at = np.nonzero(best < np.iinfo(np.int64).max)
-                doc = best[row, at] % n
-                score = scores[row, doc]
-                names = questions["_qkey"].to_numpy()[part][row]
-                found.append(
-                    pd.DataFrame({"_qkey": names, key: docs[key].to_numpy()[doc], "score": score, "_r": np.round(score, SCORE_PLACES)})
-                )
+            unit = _unit_rows(questions["_qvec"])
+            for start in range(0, len(unit), SCORED_AT_ONCE):
+                scores = unit[start : start + SCORED_AT_ONCE] @ codes.T
+                for i, score in enumerate(scores, start):
+                    wanted = category[len(docs) + i]
+                    fits = np.arange(len(docs)) if wanted < 0 else np.flatnonzero(category[: len(docs)] == wanted)
+                    low = (score - error)[fits]
+                    least = np.partition(low, -k)[-k] if len(low) > k else -np.inf
+                    near = fits[(score + error)[fits] >= least - MARGIN]
+                    # Of documents with the same vector, the first k by key will do.
+                    near = near[pd.Series(same[near]).groupby(same[near]).cumcount().to_numpy() < k] if len(near) > k else near
+                    bounds = {"low": (score - error)[near], "high": (score + error)[near]}
+                    found.append(pd.DataFrame({"_qkey": questions["_qkey"].iloc[i], key: names[near], "same": same[near], **bounds}))
         return pd.concat(found[1:] or found)
 
-    return rank
+    return compare
 
 
 def nearest(
@@ -151,19 +170,26 @@ def nearest(
     n_docs, n_questions = blocks(docs), blocks(questions)
     nonzero = lambda x: x != 0
     dcat = F.col(category) if category else F.lit(None).cast("string")
-    d = docs.filter(F.exists(vec, nonzero)).select(
-        block_of(key, n_docs).alias("_db"), each(n_questions).alias("_qb"), key, dcat.alias("_dcat"), F.col(vec).alias("_dvec")
-    )
-    q = questions.filter(F.exists("_qvec", nonzero)).select(
-        each(n_docs).alias("_db"), block_of("_qkey", n_questions).alias("_qb"), "_qkey", "_qcat", "_qvec"
-    )
+    usable, asked = docs.filter(F.exists(vec, nonzero)), questions.filter(F.exists("_qvec", nonzero))
+    coded = usable.select(key, dcat.alias("_dcat"), F.xxhash64(vec).alias("same"), _coded(F.col(vec)).alias("c"))
+    d = coded.select(block_of(key, n_docs).alias("_db"), key, "_dcat", "same", "c.*").withColumn("_qb", each(n_questions))
+    q = asked.select(each(n_docs).alias("_db"), block_of("_qkey", n_questions).alias("_qb"), "_qkey", "_qcat", "_qvec")
     schema = T.StructType(
         [
             T.StructField("_qkey", T.StringType()),
             T.StructField(key, docs.schema[key].dataType),
-            T.StructField("score", T.DoubleType()),
-            T.StructField("_r", T.DoubleType()),
+            T.StructField("same", T.LongType()),
+            T.StructField("low", T.DoubleType()),
+            T.StructField("high", T.DoubleType()),
         ]
     )
-    found = d.groupBy("_db", "_qb").cogroup(q.groupBy("_db", "_qb")).applyInPandas(_rank_block(k, key), schema)
-    return top_n_per_group(found, ["_qkey"], [F.col("_r").desc(), F.col(key).asc()], k).select("_qkey", "rank", key, "score")
+    near = d.groupBy("_db", "_qb").cogroup(q.groupBy("_db", "_qb")).applyInPandas(_compare_block(k, key), schema)
+    # A document stays if it can reach the k-th highest score that is certain.
+    place = F.row_number().over(Window.partitionBy("_qkey").orderBy(F.desc("low")))
+    least = F.max(F.when(F.col("_place") == k, F.col("low"))).over(Window.partitionBy("_qkey"))
+    near = near.withColumn("_place", place).withColumn("_least", least).where(F.col("_least").isNull() | (F.col("high") >= F.col("_least") - MARGIN))
+    vectors = usable.select(key, F.xxhash64(vec).alias("same"), dcat.alias("_dcat"), vec)
+    exact = near.select("_qkey", key, "same").distinct().join(vectors, [key, "same"]).join(asked, "_qkey")
+    scored = exact.where("_qcat is null or _dcat = _qcat").select("_qkey", key, _cosine(vec, "_qvec").alias("score"))
+    order = [F.round("score", SCORE_PLACES).desc(), F.col(key).asc()]
+    return top_n_per_group(scored, ["_qkey"], order, k).select("_qkey", "rank", key, "score")

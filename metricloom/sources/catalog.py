@@ -31,7 +31,6 @@ class TableSpec:
     name: str
     columns: tuple[ColumnSpec, ...]
     keys: tuple[str, ...] = ()
-    comment: str = ""
     max_rows: int | None = None  # set for reference tables whose size does not grow
 
     @property
@@ -77,7 +76,6 @@ REGIONS = TableSpec(
     "geo_regions",
     (_c("r_regionkey", T.IntegerType(), required=True), _c("r_name", T.StringType())),
     keys=("r_regionkey",),
-    comment="Geographic region reference data",
     max_rows=1000,
 )
 NATIONS = TableSpec(
@@ -88,7 +86,6 @@ NATIONS = TableSpec(
         _c("n_regionkey", T.IntegerType()),
     ),
     keys=("n_nationkey",),
-    comment="Country reference data",
     max_rows=10000,
 )
 CUSTOMERS = TableSpec(
@@ -101,7 +98,6 @@ CUSTOMERS = TableSpec(
         _c("c_mktsegment", T.StringType()),
     ),
     keys=("c_custkey",),
-    comment="Customer master data including market segment",
 )
 ORDERS = TableSpec(
     "order_headers",
@@ -114,7 +110,6 @@ ORDERS = TableSpec(
         _c("o_orderpriority", T.StringType()),
     ),
     keys=("o_orderkey",),
-    comment="Customer orders with status and priority",
 )
 LINE_ITEMS = TableSpec(
     "line_items",
@@ -130,7 +125,6 @@ LINE_ITEMS = TableSpec(
         _c("l_shipdate", T.DateType()),
     ),
     keys=("l_orderkey", "l_linenumber"),
-    comment="Individual line items within orders",
 )
 
 KB_ARTICLES = TableSpec(
@@ -143,7 +137,6 @@ KB_ARTICLES = TableSpec(
         _c("last_updated", T.TimestampNTZType(), default="localtimestamp()"),
     ),
     keys=("doc_id",),
-    comment="Knowledge base for document search",
 )
 KB_CHANGES = TableSpec(
     "kb_article_changes",
@@ -157,7 +150,6 @@ KB_CHANGES = TableSpec(
         _c("last_updated", T.TimestampNTZType()),
         _c("arrived_at", T.TimestampNTZType(), required=True),
     ),
-    comment="Delivered document versions in arrival order",
 )
 SEARCH_REQUESTS = TableSpec(
     "search_requests",
@@ -168,7 +160,6 @@ SEARCH_REQUESTS = TableSpec(
         _c("category", T.StringType()),
     ),
     keys=("request_id",),
-    comment="Questions put to the document search",
 )
 TIER_LOOKUPS = TableSpec(
     "tier_lookups",
@@ -178,7 +169,6 @@ TIER_LOOKUPS = TableSpec(
         _c("requested_at", T.TimestampNTZType(), required=True),
     ),
     keys=("lookup_id",),
-    comment="Requests for a customer's tier by customer id as text",
 )
 
 TABLES: dict[str, TableSpec] = {

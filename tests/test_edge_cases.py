@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
 
 from metricloom.functions.text import tokens
 from metricloom.functions.tiers import register_tier_function, with_tier
-from metricloom.jobs import knowledge
-from metricloom.operators import embed, kb
+from metricloom.jobs import knowledge, semantic
+from metricloom.operators import embed, kb, search
 from metricloom.operators.checks import reconcile
 from metricloom.operators.skew import salted_join
 from metricloom.operators.tables import upsert
@@ -120,3 +121,35 @@ def test_upsert_refuses_repeated_source_keys(spark):
     source = spark.createDataFrame([("a", "x"), ("a", "y")], "k string, v string")
     with pytest.raises(Exception, match="source rows share a key"):
         upsert(target, source, ["k"], ["v"]).collect()
+
+
+def test_few_documents_are_scored_exactly(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(400, 32)).astype(np.float32).tolist() + [[1.0] * 32] * 200  # many are the same
+    docs = spark.createDataFrame([(f"d{i:03}", v, "x" if i % 2 else "y") for i, v in enumerate(vectors)], "doc_id string, embedding array<float>, category string")
+    asked = [("q1", None, vectors[3]), ("q2", "x", [1.0] * 32), ("q3", "none", vectors[5])]
+    questions = spark.createDataFrame(asked, "_qkey string, _qcat string, _qvec array<float>")
+    monkeypatch.setattr(embed, "BLOCK_ROWS", 150)
+    scored, top = [], embed.top_n_per_group
+    monkeypatch.setattr(embed, "top_n_per_group", lambda df, *args: scored.append(df.count()) or top(df, *args))
+    got = {(r._qkey, r["rank"]): r.doc_id for r in embed.nearest(questions, docs, 3).collect()}
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = sorted(range(600), key=lambda i: (-round(float(unit[i] @ unit[3]), 6), i))[:3]
+    assert [got["q1", r] for r in (1, 2, 3)] == [f"d{i:03}" for i in best]
+    assert [got["q2", r] for r in (1, 2, 3)] == ["d401", "d403", "d405"]
+    assert len(got) == 6 and scored[0] < 60
+
+
+def test_context_comes_from_the_row_itself(spark, tmp_path):
+    # Documents made up for the test.
+    docs = [
+        ("a", "Asia", "targets for revenue in asia"),
+        ("e", "Europe", "targets for revenue in europe"),
+        ("d", "Discounts", "who signs a discount"),
+        ("p", "Parking", "where to park"),
+    ]
+    table = spark.createDataFrame([(d, t, c, "x", None) for d, t, c in docs], "doc_id string, title string, content string, category string, last_updated timestamp_ntz")
+    index = search.KeywordIndex.build(table, f"{tmp_path}/index")
+    figures = spark.createDataFrame([("ASIA", 5, 0), ("EUROPE", 7, 0), ("AFRICA", None, 3), (None, 0, None)], "region string, revenue int, discount int")
+    got = {r.region: r.title for r in semantic.with_context(figures, index, 1).collect()}
+    assert got == {"ASIA": "Asia", "EUROPE": "Europe", "AFRICA": "Discounts", None: None}
