@@ -45,8 +45,8 @@ def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _held_out() -> Column:
-    """Documents whose labels are never learnt from: a quarter, chosen by checksum of the id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    """Documents whose labels are never learnt from: a quarter, chosen by checksum of the id; none without id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
