@@ -1,13 +1,16 @@
-"""Licence notices in texts: templates found in the words, judged by a trained classifier.
+"""Licence notices in texts: a trained classifier names the licence, templates confirm it.
 
-A notice is a stretch of words that holds most of the words of a template
-below, in their order.  It may stand anywhere in a text and run over line
-feeds.  Each stretch is described by its word n-grams.  A softmax classifier
-with one class per licence family and one for everything else is trained on
-the templates, varied by cutting, joining and misspelling them, and on
-paragraphs of the corpus.  Its probabilities are calibrated on variants that
-training has not seen; a stretch below the confidence that this sets, or that
-is surer of another family, is no notice of the template's family.
+A passage that may be a notice holds most of the words of a template below, in
+their order.  It may stand anywhere in a text and run over line feeds.  A
+softmax classifier over its word n-grams names its licence family, or tells that
+it is a notice of another licence or none at all.  It is trained on the
+templates, varied by cutting, joining and misspelling them and by putting other
+names into them, and on paragraphs of the corpus.  Its probabilities are
+calibrated on variants that training has not seen.
+
+The family stands if the template most like the passage is of that family and
+the passage has the family's name where the template has it.  A notice that is
+not confirmed, or less sure than the calibrated bar, is reported as ``unknown``.
 
 A notice has one of its template's rarer words, so only the words around these
 are compared, and texts without any of them are passed over.
@@ -43,12 +46,22 @@ TEMPLATES = {
         "licensed under cc by nc 4.0",
         "this work is licensed under a creative commons attribution 4.0 international license",
     ),
+    "agpl": (
+        "licensed under the gnu affero general public license version 3",
+        "spdx license identifier agpl 3.0 or later",
+        "you can redistribute it and or modify it under the terms of the gnu affero general public license",
+    ),
     "gpl": (
         "licensed under the gnu general public license version 3",
         "this work is licensed under the gnu general public license version 3",
         "spdx license identifier gpl 3.0 or later",
         "you can redistribute it and or modify it under the terms of the gnu general public license",
     ),
+    "lgpl": (
+        "licensed under the gnu lesser general public license version 3",
+        "spdx license identifier lgpl 2.1 or later",
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license",
+    ),
     "mit": (
         "released under the mit license",
         "licensed under the mit license",
@@ -61,6 +74,17 @@ TEMPLATES = {
         "spdx license identifier mpl 2.0",
     ),
 }
+# Notices of licences that belong to none of these families.
+UNLISTED = (
+    "distributed under the boost software license version 1.0",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "permission is granted to anyone to use this software for any purpose including commercial applications",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license",
+    "the contents of this file are subject to the terms of the common development and distribution license",
+)
+# Names put into the templates in place of a family's, to train on notices of other licences.
+OTHER_NAMES = ("isc", "boost", "zlib", "eclipse public", "artistic", "microsoft public", "python", "open font", "european union public")
 # Sentences on licences that grant nothing.
 OTHER = (
     "a licence to drive is issued by the office on the second floor",
@@ -70,17 +94,23 @@ OTHER = (
     "the fishing license costs more this year",
     "all rights reserved",
 )
-# Words that name a family; a further licence after "or" or "and" must have one of them.
+# What names a family, in words joined by blanks.
 NAMES = {
-    "apache": {"apache"},
-    "bsd": {"bsd"},
-    "cc": {"cc", "creative"},
-    "gpl": {"gnu", "gpl"},
-    "mit": {"mit"},
-    "mpl": {"mozilla", "mpl"},
+    "agpl": re.compile(r"\b(affero|agpl\w*)\b"),
+    "apache": re.compile(r"\bapache\b"),
+    "bsd": re.compile(r"\bbsd\b"),
+    "cc": re.compile(r"\b(cc|cc0|creative commons)\b"),
+    "gpl": re.compile(r"\b(gpl(v\d)?|gnu( general)? public)\b"),
+    "lgpl": re.compile(r"\b(lgpl\w*|gnu (lesser|library))\b"),
+    "mit": re.compile(r"\bmit\b"),
+    "mpl": re.compile(r"\b(mozilla|mpl)\b"),
 }
 LEAD = ["licensed", "under"]
-UNKNOWN = "unknown"
+UNKNOWN = "unknown"  # a notice of another licence
+NONE = "none"  # no notice
+# Several licences ask for "compliance with the license"; that belongs to the licence named up to NEAR words before.
+SHARED = "compliance"
+NEAR = 30
 WORD = re.compile(r"\w+(?:\.\d+)*")
 REST = re.compile(r"[^\w\s]*")
 COVERED = 0.7  # share of a template's words that a notice must hold
@@ -99,6 +129,12 @@ def _lower(text: str) -> str:
     return low.replace("licence", "license")
 
 
+def named(tokens: list[str] | tuple[str, ...]) -> set[str]:
+    """Families that the words name."""
+    text = " ".join(tokens)
+    return {family for family, name in NAMES.items() if name.search(text)}
+
+
 def ngrams(tokens: list[str]) -> set[str]:
     """Single words, pairs and triples."""
     return {" ".join(tokens[i : i + n]) for n in (1, 2, 3) for i in range(len(tokens) - n + 1)}
@@ -106,7 +142,7 @@ def ngrams(tokens: list[str]) -> set[str]:
 
 @dataclass
 class LicenseClassifier:
-    families: tuple[str, ...]  # the last one is UNKNOWN
+    families: tuple[str, ...]  # the last two are UNKNOWN and NONE
     weights: dict[str, np.ndarray]
     bias: np.ndarray
     temperature: float = 1.0
@@ -115,7 +151,7 @@ class LicenseClassifier:
     def __post_init__(self):
         # A notice holds over 70 % of a template, so it holds one of any 4 words out of 10.
         self.anchors: dict[str, list[tuple[str, tuple[str, ...]]]] = {}
-        for family, template in ((f, tuple(words(t))) for f, ts in TEMPLATES.items() for t in ts):
+        for family, template in ((f, tuple(words(t))) for f, ts in {**TEMPLATES, UNKNOWN: UNLISTED}.items() for t in ts):
             distinct = sorted(set(template), key=lambda w: (w in COMMON, -len(w), w))
             room = len(template) - int(COVERED * len(template)) + 1
             while room > 0 and distinct:
@@ -129,7 +165,7 @@ class LicenseClassifier:
         return e / e.sum()
 
     def matches(self, template: tuple[str, ...], tokens: list[str], firsts: set[int]) -> dict[tuple[int, int], float]:
-        """Stretches of ``tokens`` that hold enough of the template, and the share of it that they hold.
+        """Stretches of ``tokens`` that hold enough of the template, and how alike the two are.
 
         They are looked for from each of ``firsts`` on, within little more than the template's length.
         """
@@ -139,9 +175,10 @@ class LicenseClassifier:
             if window[0] not in known or sum(w in known for w in window) < COVERED * len(template):
                 continue
             blocks = SequenceMatcher(None, template, window, autojunk=False).get_matching_blocks()[:-1]
-            share = sum(b.size for b in blocks) / len(template)
-            if share >= COVERED:
-                found[first + blocks[0].b, first + blocks[-1].b + blocks[-1].size] = share
+            common = sum(b.size for b in blocks)
+            if common >= COVERED * len(template):
+                start, end = blocks[0].b, blocks[-1].b + blocks[-1].size
+                found[first + start, first + end] = 2 * common / (len(template) + end - start)
         return found
 
     def notices(self, tokens: list[str]) -> list[tuple[str, float, int, int]]:
@@ -158,7 +195,7 @@ class LicenseClassifier:
                 continue
             rest = LEAD + tokens[joint + 1 : joint + 13]
             for family, p, a, b in self.stretches(rest):
-                if a < len(LEAD) < b and not NAMES[family].isdisjoint(rest[len(LEAD) : b]):
+                if a < len(LEAD) < b and family in named(rest[len(LEAD) : b]):
                     notice = (family, p, joint + 1, joint + 1 + b - len(LEAD))
                     if notice not in found:
                         found.append(notice)
@@ -169,7 +206,12 @@ class LicenseClassifier:
                 _, q, a, end = merged.pop()
                 p, b = max(p, q), max(b, end)
             merged.append((family, p, a, b))
-        return sorted(merged, key=lambda x: x[2:])
+        merged.sort(key=lambda x: x[2:])
+        for i in range(1, len(merged)):
+            (before, *_, end), (_, p, a, b) = merged[i - 1 : i + 1]
+            if a - end <= NEAR and SHARED in tokens[a:b] and not named(tokens[a:b]):
+                merged[i] = (before, p, a, b)
+        return merged
 
     def stretches(self, tokens: list[str]) -> list[tuple[str, float, int, int]]:
         """Family, probability, first word and end of every stretch that is a notice by itself."""
@@ -177,16 +219,25 @@ class LicenseClassifier:
         for i, word in enumerate(tokens):
             for key in self.anchors.get(word, ()):
                 firsts.setdefault(key, set()).update(range(max(0, i - len(key[1]) - 2), i + 1))
-        found = []
+        likest: dict[tuple[int, int], tuple[float, str, bool]] = {}
         for (family, template), places in firsts.items():
-            taken: list[tuple[int, int]] = []
-            shares = self.matches(template, tokens, places)
-            for a, b in sorted(shares, key=lambda x: (-shares[x], x[1] - x[0], x)):
-                if all(b <= c or a >= d for c, d in taken):
-                    p = self.probabilities(tokens[a:b])
-                    if self.families[int(p.argmax())] == family and p.max() >= self.confidence:
-                        taken.append((a, b))
-                        found.append((family, float(p.max()), a, b))
+            for span, alike in self.matches(template, tokens, places).items():
+                likest[span] = max(likest.get(span, (0.0, "", False)), (alike, family, bool(named(template))))
+        found: list[tuple[str, float, int, int]] = []
+        taken: list[tuple[int, int]] = []
+        for a, b in sorted(likest, key=lambda x: (-likest[x][0], x[0] - x[1], x)):
+            if all(b <= c or a >= d for c, d in taken):
+                taken.append((a, b))
+                _, template_family, has_name = likest[a, b]
+                p = self.probabilities(tokens[a:b])
+                family = self.families[int(p.argmax())]
+                if family == NONE:
+                    continue
+                confirmed = family == template_family and (not has_name or family in named(tokens[a:b]))
+                if family != UNKNOWN and confirmed and p.max() >= self.confidence:
+                    found.append((family, float(p.max()), a, b))
+                else:
+                    found.append((UNKNOWN, float(1 - p[-1]), a, b))
         return found
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
@@ -214,6 +265,11 @@ def _variants(template: str, rng: random.Random, around: list[list[str]]) -> lis
     return tokens[:24]
 
 
+def _renamed(template: str) -> str:
+    """The template with a place for another licence's name."""
+    return re.sub(r"\b(apache|bsd|mit|(gnu |mozilla )?((affero|lesser) )?(general )?public|creative commons attribution 4.0 international)(?= license)", "{}", template)
+
+
 def _softmax(z: np.ndarray) -> np.ndarray:
     e = np.exp(z - z.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -240,7 +296,7 @@ def fit(docs: DataFrame, max_paragraphs: int = 2_000, per_template: int = 40, se
     word in them are left out, as they may be notices.  The variants and
     their order depend on ``seed`` only.
     """
-    families = (*TEMPLATES, UNKNOWN)
+    families = (*TEMPLATES, UNKNOWN, NONE)
     rare = LicenseClassifier(families, {}, np.zeros(len(families))).anchors
     plain = [words(line) for line in sample_paragraphs(docs, max_paragraphs)]
     plain = [t[:24] for t in plain if rare.keys().isdisjoint(t)]
@@ -251,12 +307,17 @@ def fit(docs: DataFrame, max_paragraphs: int = 2_000, per_template: int = 40, se
         for t in TEMPLATES[family]
         for _ in range(per_template)
     ]
-    unknown = len(families) - 1
-    examples += [(t, unknown) for t in plain]
-    examples += [(_variants(t, rng, plain), unknown) for t in OTHER for _ in range(per_template)]
+    unknown, none = len(families) - 2, len(families) - 1
+    renamed = {_renamed(t) for ts in TEMPLATES.values() for t in ts} | {"spdx license identifier {}"}
+    others = [t.format(name) for t in sorted(renamed) if "{}" in t for name in OTHER_NAMES]
+    examples += [(_variants(t, rng, plain), unknown) for t in others for _ in range(max(1, per_template // len(OTHER_NAMES)))]
+    examples += [(_variants(t, rng, plain), unknown) for t in UNLISTED for _ in range(per_template)]
+    examples += [(t, none) for t in plain]
+    examples += [(_variants(t, rng, plain), none) for t in OTHER for _ in range(per_template)]
     rng.shuffle(examples)
     n_train = len(examples) * 4 // 5
-    grams = sorted({g for t in TEMPLATES.values() for x in t for g in ngrams(words(x))} | {g for x in OTHER for g in ngrams(words(x))})
+    known = [*(t for ts in TEMPLATES.values() for t in ts), *UNLISTED, *others, *OTHER]
+    grams = sorted({g for t in known for g in ngrams(words(t))})
     column = {g: i for i, g in enumerate(grams)}
     x = np.zeros((len(examples), len(grams) + 1), np.float32)
     x[:, -1] = 1
@@ -270,8 +331,8 @@ def fit(docs: DataFrame, max_paragraphs: int = 2_000, per_template: int = 40, se
     loss = lambda t: -np.log((_softmax(held / t) * truth).sum(axis=1) + 1e-9).mean()
     temperature = float(min(np.geomspace(0.2, 5, 40), key=loss))
     p = _softmax(held / temperature)
-    wrong = p[:, :unknown].max(axis=1)[truth[:, unknown] > 0]
-    # Unseen other text passes the bar in one case of a hundred at most.
+    wrong = p[:, :unknown].max(axis=1)[truth[:, unknown:].any(axis=1)]
+    # Unseen text of no listed family passes the bar in one case of a hundred at most.
     confidence = float(np.clip(np.quantile(wrong, 0.99) if len(wrong) else 0.5, 0.5, 0.9))
     return LicenseClassifier(families, {g: w[i] for g, i in column.items()}, w[-1], temperature, confidence)
 
@@ -281,7 +342,7 @@ def scan_documents(docs: DataFrame, model: LicenseClassifier) -> DataFrame:
 
     ``docs`` needs ``doc_id, text``; other columns are ignored.  Returns one
     row per input row: ``doc_id``, ``families`` (names of the families found,
-    joined by commas; empty if none), ``n_notices``, ``confidence`` (of the
+    joined by commas, ``unknown`` for other licences; empty if none), ``n_notices``, ``confidence`` (of the
     surest notice, else NULL) and ``spans`` (``family:start:end`` of the
     notices, joined by commas, in code points).  NULL and empty texts have
     no notice.

@@ -244,6 +244,35 @@ def test_every_notice_of_a_line_is_returned(spark):
     assert [text[a:b] for *_, a, b in model.scan(text)] == text.replace(far, "|").split(" | ")
 
 
+def test_other_licences_do_not_get_a_listed_name(spark):
+    model = licenses.fit(documents(spark, [sentence(random.Random(15)) for _ in range(50)]))
+    notices = {
+        "Released under the ISC license.": "unknown",
+        "Licensed under the ISC license.": "unknown",
+        "Licensed under the Boost license.": "unknown",
+        "Distributed under the Boost Software License, Version 1.0.": "unknown",
+        "Released under the zlib license.": "unknown",
+        "Licensed under the Microsoft Public License version 2.0.": "unknown",
+        "Licensed under the Quux Public License version 2.0.": "unknown",  # a made-up name
+        "Licensed under the GNU Free Documentation License, version 1.3.": "unknown",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": "unknown",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Licensed under the GNU Lesser General Public License, version 3.": "lgpl",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "agpl",
+        "This work is licensed under the GNU General Public License, version 2.": "gpl",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+        "Licensed under the Mozilla Public License version 2.0.": "mpl",
+        "Licensed under the BSD license.": "bsd",
+    }
+    assert {text: ",".join(f for f, *_ in model.scan(text)) for text in notices} == notices
+    clause = "You may not use this file except in compliance with the License."
+    families = lambda text: {f for f, *_ in model.scan(text)}
+    assert families(f"Licensed under the Apache License, Version 2.0. {clause}") == {"apache"}
+    assert families(f"This file is licensed under the Mozilla Public License version 1.1. {clause}") == {"mpl"}
+
+
 def test_examples_come_from_all_lines(spark):
     rng = random.Random(14)
     docs = documents(spark, ["\n".join(f"{k} {sentence(rng)}" for k in range(10)) for _ in range(40)])
