@@ -26,11 +26,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.graph import components
-from metricloom.llm.storage import document_key, possibly_listed, stored
+from metricloom.llm.storage import document_key, high_number, possibly_listed, stored
 
 N_WORDS = 5
 THRESHOLD = 0.8
@@ -231,21 +231,39 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], grams], ["doc_id", "root", "blocks", "grams"])
 
 
+def _numbered_sets(signed: DataFrame) -> DataFrame:
+    """One row per set of n-grams: its ``node`` number, its first text (``key, text_hash``), rows and signature.
+
+    The number is the smallest id that has the set.  If several sets have the
+    same smallest id, one keeps it and the others get high numbers.
+    """
+    sets = stored(
+        signed.where("same is not null")
+        .groupBy("same")
+        .agg(F.min(F.struct("key", "text_hash")).alias("first"), F.count("*").alias("n"), F.min("sign").alias("sign"))
+        .select("same", "first.*", "n", "sign"),
+        "copies",
+    )
+    shared = stored(
+        sets.groupBy("key").agg(F.min("same").alias("owner"), F.count("*").alias("sets")).where("sets > 1").drop("sets"),
+        "shared-ids",
+    )
+    other = F.coalesce(F.col("same") != F.col("owner"), F.lit(False))
+    return sets.join(shared, "key", "left").select(
+        F.when(other, high_number("same")).otherwise(F.col("key")).alias("node"), "same", "key", "text_hash", "n", "sign"
+    )
+
+
 def _classed(docs: DataFrame, recall: float) -> DataFrame:
-    """What :func:`near_duplicates` returns, with ``key, text_hash, same`` of each row."""
+    """What :func:`near_duplicates` returns, with ``key, text_hash, same`` of each row and whether its text ``stays``."""
     signed = stored(
         docs.select(
             document_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"
         ).mapInArrow(_sign, "key long, doc_id long, text_hash long, same binary, sign binary"),
         "signatures",
     )
-    classes = stored(
-        signed.where("same is not null")
-        .groupBy("same")
-        .agg(F.min("key").alias("first_id"), F.count("*").alias("n"), F.min("sign").alias("sign")),
-        "copies",
-    )
-    nodes = classes.select("first_id", "sign").mapInArrow(
+    sets = _numbered_sets(signed)
+    nodes = sets.select("node", "sign").mapInArrow(
         _nodes(prefix_depth(recall=recall)), "key long, doc_id long, sign binary"
     )
     edges = nodes.repartition("key").sortWithinPartitions("key").mapInArrow(_meet, "a long, b long")
@@ -253,11 +271,12 @@ def _classed(docs: DataFrame, recall: float) -> DataFrame:
     roots = stars.select("root").distinct().selectExpr("root node", "root")
     members = stars.unionByName(roots)
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = stored(members.join(sizes, "root"), "groups")
-    texts = possibly_listed(docs.select(document_key().alias("key"), "text"), members.selectExpr("node key"))
-    texts = texts.where("maybe").withColumnRenamed("key", "node")
+    first_texts = sets.select("node", "key", "text_hash")
+    members = stored(members.join(sizes, "root").join(first_texts, "node"), "groups")
+    texts = docs.select(document_key().alias("key"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = possibly_listed(texts, members.select("key")).where("maybe")
     grams = (
-        members.join(texts, "node")
+        members.join(texts, ["key", "text_hash"])
         .select("node", "root", "blocks", "text")
         .mapInArrow(_grams, "doc_id long, root long, blocks int, grams binary")
         .dropDuplicates(["doc_id"])
@@ -273,18 +292,19 @@ def _classed(docs: DataFrame, recall: float) -> DataFrame:
     verified = stored(
         pairs.repartition("pair").sortWithinPartitions("pair").mapInArrow(_verify, "a long, b long, n long"), "links"
     )
-    n_links = verified.groupBy("a").agg(F.sum("n").alias("n_links")).withColumnRenamed("a", "first_id")
-    class_of = components(verified.select("a", "b")).selectExpr("node first_id", "root")
+    n_links = verified.groupBy("a").agg(F.sum("n").alias("n_links")).withColumnRenamed("a", "node")
+    class_of = components(verified.select("a", "b"))
     judged = (
-        classes.select("same", "first_id", "n")
-        .join(n_links, "first_id", "left")
-        .join(class_of, "first_id", "left")
-        .select("same", "n", "n_links", F.coalesce("root", "first_id").alias("class_id"))
+        sets.selectExpr("node", "same", "struct(key, text_hash) first", "n")
+        .join(n_links, "node", "left")
+        .join(class_of, "node", "left")
+        .select("same", "first", "n", "n_links", F.coalesce("root", "node").alias("class_id"), F.col("root").isNull().alias("leads"))
     )
     return signed.drop("sign").join(judged, "same", "left").select(
         "key",
         "text_hash",
         "same",
+        F.expr("leads and first = struct(key, text_hash)").alias("stays"),
         "doc_id",
         F.coalesce("class_id", "key").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
@@ -301,10 +321,12 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     ``n_links`` (different sets of n-grams it is linked to) and ``n_copies``
     (other rows with the same set).  Texts without words, NULL among them,
     are never linked and have no copies.  Rows that share an id are taken as
-    copies only if their texts are.  Documents without id take part like all
-    others; a class of such documents alone has a high number made from a text.
+    copies only if their texts are; of different classes with the same smallest
+    id, all but one have a high number made from a text instead.  Documents
+    without id take part like all others; a class of such documents alone has
+    such a number too.
     """
-    return _classed(docs, recall).drop("key", "text_hash", "same")
+    return _classed(docs, recall).select("doc_id", "class_id", "n_links", "n_copies")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
@@ -317,9 +339,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
         _classed(docs, RECALL)
         .where("same is not null")
         .groupBy("key", "text_hash")
-        .agg(F.min("class_id").alias("class_id"), F.count("*").alias("n"))
-        .withColumn("first", F.min("text_hash").over(Window.partitionBy("key", "class_id")))
-        .withColumn("stays", F.expr("key = class_id and text_hash = first"))
+        .agg(F.max("stays").alias("stays"), F.count("*").alias("n"))
     )
     # Most rows are the only ones with their text and stay; the others are listed here.
     listed = stored(texts.where("not stays or n > 1").select("key", "text_hash", "stays"), "near-copies")

@@ -13,10 +13,15 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def high_number(column: str) -> Column:
+    """A number made from ``column``, above all usual ids."""
+    high = F.lit(1 << 62)
+    return F.pmod(F.xxhash64(column), high) + high
+
+
 def document_key() -> Column:
     """``doc_id`` as a long; a document without id gets a high number made from its text."""
-    high = F.lit(1 << 62)
-    return F.coalesce(F.col("doc_id").cast("long"), F.pmod(F.xxhash64("text"), high) + high)
+    return F.coalesce(F.col("doc_id").cast("long"), high_number("text"))
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

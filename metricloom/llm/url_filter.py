@@ -53,6 +53,7 @@ class RuleIndex:
         self.strings = load("strings", np.uint8)
         self.blocks = load("blocks", np.uint8)
         self.path_lengths = load("lengths", np.int64).tolist()
+        self.most_labels = int(load("labels", np.int64)[0])
 
     @staticmethod
     def files(rules: Mapping[str, str]) -> dict[str, bytes]:
@@ -73,6 +74,7 @@ class RuleIndex:
             "strings": b"".join(strings),
             "blocks": bytes(rules[keys[i]] == "block" for i in order),
             "lengths": np.array(lengths, np.int64).tobytes(),
+            "labels": np.int64(max(k[: k.index("/")].count(".") for k in keys) + 1).tobytes(),
         }
 
     def _string(self, i: int) -> bytes:
@@ -95,6 +97,7 @@ class RuleIndex:
         owners: list[int] = []
         for n, (host, path) in enumerate(zip(hosts, paths)):
             starts = [path[:m] for m in self.path_lengths if len(path) >= m]
+            host = ".".join(host.rsplit(".", self.most_labels)[-self.most_labels :])  # no rule has a longer one
             while host and starts:
                 keys.extend(host + s for s in starts)
                 owners.extend([n] * len(starts))

@@ -90,6 +90,16 @@ def test_texts_that_share_an_id_are_judged_apart(spark):
     assert sorted(kept) == sorted([(1, passage(2)[:20]), (5, passage(3)[:20]), (5, ""), (5, "")])
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    near = passage(6, 40)
+    rows = [(5, passage(2)), (5, passage(3)), (5, passage(4)), (8, passage(4)), (5, near), (9, near + " end."), (9, "Other.")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = jaccard.near_duplicates(table).collect()
+    assert len({r.class_id for r in got}) == 5 and sum(r.n_links for r in got) == 2
+    kept = [r.text for r in jaccard.keep_one_of_each(table).collect()]
+    assert len(kept) == 5 and {passage(2), passage(3), passage(4), "Other."} < set(kept)
+
+
 def test_repeated_passages_of_odd_documents(spark, docs):
     got = sentence_spans.remove_repeated_passages(docs).collect()
     assert {r.text for r in got if r.doc_id == 1} == {passage(2)}
@@ -114,6 +124,13 @@ def test_pages_without_id_or_url_are_judged(spark):
     assert url_filter.judge_urls(pages.limit(0), {"net/": "block"}).collect() == []
 
 
+def test_hosts_of_many_labels_are_judged_by_their_end(spark):
+    hosts = ["a." * 50_000 + "x.net", "a." * 50_000 + "net.org", "net", ".net", "x.net."]
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    got = {r.page_id: r.rule for r in url_filter.judge_urls(pages, {"net/": "block", "x.net/": "allow"}).collect()}
+    assert got == {0: "x.net/", 1: None, 2: "net/", 3: "net/", 4: None}
+
+
 @pytest.mark.parametrize("search", [exact_search.exact_neighbours, posting_lists.near_neighbours])
 def test_vectors_without_id_take_no_part(spark, search):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 0.5]), (None, [9.0, 9.0]), (None, [1.0, 0.0]), (3, None)]
