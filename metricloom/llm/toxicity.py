@@ -2,8 +2,9 @@
 
 Training needs only documents labelled toxic or not.  Words and word starts
 that stand in many different sentences of toxic documents and in few others
-are taken as cues, and words with a cue in toxic sentences are the labelled
-toxic tokens.  The field has two states (clean, toxic), one weight per cue and
+are taken as cues.  Words with a cue are labelled toxic in sentences of toxic
+documents only, and clean in all others, so the field also learns from
+innocent uses.  It has two states (clean, toxic), one weight per cue and
 transition weights, fitted by gradient ascent on the conditional likelihood.
 
 Documents are scored by forward-backward over all their words.  A run of
@@ -178,8 +179,10 @@ def _cues(sentences: DataFrame, max_cues: int) -> dict[str, float]:
     return {r["feature"]: r["gain"] for r in top.collect()}
 
 
-def _train_field(sequences: list[list[list[int]]], n_cues: int, rounds: int = 80) -> tuple[np.ndarray, float, np.ndarray]:
-    """Weights by gradient ascent; a word is labelled toxic when it has a cue."""
+def _train_field(
+    sequences: list[list[list[int]]], toxic: list[int], n_cues: int, rounds: int = 80
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """Weights by gradient ascent; words with a cue are labelled toxic in the sequences that are ``toxic``."""
     n, width = len(sequences), max(map(len, sequences))
     cue_of = np.full((n, width, 1 + len(STARTS)), n_cues)
     mask = np.zeros((n, width))
@@ -187,7 +190,7 @@ def _train_field(sequences: list[list[list[int]]], n_cues: int, rounds: int = 80
         mask[i, : len(words)] = 1
         for t, cues in enumerate(words):
             cue_of[i, t, : len(cues)] = cues
-    gold = (cue_of < n_cues).any(axis=2).astype(int) * mask.astype(int)
+    gold = (cue_of < n_cues).any(axis=2).astype(int) * mask.astype(int) * np.array(toxic)[:, None]
     params = np.concatenate([np.full(n_cues, 1.0), [0.0, -3.0], np.zeros(4)])  # cues, none, bias, transitions
     first, second = np.zeros_like(params), np.zeros_like(params)
     before = np.concatenate([np.zeros((n, 1), int), gold[:, :-1]], axis=1)
@@ -276,15 +279,17 @@ def fit(
     marked = sentences.mapInArrow(with_cue, "sentence string, toxic int, cue boolean")
     order = F.xxhash64("sentence")
     chosen = [
-        r["sentence"]
-        for wanted in ("toxic = 1 and cue", "not cue")
-        for r in marked.where(wanted).orderBy(order).limit(max_sequences // 2).select("sentence").collect()
+        r
+        for wanted in ("toxic = 1 and cue", "toxic = 0 and cue", "not cue")
+        for r in marked.where(wanted).orderBy(order).limit(max_sequences // 3).select("sentence", "toxic").collect()
     ]
-    sequences = []
-    for sentence in chosen:
+    sequences, toxic = [], []
+    for sentence, label in chosen:
         words = [[number[f] for f in word_features(w) if f in number] for w in WORD.findall(sentence)]
-        sequences += [words[i : i + WINDOW] for i in range(0, len(words), WINDOW)]
-    weights, bias, transitions = _train_field(sequences, len(cues))
+        parts = [words[i : i + WINDOW] for i in range(0, len(words), WINDOW)]
+        sequences += parts
+        toxic += [label] * len(parts)
+    weights, bias, transitions = _train_field(sequences, toxic, len(cues))
     model = ToxicityModel(
         {f: float(weights[i]) for f, i in number.items()}, bias, tuple(map(tuple, transitions.tolist()))
     )
