@@ -25,9 +25,9 @@ from metricloom.llm.vectors import SHARD_ROWS, best, clean_vectors, distinct_vec
 
 SAMPLE = 20_000  # vectors the centroids are fitted to
 MAX_LISTS = 2_000
-BORDER = 1.02  # a vector joins clusters up to this multiple of its nearest distance
+BORDER = 1.01  # a vector joins clusters up to this multiple of its nearest distance
 COPIES = 4  # lists that may hold one vector
-RATIO = 1.16  # a query reads lists up to this multiple of its nearest distance
+RATIO = 1.18  # a query reads lists up to this multiple of its nearest distance
 LINKS = 16  # neighbours of a centroid in the graph
 BEAM = 64  # centroids a graph search keeps open at least
 
