@@ -17,8 +17,10 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 def tokens(text) -> Column:
     """Array of tokens of ``text`` in order, repeats kept; empty for NULL."""
     t = F.col(text) if isinstance(text, str) else text
+    # translate() looks up every letter, so texts without these two skip it.
+    plain = F.when(t.contains("İ") | t.contains("Σ"), F.translate(t, "İΣ", "iσ")).otherwise(t)
     return F.coalesce(
-        F.regexp_extract_all(F.lower(F.translate(t, "İΣ", "iσ")), F.lit(TOKEN_PATTERN), 0),
+        F.regexp_extract_all(F.lower(plain), F.lit(TOKEN_PATTERN), 0),
         F.array().cast("array<string>"),
     )
 

@@ -1,11 +1,13 @@
 """Keyword index, BM25 and cosine search.
 
-The index is a postings table ``(doc_id, term, tf, doc_len)`` built with
-built-in expressions: a regex tokenizer, ``explode`` and a grouped count.
+The index is a postings table ``(doc_id, term, tf, doc_len)``.  Words are
+counted within each text, so neither texts nor single words are shuffled.
 The index is written once (:class:`KeywordIndex`) and read by searches.
-Searching joins the query terms to the postings on ``term`` (an equi-join),
-so only documents that share a term with a question are ever scored; no
-question is paired with every document.  Identical questions (same distinct
+Searching a few questions joins their terms to the postings on ``term`` (an
+equi-join), so only documents that share a term with a question are ever
+scored.  Many questions with common words would make that join as large as
+questions times documents; they are answered in blocks of documents instead,
+and only the best of each block leave it.  Identical questions (same distinct
 terms and filter) are scored once and the hits joined back to each request.
 Per-question top-k filters directly on ``row_number`` so Spark applies a
 partial per-partition limit before the shuffle.
@@ -13,11 +15,16 @@ partial per-partition limit before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from metricloom.functions.text import tokens
 from metricloom.operators.topn import top_n_per_group
@@ -32,23 +39,56 @@ DEFAULT_K = 5
 ROWS_PER_TASK = 1_000_000
 # Folders that postings are dealt into by term.
 TERM_BUCKETS = 64
+# Questions whose words have more postings than this in all are answered in blocks.
+JOINED_POSTINGS = 5_000_000
+# Size of a block: postings of its documents, and questions.
+BLOCK_POSTINGS = 1_000_000
+BLOCK_QUESTIONS = 10_000
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the tokens of each text, the last column, by its distinct terms and how often each occurs."""
+    for batch in batches:
+        texts = batch.column(batch.num_columns - 1)
+        sizes = pc.list_value_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+        words = texts.flatten().dictionary_encode()
+        vocabulary = max(len(words.dictionary), 1)
+        of_text = np.repeat(np.arange(len(sizes)), sizes) * vocabulary + words.indices.to_numpy(zero_copy_only=False)
+        distinct, tf = np.unique(of_text, return_counts=True)
+        ends = np.searchsorted(distinct, np.arange(len(sizes) + 1) * vocabulary).astype(np.int32)
+        terms = pa.ListArray.from_arrays(ends, words.dictionary.take(pa.array(distinct % vocabulary)))
+        counts = pa.ListArray.from_arrays(ends, pa.array(tf.astype(np.int32)))
+        names = [*batch.schema.names[:-1], "doc_len", "terms", "tfs"]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sizes.astype(np.int32)), terms, counts], names)
 
 
 def postings(docs: DataFrame, key: str = "doc_id", text: str = "content", keep: Sequence[str] = ()) -> DataFrame:
-    """Term frequencies per document: ``(key, term, tf, doc_len, *keep)``.
+    """Postings grouped by document: ``(key, *keep, doc_len, terms, tfs)``.
 
-    ``doc_len`` is the document's token count, taken from the token array
-    before it is exploded, so it needs no second aggregation.  Documents
-    without tokens give no rows.  The texts are dealt by ``key`` before they
-    are tokenized; the grouping uses the same partitioning, so this is the
-    only shuffle and it moves texts, not their tokens.
+    ``doc_len`` is the document's token count; ``tfs`` tells how often each of
+    ``terms`` occurs.  Documents without tokens give no rows.  Each text is
+    tokenized once, where it is read.  Rows that share their key, length and
+    ``keep`` are one document.
     """
-    dealt = docs.select(key, text, *keep).repartition(key)
-    toks = dealt.select(key, *keep, tokens(text).alias("_toks"))
-    exploded = toks.select(key, *keep, F.size("_toks").cast("int").alias("doc_len"), F.explode("_toks").alias("term"))
-    return exploded.groupBy(key, "term", "doc_len", *keep).agg(F.count(F.lit(1)).cast("int").alias("tf")).select(
-        key, "term", "tf", "doc_len", *keep
-    )
+    toks = docs.select(key, *keep, tokens(text).alias("_toks"))
+    counts = [("doc_len", T.IntegerType()), ("terms", T.ArrayType(T.StringType())), ("tfs", T.ArrayType(T.IntegerType()))]
+    kept = T.StructType([*toks.schema.fields[:-1], *[T.StructField(*c) for c in counts]])
+    counted = toks.mapInArrow(_count_words, kept).where("doc_len > 0")
+    repeated = docs.groupBy(key).count().where("count > 1")
+    return counted if repeated.isEmpty() else by_document(by_term(counted), key, keep)
+
+
+def by_term(post: DataFrame) -> DataFrame:
+    """Grouped postings as one row per document and term: ``(..., term, tf)``."""
+    pairs = post.withColumn("_p", F.explode(F.arrays_zip("terms", "tfs"))).drop("terms", "tfs")
+    return pairs.withColumns({"term": F.col("_p.terms"), "tf": F.col("_p.tfs")}).drop("_p")
+
+
+def by_document(post: DataFrame, key: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
+    """The reverse of :func:`by_term`; counts of the same document and term are added."""
+    counted = post.groupBy(key, *keep, "doc_len", "term").agg(F.sum("tf").cast("int").alias("tf"))
+    pairs = counted.groupBy(key, *keep, "doc_len").agg(F.sort_array(F.collect_list(F.struct("term", "tf"))).alias("_p"))
+    return pairs.select(key, *keep, "doc_len", F.col("_p.term").alias("terms"), F.col("_p.tf").alias("tfs"))
 
 
 @dataclass(frozen=True)
@@ -132,10 +172,9 @@ def _join_terms(qt: DataFrame, post: DataFrame, terms: DataFrame, key: str, cate
 
 
 def document_figures(post: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Length and vector norm of every document that has postings: ``(key, doc_len, norm)``."""
-    return post.groupBy(key).agg(
-        F.first("doc_len").alias("doc_len"), F.sqrt(F.sum(F.col("tf").cast("double") * F.col("tf"))).alias("norm")
-    )
+    """Length and vector norm of every document in grouped postings: ``(key, doc_len, norm)``."""
+    squares = F.aggregate("tfs", F.lit(0.0), lambda total, tf: total + tf.cast("double") * tf)
+    return post.groupBy(key).agg(F.first("doc_len").alias("doc_len"), F.sqrt(F.sum(squares)).alias("norm"))
 
 
 def described(docs: DataFrame, figures: DataFrame, key: str = "doc_id", text: str = "content") -> DataFrame:
@@ -180,16 +219,17 @@ def term_bucket() -> Column:
 class KeywordIndex:
     """A keyword index written as Parquet below ``base``; later runs open it by its path.
 
-    Parts: ``postings`` (doc_id, term, tf, doc_len, category), in folders by
-    term and sorted by it, so that a search reads only the folders of the
-    words asked; ``documents`` (display data, text hash, length and vector
-    norm), ``terms`` (document frequency of each term and bounds of its weight)
+    Parts: ``words``, the postings grouped by document, for searches of many
+    questions; ``postings`` (doc_id, term, tf, doc_len, category), in folders by
+    term and sorted by it, so that a search of few questions reads only the
+    folders of the words asked; ``documents`` (display data, text hash, length
+    and vector norm), ``terms`` (document frequency of each term and bounds of its weight)
     and ``corpus`` (one row of statistics).  Each part is written and read back
     before the next is derived from it, so nothing is tokenized twice.  A search
     reads no document text.
     """
 
-    LAYOUT = 3  # goes up when the parts change, so that no search opens an index of another layout
+    LAYOUT = 4  # goes up when the parts change, so that no search opens an index of another layout
 
     def __init__(self, spark, base: str):
         self.spark = spark
@@ -203,7 +243,7 @@ class KeywordIndex:
         """Tokenize ``docs`` and write a new index."""
         index = cls(docs.sparkSession, base)
         index._write_postings(postings(docs, key, text, ["category"]))
-        return index._write_rest(described(docs, document_figures(index.postings, key), key, text))
+        return index._write_rest(described(docs, document_figures(index.words, key), key, text))
 
     def refresh(self, docs: DataFrame, base: str, key: str = "doc_id", text: str = "content") -> "KeywordIndex":
         """Write the index of ``docs``, a newer state of the table, to ``base``.
@@ -232,23 +272,29 @@ class KeywordIndex:
         compared.where("change is not null").write.mode("overwrite").parquet(new.path("changes"))
         changes = self.spark.read.parquet(new.path("changes"))
 
-        tokenized = postings(docs.join(changes.where("change = 'text'"), key, "left_semi"), key, text, ["category"])
+        changed = docs.join(changes.where("change = 'text'"), key, "left_semi")
+        tokenized = postings(changed, key, text, ["category"])
         tokenized.write.mode("overwrite").parquet(new.path("tokenized"))
         tokenized = self.spark.read.schema(tokenized.schema).parquet(new.path("tokenized"))
         relabelled = F.when(F.col("change").isNotNull(), F.col("new_category")).otherwise(F.col("category"))
-        kept = self.postings.join(changes, key, "left").where("change is null or change = 'category'")
-        kept = kept.withColumn("category", relabelled).select("bucket", *tokenized.columns)
-        kept.write.mode("overwrite").partitionBy("bucket").parquet(new.path("postings"))
-        new._write_postings(tokenized, "append")
+        kept = self.words.join(changes, key, "left").where("change is null or change = 'category'")
+        new._write_postings(kept.withColumn("category", relabelled).select(*tokenized.columns).unionByName(tokenized))
 
         replaced = changes.where("change <> 'category'").select(key)
         figures = self.documents.select(key, "doc_len", "norm").join(replaced, key, "left_anti")
         return new._write_rest(described(docs, figures.unionByName(document_figures(tokenized, key)), key, text))
 
-    def _write_postings(self, post: DataFrame, mode: str = "overwrite") -> None:
-        # Rebalancing splits the folders of common terms over several tasks and files.
-        dealt = post.withColumn("bucket", term_bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
-        dealt.write.mode(mode).partitionBy("bucket").parquet(self.path("postings"))
+    def _write_postings(self, post: DataFrame) -> None:
+        """Write grouped postings, and deal them into the folders of their terms.
+
+        Grouped postings are so much smaller than texts that each task fills its
+        own file in every folder; no posting is shuffled.
+        """
+        post.write.mode("overwrite").option("compression", "zstd").parquet(self.path("words"))
+        count = self.words.agg(F.sum(F.size("terms"))).first()[0] or 0
+        few = self.words.coalesce(max(1, count // BLOCK_POSTINGS))  # a small table needs no more than a file in each folder
+        dealt = by_term(few).withColumn("bucket", term_bucket()).sortWithinPartitions("bucket", "term")
+        dealt.write.mode("overwrite").option("compression", "zstd").partitionBy("bucket").parquet(self.path("postings"))
 
     def _write_rest(self, documents: DataFrame) -> "KeywordIndex":
         documents.write.mode("overwrite").parquet(self.path("documents"))
@@ -257,6 +303,11 @@ class KeywordIndex:
         corpus_row(self.documents, self.terms).coalesce(1).write.mode("overwrite").parquet(self.path("corpus"))
         return self
 
+    @property
+    def words(self) -> DataFrame:
+        schema = "doc_id string, category string, doc_len int, terms array<string>, tfs array<int>"
+        return self.spark.read.schema(schema).parquet(self.path("words"))
+
     @property
     def postings(self) -> DataFrame:
         schema = "doc_id string, term string, tf int, doc_len int, category string, bucket int"
@@ -315,8 +366,9 @@ def term_figures(post: DataFrame, avg_doc_len: float) -> DataFrame:
     weighed = post.select("term", F.col("category").alias("asked_in"), group.alias("_g"), term_weight(avg_doc_len).alias("_w"))
     best = [F.max(F.when(F.col("_g") == i, F.col("_w"))).alias(n) for i, n in enumerate(names)]
     own = weighed.groupBy("term", "asked_in").agg(F.count(F.lit(1)).cast("bigint").alias("df"), *best)
-    every = own.groupBy("term").agg(F.sum("df").alias("df"), *[F.max(n).alias(n) for n in names])
-    known = own.where("asked_in is not null").unionByName(every.withColumn("asked_in", F.lit(None).cast("string")))
+    both = F.array_distinct(F.array("asked_in", F.lit(None)))
+    merged = own.withColumn("asked_in", F.explode(both)).groupBy("term", "asked_in")
+    known = merged.agg(F.sum("df").alias("df"), *[F.max(n).alias(n) for n in names])
     reached = F.least(*[F.coalesce(n, F.lit(0.0)) for n in names])
     return known.select("term", "asked_in", "df", F.greatest(*names).alias("highest"), reached.alias("reached"))
 
@@ -359,6 +411,101 @@ def scored_documents(qt: DataFrame, index: KeywordIndex, weight: Column, key: st
     return found.unionByName(added).groupBy("_qkey", key).agg(F.sum("score").alias("score"))
 
 
+def _highest(score: np.ndarray, k: int) -> np.ndarray:
+    """Places of the scores that can be among the ``k`` highest once they are rounded.
+
+    The k-th highest of the tops of many parts is never above the k-th highest
+    score, so that most scores are compared once only.
+    """
+    margin = 2 * 10.0**-SCORE_PLACES  # two units of the last place
+    parts, near = 32 * k, np.arange(len(score))
+    if len(score) >= parts:
+        tops = score[: len(score) // parts * parts].reshape(parts, -1).max(axis=1)
+        near = np.flatnonzero(score >= np.partition(tops, -k)[-k] - margin)
+    if len(near) > k:
+        near = near[score[near] >= np.partition(score[near], -k)[-k] - margin]
+    near = near[score[near] > 0]
+    if len(near) > 4 * k:  # of documents with the same score, the first k will do
+        near = near[pd.Series(near).groupby(score[near]).cumcount().to_numpy() < k]
+    return near
+
+
+def _best_in_block(k: int, key: str, average: float | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Finds, for each question of a block, the documents of a block that can be among its ``k`` best.
+
+    Scores are BM25 with the given average length, or cosines without one.
+    """
+
+    def best(docs: pa.Table, questions: pa.Table) -> pa.Table:
+        keys, hits, scores = [], [np.array([], object)], [np.array([])]
+        if docs.num_rows and questions.num_rows:
+            names, document = np.unique(docs[key].to_numpy(), return_inverse=True)
+            row = np.repeat(np.arange(docs.num_rows), pc.list_value_length(docs["terms"]).to_numpy())
+            words = docs["terms"].combine_chunks().flatten().dictionary_encode()
+            tf = docs["tfs"].combine_chunks().flatten().to_numpy().astype(np.float64)
+            if average is None:
+                weight = tf / np.sqrt(np.bincount(document[row], tf * tf))[document[row]]
+            else:
+                length = docs["doc_len"].to_numpy()[row]
+                weight = tf * (BM25_K1 + 1.0) / (tf + BM25_K1 * (1.0 - BM25_B + BM25_B * length / average))
+            order = np.argsort(words.indices.to_numpy(), kind="stable")
+            term, row, weight = words.indices.to_numpy()[order], row[order], weight[order]
+            number = {t: i for i, t in enumerate(words.dictionary.to_pylist())}
+            category = docs["category"].to_pandas().to_numpy()
+            for wanted, asked in questions.to_pandas().groupby("_qcat", dropna=False):
+                fits = slice(None) if pd.isna(wanted) else (category == wanted)[row]
+                inside, at = np.unique(document[row[fits]], return_inverse=True)
+                added, starts = weight[fits], np.searchsorted(term[fits], np.arange(len(number) + 1))
+                common: dict[str, np.ndarray] = {}
+                for q in asked.itertuples(index=False) if len(inside) else ():
+                    score = np.zeros(len(inside))
+                    for t, w in zip(q.terms, q.weights):
+                        part = slice(starts[number[t]], starts[number[t] + 1]) if t in number else slice(0, 0)
+                        if 8 * (part.stop - part.start) < len(inside):
+                            np.add.at(score, at[part], added[part] * w)
+                            continue
+                        if t not in common:
+                            common[t] = np.bincount(at[part], added[part], len(inside))
+                        score += common[t] * w
+                    near = _highest(score, k)
+                    keys += [q.qkey] * len(near)
+                    hits.append(names[inside[near]])
+                    scores.append(score[near] / q.length)
+        columns = [pa.array(keys, pa.string()), pa.array(np.concatenate(hits), pa.string()), pa.array(np.concatenate(scores))]
+        return pa.table(columns, ["_qkey", key, "score"])
+
+    return best
+
+
+def best_by_block(qt: DataFrame, index: KeywordIndex, k: int, key: str, category: str | None, average: float | None) -> DataFrame | None:
+    """``(_qkey, key, score)`` of the best documents in each block, or None for so few questions that a join will do.
+
+    ``qt`` has a question's terms with their ``_weight`` and the question's ``_length``.
+    """
+    if index.words is None:
+        return None
+    sizes = qt.join(index.terms, "term").agg(F.sum("df").alias("joined"), F.count_distinct("_qkey").alias("questions")).first()
+    if (sizes["joined"] or 0) <= JOINED_POSTINGS:
+        return None
+    n_docs = -(-index.terms.agg(F.sum("df")).first()[0] // BLOCK_POSTINGS)
+    n_questions = -(-sizes["questions"] // BLOCK_QUESTIONS)
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def block_of(name: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+
+    pairs = F.sort_array(F.collect_list(F.struct("term", "_weight")))
+    asked = qt.groupBy("_qkey").agg(F.first("_qcat").alias("_qcat"), F.first("_length").alias("length"), pairs.alias("_p"))
+    asked = asked.select(F.col("_qkey").alias("qkey"), "_qcat", "length", F.col("_p.term").alias("terms"), F.col("_p._weight").alias("weights"))
+    questions = asked.withColumns({"_qb": block_of("qkey", n_questions), "_db": each(n_docs)})
+    kept = index.words.where(F.col(key).isNotNull()).withColumn("category", F.col(category) if category else F.lit(None).cast("string"))
+    docs = kept.withColumns({"_db": block_of(key, n_docs), "_qb": each(n_questions)})
+    found = docs.groupBy("_db", "_qb").cogroup(questions.groupBy("_db", "_qb"))
+    return found.applyInArrow(_best_in_block(k, key, average), f"_qkey string, {key} string, score double")
+
+
 def bm25_search(
     requests: DataFrame,
     index: KeywordIndex,
@@ -383,8 +530,11 @@ def bm25_search(
     idf = F.log(F.lit(1.0) + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     keyed, qt = question_terms(requests, request_key, query_text, request_category)
     qt = qt.join(index.terms, "term", "inner").withColumn("_idf", idf).drop("df")
-    bounds = index.bounds if k <= DEFAULT_K and category else None
-    scored = scored_documents(qt, index, term_weight(stats.avg_doc_len), key, category, bounds).filter(F.col("score") > 0)
+    weighed = qt.withColumns({"_weight": F.col("_idf"), "_length": F.lit(1.0)})
+    scored = best_by_block(weighed, index, k, key, category, stats.avg_doc_len)
+    if scored is None:
+        bounds = index.bounds if k <= DEFAULT_K and category else None
+        scored = scored_documents(qt, index, term_weight(stats.avg_doc_len), key, category, bounds).filter(F.col("score") > 0)
     top = top_n_per_group(scored, ["_qkey"], [F.round("score", SCORE_PLACES).desc(), F.col(key).asc()], k)
     return keyed.join(top, "_qkey", "inner").select(request_key, "rank", key, "score")
 
@@ -419,14 +569,14 @@ def cosine_search(
         .agg(F.count(F.lit(1)).cast("double").alias("_qtf"))
     )
     q_norm = q_tf.groupBy("_qkey").agg(F.sqrt(F.sum(F.col("_qtf") * F.col("_qtf"))).alias("_qn"))
-    hits = _join_terms(q_tf, index.postings_of(q_tf), index.terms, key, category)
-    dots = hits.groupBy("_qkey", key).agg(F.sum(F.col("_qtf") * F.col("tf")).alias("_dot"))
-    doc_norm = index.documents.select(key, F.col("norm").alias("_dn"))
-    sims = (
-        dots.join(doc_norm, key)
-        .join(q_norm, "_qkey")
-        .select("_qkey", key, (F.col("_dot") / (F.col("_dn") * F.col("_qn"))).alias("similarity"))
-        .filter(F.col("similarity") > 0)
-    )
+    weighed = q_tf.join(q_norm, "_qkey").withColumns({"_weight": F.col("_qtf"), "_length": F.col("_qn")})
+    sims = best_by_block(weighed, index, k, key, category, None)
+    if sims is None:
+        hits = _join_terms(q_tf, index.postings_of(q_tf), index.terms, key, category)
+        dots = hits.groupBy("_qkey", key).agg(F.sum(F.col("_qtf") * F.col("tf")).alias("_dot"))
+        doc_norm = index.documents.select(key, F.col("norm").alias("_dn"))
+        score = (F.col("_dot") / (F.col("_dn") * F.col("_qn"))).alias("score")
+        sims = dots.join(doc_norm, key).join(q_norm, "_qkey").select("_qkey", key, score)
+    sims = sims.withColumnRenamed("score", "similarity").filter(F.col("similarity") > 0)
     top = top_n_per_group(sims, ["_qkey"], [F.round("similarity", SCORE_PLACES).desc(), F.col(key).asc()], k)
     return keyed.select(request_key, "_qkey").join(top, "_qkey", "inner").select(request_key, "rank", key, "similarity")

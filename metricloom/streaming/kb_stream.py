@@ -134,6 +134,10 @@ class LiveIndex(search.KeywordIndex):
     def postings(self) -> DataFrame:
         return self._current("postings").drop("batch")
 
+    @property
+    def words(self) -> None:
+        """None: postings are kept by term only."""
+
     def postings_of(self, terms: DataFrame) -> DataFrame:
         return self.postings
 
@@ -152,7 +156,7 @@ class LiveIndex(search.KeywordIndex):
     def save(self, base: str) -> search.KeywordIndex:
         """Write the present state as an index laid out by term; nothing is tokenized."""
         index = search.KeywordIndex(self.spark, base)
-        index._write_postings(self.postings)
+        index._write_postings(search.by_document(self.postings, keep=["category"]))
         return index._write_rest(self.documents)
 
     def apply(self, newest: DataFrame, batch: int) -> None:
@@ -162,8 +166,9 @@ class LiveIndex(search.KeywordIndex):
             df.write.mode("overwrite").parquet(f"{self.path(part)}/batch={batch}")
             return self.spark.read.schema(df.schema).parquet(f"{self.path(part)}/batch={batch}")
 
-        post = write(search.postings(newest, keep=["category"]), "postings")
-        figures = search.document_figures(post)
+        words = search.postings(newest, keep=["category"])
+        post = write(search.by_term(words), "postings")
+        figures = search.document_figures(search.by_document(post))
         hashed = newest.withColumn("content_hash", search.text_hash())
         documents = write(hashed.join(figures, "doc_id", "left").fillna({"doc_len": 0, "norm": 0.0}), "documents")
         gone = self._current("postings", batch).join(documents.select("doc_id"), "doc_id", "left_semi")

@@ -136,3 +136,22 @@ def test_documents_with_common_words_only_are_not_scored(spark, tmp_path):
 
     assert hits(search.KeywordIndex) == hits(Unbounded)
     assert scored["KeywordIndex"] < scored["Unbounded"] / 2
+
+
+@pytest.mark.parametrize("name", ["kb_search_saved_index"])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_many_questions_are_answered_in_blocks_of_documents(spark, request, monkeypatch, folder, name):
+    monkeypatch.setattr(search, "JOINED_POSTINGS", 0)
+    monkeypatch.setattr(search, "BLOCK_POSTINGS", 5_000)
+    monkeypatch.setattr(search, "BLOCK_QUESTIONS", 20)
+    monkeypatch.setattr(search, "_join_terms", None)  # questions are not joined to postings
+    jobs = index_updates if hasattr(index_updates, name) else knowledge
+    tables = request.getfixturevalue(folder)
+    assert_same(getattr(jobs, name)(spark, tables), tables, getattr(jobs, name.upper() + "_SQL"))
+
+
+def test_only_ids_are_shuffled_to_index_a_table(spark):
+    texts = spark.createDataFrame(OLD, DOCS)
+    assert "Exchange" not in search.postings(texts, keep=["category"])._jdf.queryExecution().executedPlan().toString()
+    twice = search.by_term(search.postings(texts.union(texts.where("doc_id = 'same'"))))
+    assert {(r.term, r.tf) for r in twice.where("doc_id = 'same'").collect()} == {("red", 2), ("apples", 4), ("and", 2), ("green", 2)}
