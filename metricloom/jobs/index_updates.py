@@ -28,7 +28,7 @@ def loaded_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The knowledge base after all delivered versions, written once and read back."""
     new = kb.applied(read_table(spark, tables_dir, "kb_articles"), read_table(spark, tables_dir, "kb_article_changes"))
     path = f"{fresh_dir(spark, 'kb_loaded')}/kb_articles"
-    new.write.parquet(path)
+    new.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
