@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.jobs import index_updates, knowledge
+from metricloom.jobs import index_updates, knowledge, streams
 from metricloom.operators import search
 from metricloom.sources.catalog import read_table
 from tests.oracle import assert_same
@@ -138,14 +138,14 @@ def test_documents_with_common_words_only_are_not_scored(spark, tmp_path):
     assert scored["KeywordIndex"] < scored["Unbounded"] / 2
 
 
-@pytest.mark.parametrize("name", ["kb_search_saved_index", "kb_vector_nearest", "kb_release_answer_changes"])
+@pytest.mark.parametrize("name", ["kb_search_saved_index", "kb_vector_nearest", "kb_release_answer_changes", "search_request_stream_answers"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_many_questions_are_answered_in_blocks_of_documents(spark, request, monkeypatch, folder, name):
     monkeypatch.setattr(search, "JOINED_POSTINGS", 0)
     monkeypatch.setattr(search, "BLOCK_POSTINGS", 5_000)
     monkeypatch.setattr(search, "BLOCK_QUESTIONS", 20)
     monkeypatch.setattr(search, "_join_terms", None)  # questions are not joined to postings
-    jobs = index_updates if hasattr(index_updates, name) else knowledge
+    jobs = next(m for m in (index_updates, knowledge, streams) if hasattr(m, name))
     tables = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, tables), tables, getattr(jobs, name.upper() + "_SQL"))
 
