@@ -138,7 +138,7 @@ def test_documents_with_common_words_only_are_not_scored(spark, tmp_path):
     assert scored["KeywordIndex"] < scored["Unbounded"] / 2
 
 
-@pytest.mark.parametrize("name", ["kb_search_saved_index", "kb_vector_nearest", "kb_release_answer_changes", "search_request_stream_answers"])
+@pytest.mark.parametrize("name", ["kb_search_saved_index", "kb_keyword_search", "kb_vector_nearest", "kb_release_answer_changes", "search_request_stream_answers"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_many_questions_are_answered_in_blocks_of_documents(spark, request, monkeypatch, folder, name):
     monkeypatch.setattr(search, "JOINED_POSTINGS", 0)
