@@ -91,6 +91,41 @@ def by_document(post: DataFrame, key: str = "doc_id", keep: Sequence[str] = ())
     return pairs.select(key, *keep, "doc_len", F.col("_p.term").alias("terms"), F.col("_p.tf").alias("tfs"))
 
 
+def _turn_to_terms(average: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns grouped postings from documents with their terms into terms with their documents, batch by batch.
+
+    ``best`` has the highest weight of the term in each of ``DEFAULT_K`` groups of documents.
+    """
+
+    def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["terms"]).to_numpy(zero_copy_only=False))
+            words, categories = batch["terms"].flatten().dictionary_encode(), batch["category"].dictionary_encode()
+            kinds = len(categories.dictionary) + 1  # the last is NULL
+            category = categories.indices.fill_null(kinds - 1).to_numpy(zero_copy_only=False).astype(np.int64)
+            pair = words.indices.to_numpy(zero_copy_only=False) * np.int64(kinds) + category[row]
+            order = np.argsort(pair, kind="stable")
+            pair, row, tf = pair[order], row[order], batch["tfs"].flatten().to_numpy(zero_copy_only=False)[order]
+            first = np.diff(pair, prepend=-1) != 0
+            starts, length = np.flatnonzero(first), batch["doc_len"].to_numpy(zero_copy_only=False)[row]
+            best = np.zeros((len(starts), DEFAULT_K))
+            group = batch["_group"].to_numpy(zero_copy_only=False)[row]
+            np.maximum.at(best, (np.cumsum(first) - 1, group), occurrence_weight(tf, length, average))
+            ends, kind = np.append(starts, len(pair)).astype(np.int32), pair[starts] % kinds
+            columns = {
+                "term": words.dictionary.take(pa.array(pair[starts] // kinds)),
+                "category": categories.dictionary.take(pa.array(kind, mask=kind == kinds - 1)),
+                "df": pa.array(np.diff(ends)),
+                "best": pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * DEFAULT_K, pa.array(best.ravel())),
+                "doc_ids": pa.ListArray.from_arrays(ends, batch["doc_id"].take(pa.array(row))),
+                "tfs": pa.ListArray.from_arrays(ends, pa.array(tf)),
+                "doc_lens": pa.ListArray.from_arrays(ends, pa.array(length)),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return turned
+
+
 @dataclass(frozen=True)
 class CorpusStats:
     document_count: int
@@ -220,16 +255,18 @@ class KeywordIndex:
     """A keyword index written as Parquet below ``base``; later runs open it by its path.
 
     Parts: ``words``, the postings grouped by document, for searches of many
-    questions; ``postings`` (doc_id, term, tf, doc_len, category), in folders by
+    questions; ``documents`` (display data, text hash, length and vector norm);
+    ``postings``, the same postings grouped by term and category, in folders by
     term and sorted by it, so that a search of few questions reads only the
-    folders of the words asked; ``documents`` (display data, text hash, length
-    and vector norm), ``terms`` (document frequency of each term and bounds of its weight)
+    folders of the words asked; ``terms`` (document frequency of each term and bounds of its weight)
     and ``corpus`` (one row of statistics).  Each part is written and read back
     before the next is derived from it, so nothing is tokenized twice.  A search
     reads no document text.
     """
 
-    LAYOUT = 4  # goes up when the parts change, so that no search opens an index of another layout
+    LAYOUT = 5  # goes up when the parts change, so that no search opens an index of another layout
+
+    TERM_LISTS = "term string, category string, df int, best array<double>, doc_ids array<string>, tfs array<int>, doc_lens array<int>"
 
     def __init__(self, spark, base: str):
         self.spark = spark
@@ -242,7 +279,7 @@ class KeywordIndex:
     def build(cls, docs: DataFrame, base: str, key: str = "doc_id", text: str = "content") -> "KeywordIndex":
         """Tokenize ``docs`` and write a new index."""
         index = cls(docs.sparkSession, base)
-        index._write_postings(postings(docs, key, text, ["category"]))
+        index._write_words(postings(docs, key, text, ["category"]))
         return index._write_rest(described(docs, document_figures(index.words, key), key, text))
 
     def refresh(self, docs: DataFrame, base: str, key: str = "doc_id", text: str = "content") -> "KeywordIndex":
@@ -278,31 +315,34 @@ class KeywordIndex:
         tokenized = self.spark.read.schema(tokenized.schema).parquet(new.path("tokenized"))
         relabelled = F.when(F.col("change").isNotNull(), F.col("new_category")).otherwise(F.col("category"))
         kept = self.words.join(changes, key, "left").where("change is null or change = 'category'")
-        new._write_postings(kept.withColumn("category", relabelled).select(*tokenized.columns).unionByName(tokenized))
+        new._write_words(kept.withColumn("category", relabelled).select(*tokenized.columns).unionByName(tokenized))
 
         replaced = changes.where("change <> 'category'").select(key)
         figures = self.documents.select(key, "doc_len", "norm").join(replaced, key, "left_anti")
         return new._write_rest(described(docs, figures.unionByName(document_figures(tokenized, key)), key, text))
 
-    def _write_postings(self, post: DataFrame) -> None:
-        """Write grouped postings, and deal them into the folders of their terms.
-
-        Grouped postings are so much smaller than texts that each task fills its
-        own file in every folder; no posting is shuffled.
-        """
+    def _write_words(self, post: DataFrame) -> None:
         post.write.mode("overwrite").option("compression", "zstd").parquet(self.path("words"))
-        count = self.words.agg(F.sum(F.size("terms"))).first()[0] or 0
-        few = self.words.coalesce(max(1, count // BLOCK_POSTINGS))  # a small table needs no more than a file in each folder
-        dealt = by_term(few).withColumn("bucket", term_bucket()).sortWithinPartitions("bucket", "term")
-        dealt.write.mode("overwrite").option("compression", "zstd").partitionBy("bucket").parquet(self.path("postings"))
 
     def _write_rest(self, documents: DataFrame) -> "KeywordIndex":
         documents.write.mode("overwrite").parquet(self.path("documents"))
-        average = self.documents.agg(F.avg("doc_len")).first()[0] or 1.0
-        term_figures(self.postings, average).write.mode("overwrite").parquet(self.path("terms"))
+        self._write_postings(self.documents.agg(F.avg("doc_len")).first()[0] or 1.0)
+        term_figures(self._term_lists).write.mode("overwrite").parquet(self.path("terms"))
         corpus_row(self.documents, self.terms).coalesce(1).write.mode("overwrite").parquet(self.path("corpus"))
         return self
 
+    def _write_postings(self, average: float) -> None:
+        """Deal the postings into the folders of their terms.
+
+        Each task gathers the documents of a term and fills its own file in every
+        folder; no posting is shuffled, and only the lists are sorted.
+        """
+        count = self.words.agg(F.sum(F.size("terms"))).first()[0] or 0
+        few = self.words.coalesce(max(1, count // BLOCK_POSTINGS))  # a small table needs no more than a file in each folder
+        lists = few.withColumn("_group", document_group()).mapInArrow(_turn_to_terms(average), self.TERM_LISTS)
+        dealt = lists.withColumn("bucket", term_bucket()).sortWithinPartitions("bucket", "term")
+        dealt.write.mode("overwrite").option("compression", "zstd").partitionBy("bucket").parquet(self.path("postings"))
+
     @property
     def words(self) -> DataFrame:
         schema = "doc_id string, category string, doc_len int, terms array<string>, tfs array<int>"
@@ -310,8 +350,14 @@ class KeywordIndex:
 
     @property
     def postings(self) -> DataFrame:
-        schema = "doc_id string, term string, tf int, doc_len int, category string, bucket int"
-        return self.spark.read.schema(schema).parquet(self.path("postings"))
+        """One row for each document and term: ``(doc_id, term, tf, doc_len, category, bucket)``."""
+        each = self._term_lists.select("term", "category", "bucket", F.explode(F.arrays_zip("doc_ids", "tfs", "doc_lens")).alias("_p"))
+        found = [F.col("_p.doc_ids").alias("doc_id"), "term", F.col("_p.tfs").alias("tf"), F.col("_p.doc_lens").alias("doc_len")]
+        return each.select(*found, "category", "bucket")
+
+    @property
+    def _term_lists(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.TERM_LISTS}, bucket int").parquet(self.path("postings"))
 
     def postings_of(self, terms: DataFrame) -> DataFrame:
         """Postings in the folders of ``terms(term)``."""
@@ -353,7 +399,17 @@ def term_weight(avg_doc_len: float) -> Column:
     return tf * F.lit(BM25_K1 + 1.0) / (tf + norm)
 
 
-def term_figures(post: DataFrame, avg_doc_len: float) -> DataFrame:
+def occurrence_weight(tf: np.ndarray, doc_len: np.ndarray, avg_doc_len: float) -> np.ndarray:
+    """The same as :func:`term_weight`, for arrays."""
+    return tf * (BM25_K1 + 1.0) / (tf + BM25_K1 * (1.0 - BM25_B + BM25_B * doc_len / avg_doc_len))
+
+
+def document_group() -> Column:
+    """One of ``DEFAULT_K`` groups that documents are dealt into by hash."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(DEFAULT_K)).cast("int")
+
+
+def term_figures(lists: DataFrame) -> DataFrame:
     """Figures of each term, per category and for all (``asked_in`` NULL): ``(term, asked_in, df, highest, reached)``.
 
     ``df`` documents hold the term.  None gives it a weight above ``highest``,
@@ -361,16 +417,13 @@ def term_figures(post: DataFrame, avg_doc_len: float) -> DataFrame:
     known).  For the latter, documents are dealt into ``DEFAULT_K`` groups by
     hash; the least of the groups' highest weights will do, which takes no sorting.
     """
-    group = F.pmod(F.xxhash64("doc_id"), F.lit(DEFAULT_K))
     names = [f"_g{i}" for i in range(DEFAULT_K)]
-    weighed = post.select("term", F.col("category").alias("asked_in"), group.alias("_g"), term_weight(avg_doc_len).alias("_w"))
-    best = [F.max(F.when(F.col("_g") == i, F.col("_w"))).alias(n) for i, n in enumerate(names)]
-    own = weighed.groupBy("term", "asked_in").agg(F.count(F.lit(1)).cast("bigint").alias("df"), *best)
+    best = [F.max(F.col("best")[i]).alias(n) for i, n in enumerate(names)]
+    own = lists.groupBy("term", F.col("category").alias("asked_in")).agg(F.sum("df").alias("df"), *best)
     both = F.array_distinct(F.array("asked_in", F.lit(None)))
     merged = own.withColumn("asked_in", F.explode(both)).groupBy("term", "asked_in")
     known = merged.agg(F.sum("df").alias("df"), *[F.max(n).alias(n) for n in names])
-    reached = F.least(*[F.coalesce(n, F.lit(0.0)) for n in names])
-    return known.select("term", "asked_in", "df", F.greatest(*names).alias("highest"), reached.alias("reached"))
+    return known.select("term", "asked_in", "df", F.greatest(*names).alias("highest"), F.least(*names).alias("reached"))
 
 
 def _with_roles(qt: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -446,8 +499,7 @@ def _best_in_block(k: int, key: str, average: float | None) -> Callable[[pa.Tabl
             if average is None:
                 weight = tf / np.sqrt(np.bincount(document[row], tf * tf))[document[row]]
             else:
-                length = docs["doc_len"].to_numpy()[row]
-                weight = tf * (BM25_K1 + 1.0) / (tf + BM25_K1 * (1.0 - BM25_B + BM25_B * length / average))
+                weight = occurrence_weight(tf, docs["doc_len"].to_numpy()[row], average)
             order = np.argsort(words.indices.to_numpy(), kind="stable")
             term, row, weight = words.indices.to_numpy()[order], row[order], weight[order]
             number = {t: i for i, t in enumerate(words.dictionary.to_pylist())}

@@ -156,7 +156,7 @@ class LiveIndex(search.KeywordIndex):
     def save(self, base: str) -> search.KeywordIndex:
         """Write the present state as an index laid out by term; nothing is tokenized."""
         index = search.KeywordIndex(self.spark, base)
-        index._write_postings(search.by_document(self.postings, keep=["category"]))
+        index._write_words(search.by_document(self.postings, keep=["category"]))
         return index._write_rest(self.documents)
 
     def apply(self, newest: DataFrame, batch: int) -> None:

@@ -155,3 +155,11 @@ def test_only_ids_are_shuffled_to_index_a_table(spark):
     assert "Exchange" not in search.postings(texts, keep=["category"])._jdf.queryExecution().executedPlan().toString()
     twice = search.by_term(search.postings(texts.union(texts.where("doc_id = 'same'"))))
     assert {(r.term, r.tf) for r in twice.where("doc_id = 'same'").collect()} == {("red", 2), ("apples", 4), ("and", 2), ("green", 2)}
+
+
+def test_postings_are_stored_as_a_list_for_each_term_and_category(spark, tmp_path):
+    index = search.KeywordIndex.build(spark.createDataFrame(OLD, DOCS).coalesce(1), f"{tmp_path}/index")
+    stored = spark.read.parquet(index.path("postings"))
+    assert stored.count() == stored.select("term", "category").distinct().count() < index.postings.count()
+    apples = index.postings.where("term = 'apples'").drop("bucket").collect()
+    assert sorted(map(tuple, apples)) == [("gone", "apples", 1, 3, "fruit"), ("same", "apples", 2, 5, "fruit")]
