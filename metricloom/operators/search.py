@@ -493,8 +493,9 @@ def _best_in_block(k: int, key: str, average: float | None) -> Callable[[pa.Tabl
         keys, hits, scores = [], [np.array([], object)], [np.array([])]
         if docs.num_rows and questions.num_rows:
             names, document = np.unique(docs[key].to_numpy(), return_inverse=True)
-            row = np.repeat(np.arange(docs.num_rows), pc.list_value_length(docs["terms"]).to_numpy())
-            words = docs["terms"].combine_chunks().flatten().dictionary_encode()
+            terms = pc.split_pattern(docs["terms"].combine_chunks(), " ")
+            row = np.repeat(np.arange(docs.num_rows), pc.list_value_length(terms).to_numpy())
+            words = terms.flatten().dictionary_encode()
             tf = docs["tfs"].combine_chunks().flatten().to_numpy().astype(np.float64)
             if average is None:
                 weight = tf / np.sqrt(np.bincount(document[row], tf * tf))[document[row]]
@@ -553,7 +554,8 @@ def best_by_block(qt: DataFrame, index: KeywordIndex, k: int, key: str, category
     asked = asked.select(F.col("_qkey").alias("qkey"), "_qcat", "length", F.col("_p.term").alias("terms"), F.col("_p._weight").alias("weights"))
     questions = asked.withColumns({"_qb": block_of("qkey", n_questions), "_db": each(n_docs)})
     kept = index.words.where(F.col(key).isNotNull()).withColumn("category", F.col(category) if category else F.lit(None).cast("string"))
-    docs = kept.withColumns({"_db": block_of(key, n_docs), "_qb": each(n_questions)})
+    # Terms hold no spaces; as one text they take a third of the space that an array does in a shuffle.
+    docs = kept.withColumns({"terms": F.array_join("terms", " "), "_db": block_of(key, n_docs), "_qb": each(n_questions)})
     found = docs.groupBy("_db", "_qb").cogroup(questions.groupBy("_db", "_qb"))
     return found.applyInArrow(_best_in_block(k, key, average), f"_qkey string, {key} string, score double")
 

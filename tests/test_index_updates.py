@@ -163,3 +163,11 @@ def test_postings_are_stored_as_a_list_for_each_term_and_category(spark, tmp_pat
     assert stored.count() == stored.select("term", "category").distinct().count() < index.postings.count()
     apples = index.postings.where("term = 'apples'").drop("bucket").collect()
     assert sorted(map(tuple, apples)) == [("gone", "apples", 1, 3, "fruit"), ("same", "apples", 2, 5, "fruit")]
+
+
+def test_blocks_of_documents_are_shuffled_with_their_terms_as_one_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "JOINED_POSTINGS", 0)
+    index = search.KeywordIndex.build(spark.createDataFrame(OLD, DOCS), f"{tmp_path}/index")
+    hits = index.bm25(spark.createDataFrame([(1, "apples sand", None)], "request_id long, query_text string, category string"))
+    assert "array_join(terms" in hits._jdf.queryExecution().toString()
+    assert {r.doc_id for r in hits.collect()} == {"same", "gone", "edited"}
