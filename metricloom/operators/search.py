@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metricloom.functions.text import tokens
+from metricloom.functions.text import ascii_tokens, is_ascii, tokens
 from metricloom.operators.topn import top_n_per_group
 
 # BM25 parameters (Robertson and Zaragoza, 2009).
@@ -47,19 +47,28 @@ BLOCK_QUESTIONS = 10_000
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces the tokens of each text, the last column, by its distinct terms and how often each occurs."""
+    """Replaces each text by its distinct terms and how often each occurs.
+
+    The last two columns are an ASCII text, or NULL, and the tokens of any other text.
+    """
     for batch in batches:
-        texts = batch.column(batch.num_columns - 1)
-        sizes = pc.list_value_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-        words = texts.flatten().dictionary_encode()
-        vocabulary = max(len(words.dictionary), 1)
-        of_text = np.repeat(np.arange(len(sizes)), sizes) * vocabulary + words.indices.to_numpy(zero_copy_only=False)
-        distinct, tf = np.unique(of_text, return_counts=True)
-        ends = np.searchsorted(distinct, np.arange(len(sizes) + 1) * vocabulary).astype(np.int32)
-        terms = pa.ListArray.from_arrays(ends, words.dictionary.take(pa.array(distinct % vocabulary)))
-        counts = pa.ListArray.from_arrays(ends, pa.array(tf.astype(np.int32)))
-        names = [*batch.schema.names[:-1], "doc_len", "terms", "tfs"]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sizes.astype(np.int32)), terms, counts], names)
+        plain = pc.is_valid(batch.column(batch.num_columns - 2))
+        for part, is_plain in ((batch.filter(plain), True), (batch.filter(pc.invert(plain)), False)):
+            if part.num_rows:
+                *kept, text, toks = part.columns
+                yield _counted(kept, batch.schema.names[:-2], ascii_tokens(text) if is_plain else toks)
+
+
+def _counted(kept: list[pa.Array], names: list[str], texts: pa.ListArray) -> pa.RecordBatch:
+    sizes = pc.list_value_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    words = texts.flatten().dictionary_encode()
+    vocabulary = max(len(words.dictionary), 1)
+    of_text = np.repeat(np.arange(len(sizes)), sizes) * vocabulary + words.indices.to_numpy(zero_copy_only=False)
+    distinct, tf = np.unique(of_text, return_counts=True)
+    ends = np.searchsorted(distinct, np.arange(len(sizes) + 1) * vocabulary).astype(np.int32)
+    terms = pa.ListArray.from_arrays(ends, words.dictionary.take(pa.array(distinct % vocabulary)))
+    counts = pa.ListArray.from_arrays(ends, pa.array(tf.astype(np.int32)))
+    return pa.RecordBatch.from_arrays([*kept, pa.array(sizes.astype(np.int32)), terms, counts], [*names, "doc_len", "terms", "tfs"])
 
 
 def postings(docs: DataFrame, key: str = "doc_id", text: str = "content", keep: Sequence[str] = ()) -> DataFrame:
@@ -70,9 +79,10 @@ def postings(docs: DataFrame, key: str = "doc_id", text: str = "content", keep:
     tokenized once, where it is read.  Rows that share their key, length and
     ``keep`` are one document.
     """
-    toks = docs.select(key, *keep, tokens(text).alias("_toks"))
+    plain = F.when(is_ascii(text), F.concat(text, F.lit(" ")))
+    toks = docs.select(key, *keep, plain.alias("_plain"), F.when(~is_ascii(text), tokens(text)).alias("_toks"))
     counts = [("doc_len", T.IntegerType()), ("terms", T.ArrayType(T.StringType())), ("tfs", T.ArrayType(T.IntegerType()))]
-    kept = T.StructType([*toks.schema.fields[:-1], *[T.StructField(*c) for c in counts]])
+    kept = T.StructType([*toks.schema.fields[:-2], *[T.StructField(*c) for c in counts]])
     counted = toks.mapInArrow(_count_words, kept).where("doc_len > 0")
     repeated = docs.groupBy(key).count().where("count > 1")
     return counted if repeated.isEmpty() else by_document(by_term(counted), key, keep)

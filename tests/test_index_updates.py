@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from metricloom.functions import text
 from metricloom.jobs import index_updates, knowledge, streams
 from metricloom.operators import search
 from metricloom.sources.catalog import read_table
@@ -171,3 +173,13 @@ def test_blocks_of_documents_are_shuffled_with_their_terms_as_one_text(spark, tm
     hits = index.bm25(spark.createDataFrame([(1, "apples sand", None)], "request_id long, query_text string, category string"))
     assert "array_join(terms" in hits._jdf.queryExecution().toString()
     assert {r.doc_id for r in hits.collect()} == {"same", "gone", "edited"}
+
+
+def test_ascii_texts_are_split_without_regular_expressions(spark):
+    texts = ["", "  ", "One", "two words", "A1-b2_C3\n\tEnd.", "x", "...", "last\x7fone ", "UPPER lower UPPER"]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate([*texts, "Größe İst ΣΑΣ 配送", None])], "doc_id string, content string")
+    expected = {r.doc_id: r.t for r in rows.select("doc_id", text.tokens("content").alias("t")).collect()}
+    assert text.ascii_tokens(pa.array([t + " " for t in texts])).to_pylist() == [expected[str(i)] for i in range(len(texts))]
+    assert text.ascii_tokens(pa.array([t + " " for t in texts])[3:5]).to_pylist() == [expected["3"], expected["4"]]
+    found = {r.doc_id: dict(zip(r.terms, r.tfs)) for r in search.postings(rows).collect()}
+    assert found == {k: {w: t.count(w) for w in t} for k, t in expected.items() if t}
