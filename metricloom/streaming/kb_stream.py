@@ -97,15 +97,15 @@ def newest_so_far(versions: DataFrame) -> DataFrame:
 class LiveIndex(search.KeywordIndex):
     """A document table and its keyword index, kept current by a stream.
 
-    ``documents``, ``postings`` and ``term_changes`` below ``base`` have a folder
-    for each micro-batch.  A document's rows of the highest batch count.  It can
-    be searched like any other index; ``save`` copies its present state to one
-    that is laid out by term.
+    ``documents``, ``words`` (the postings grouped by document) and
+    ``term_changes`` below ``base`` have a folder for each micro-batch.  A
+    document's row of the highest batch counts.  It can be searched like any other
+    index; ``save`` copies its present state to one that is laid out by term.
     """
 
     SCHEMAS = {
         "documents": f"{VERSION}, content_hash string, doc_len int, norm double, batch long",
-        "postings": "doc_id string, term string, tf int, doc_len int, category string, batch long",
+        "words": "doc_id string, category string, doc_len int, terms array<string>, tfs array<int>, batch long",
         "term_changes": "term string, df long, batch long",
     }
 
@@ -132,11 +132,11 @@ class LiveIndex(search.KeywordIndex):
 
     @property
     def postings(self) -> DataFrame:
-        return self._current("postings").drop("batch")
+        return search.by_term(self.words).select("doc_id", "term", "tf", "doc_len", "category")
 
     @property
-    def words(self) -> None:
-        """None: postings are kept by term only."""
+    def words(self) -> DataFrame:
+        return self._current("words").drop("batch")
 
     def postings_of(self, terms: DataFrame) -> DataFrame:
         return self.postings
@@ -156,7 +156,7 @@ class LiveIndex(search.KeywordIndex):
     def save(self, base: str) -> search.KeywordIndex:
         """Write the present state as an index laid out by term; nothing is tokenized."""
         index = search.KeywordIndex(self.spark, base)
-        index._write_words(search.by_document(self.postings, keep=["category"]))
+        index._write_words(self.words)
         return index._write_rest(self.documents)
 
     def apply(self, newest: DataFrame, batch: int) -> None:
@@ -166,13 +166,12 @@ class LiveIndex(search.KeywordIndex):
             df.write.mode("overwrite").parquet(f"{self.path(part)}/batch={batch}")
             return self.spark.read.schema(df.schema).parquet(f"{self.path(part)}/batch={batch}")
 
-        words = search.postings(newest, keep=["category"])
-        post = write(search.by_term(words), "postings")
-        figures = search.document_figures(search.by_document(post))
+        words = write(search.postings(newest, keep=["category"]), "words")
+        figures = search.document_figures(words)
         hashed = newest.withColumn("content_hash", search.text_hash())
         documents = write(hashed.join(figures, "doc_id", "left").fillna({"doc_len": 0, "norm": 0.0}), "documents")
-        gone = self._current("postings", batch).join(documents.select("doc_id"), "doc_id", "left_semi")
-        counted = post.select("term", F.lit(1).alias("df")).unionByName(gone.select("term", F.lit(-1).alias("df")))
+        gone = self._current("words", batch).join(documents.select("doc_id"), "doc_id", "left_semi")
+        counted = search.by_term(words).select("term", F.lit(1).alias("df")).unionByName(search.by_term(gone).select("term", F.lit(-1).alias("df")))
         write(counted.groupBy("term").agg(F.sum("df").alias("df")).where("df <> 0"), "term_changes")
 
     def maintain(

@@ -83,3 +83,24 @@ def test_late_and_replayed_versions_are_not_tokenized(spark, tmp_path, monkeypat
         stored = stored_stream(spark, f"{tmp_path}/stored")
         index.maintain(stored, changes, f"{tmp_path}/progress", {"availableNow": True}).awaitTermination()
     assert sorted(seen) == ["new", "newer", "no date", "stays"]
+
+
+def test_a_document_has_one_row_of_words_whatever_its_text(spark, tmp_path):
+    texts = {"a": "one two two", "b": None, "c": "", "d": "Été 2024, İstanbul", None: "no id", "e": "one --- one"}
+    stored = [(d, "T", text, None if d == "e" else "x", DAY[0]) for d, text in texts.items()]
+    spark.createDataFrame(stored, DOCS).write.parquet(f"{tmp_path}/stored")
+    as_frame(spark, []).write.parquet(f"{tmp_path}/changes")
+    index = LiveIndex(spark, f"{tmp_path}/index")
+    changes, table = change_stream(spark, f"{tmp_path}/changes"), stored_stream(spark, f"{tmp_path}/stored")
+    index.maintain(table, changes, f"{tmp_path}/progress", {"availableNow": True}).awaitTermination()
+    words = {r.doc_id: dict(zip(r.terms, r.tfs)) for r in index._all("words").collect()}
+    assert words == {
+        "a": {"one": 1, "two": 2},
+        "d": {"été": 1, "2024": 1, "istanbul": 1},
+        None: {"no": 1, "id": 1},
+        "e": {"one": 2},
+    }
+    expected = search.KeywordIndex.build(index.table(), f"{tmp_path}/built")
+    for part in ("documents", "terms", "corpus"):
+        assert sorted(getattr(index, part).collect(), key=str) == sorted(getattr(expected, part).collect(), key=str)
+    assert sorted(index.postings.collect(), key=str) == sorted(expected.postings.drop("bucket").collect(), key=str)
