@@ -4,6 +4,9 @@ Deliveries and the index log are read as one stream.  Keyed state holds for each
 version when it arrived and when it was first indexed, so neither the order in
 which the two streams are read nor replays matter, however late a row is.  A
 version that no row mentions again is woken when its time is up.
+
+Versions with neighbouring numbers share an entry of the state, because calling
+Python for an entry takes far longer than judging a version.
 """
 
 from __future__ import annotations
@@ -23,7 +26,9 @@ from metricloom.streaming.kb_stream import DEFAULT_TARGET_LAG
 
 EPOCH = dt.datetime(1970, 1, 1)
 EVENT = "change_id long, doc_id string, arrived long, late boolean, turn int"
-STATE = "doc_id string, arrived long, indexed long, late boolean, turn int"
+STATE = "versions array<struct<change_id long, doc_id string, arrived long, indexed long, late boolean, turn int>>"
+# Versions that share an entry, as a power of two.
+SHARED_BITS = 6
 
 
 def _micros(moment: str) -> Column:
@@ -31,6 +36,15 @@ def _micros(moment: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(moment))
 
 
+def _values(column: pd.Series) -> list:
+    """The values of a column with None for missing ones; pandas has whole numbers as floats beside those."""
+    return [None if pd.isna(v) else int(v) if isinstance(v, float) else v for v in column.tolist()]
+
+
+def _least(*values: int | str | None) -> int | str | None:
+    return min((v for v in values if v is not None), default=None)
+
+
 def late_versions(
     deliveries: DataFrame, index_log: DataFrame, target_lag: dt.timedelta = DEFAULT_TARGET_LAG, ended: bool = False
 ) -> DataFrame:
@@ -49,28 +63,32 @@ def late_versions(
     entries = index_log.select("change_id", none.cast("string").alias("doc_id"), none.cast("long").alias("arrived"), _micros("indexed_at").alias("indexed"))
 
     def judge(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        doc_id, arrived, indexed, late, turn = state.getOption or (None, None, None, False, 0)
+        versions = {change_id: tuple(known) for change_id, *known in (state.get[0] if state.exists else ())}
         for part in parts:
-            # The first arrival and the first entry count, so replays change nothing.
-            for moment in part["arrived"].dropna():
-                arrived = int(moment) if arrived is None else min(arrived, int(moment))
-            for moment in part["indexed"].dropna():
-                indexed = int(moment) if indexed is None else min(indexed, int(moment))
-            doc_id = min([d for d in (doc_id, *part["doc_id"].dropna()) if d is not None], default=None)
-        now_late = False
-        if arrived is not None and (indexed is None or indexed > arrived + lag):
-            left = 0 if ended else (arrived + lag) // 1000 + 1 - state.getCurrentProcessingTimeMs()
-            now_late = left <= 0
-            if not now_late:
-                state.setTimeoutDuration(left)
-        changed = now_late != late
-        turn += changed
-        state.update((doc_id, arrived, indexed, now_late, turn))
+            for change_id, *row in zip(*(_values(part[c]) for c in ("change_id", "doc_id", "arrived", "indexed"))):
+                *known, late, turn = versions.get(change_id, (None, None, None, False, 0))
+                # The first arrival and the first entry count, so replays change nothing.
+                versions[change_id] = (*map(_least, known, row), late, turn)
+        changed, waits = [], []
+        for change_id, (doc_id, arrived, indexed, late, turn) in versions.items():
+            now_late = False
+            if arrived is not None and (indexed is None or indexed > arrived + lag):
+                left = 0 if ended else (arrived + lag) // 1000 + 1 - state.getCurrentProcessingTimeMs()
+                now_late = left <= 0
+                if not now_late:
+                    waits.append(left)
+            if now_late != late:
+                versions[change_id] = (doc_id, arrived, indexed, now_late, turn + 1)
+                changed.append((change_id, doc_id, arrived, now_late, turn + 1))
+        if waits:
+            state.setTimeoutDuration(min(waits))
+        state.update(([(change_id, *known) for change_id, known in versions.items()],))
         if changed:
-            yield pd.DataFrame({"change_id": [key[0]], "doc_id": [doc_id], "arrived": [arrived], "late": [now_late], "turn": [turn]})
+            yield pd.DataFrame(changed, columns=["change_id", "doc_id", "arrived", "late", "turn"])
 
     timeout = GroupStateTimeout.NoTimeout if ended else GroupStateTimeout.ProcessingTimeTimeout
-    return arrived.unionByName(entries).groupBy("change_id").applyInPandasWithState(judge, EVENT, STATE, "append", timeout)
+    events = arrived.unionByName(entries).withColumn("shared", F.shiftright("change_id", SHARED_BITS))
+    return events.groupBy("shared").applyInPandasWithState(judge, EVENT, STATE, "append", timeout)
 
 
 class LagAlerts:

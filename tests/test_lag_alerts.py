@@ -63,3 +63,30 @@ def test_an_alert_is_raised_when_the_time_is_over_without_new_rows(spark, tmp_pa
         query.stop()
     assert [r.change_id for r in found] == [1]
     assert dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) >= found[0].due_at
+
+
+def test_replays_and_missing_ids_give_one_alert_for_each_version(spark, tmp_path):
+    unnamed = tuple(None if f.name == "doc_id" else v for f, v in zip(KB_CHANGES.schema, version(5)))
+    later = version(2, START + dt.timedelta(minutes=30))
+    rows = [version(1), version(1), later, version(2), unnamed, version(3)]
+    spark.createDataFrame(rows, KB_CHANGES.schema).write.parquet(f"{tmp_path}/changes")
+    log = [(2, START + dt.timedelta(minutes=61)), (3, None), (3, START), (4, START), (None, None)]
+    spark.createDataFrame(log, LOG).write.parquet(f"{tmp_path}/log")
+    alerts = LagAlerts(spark, f"{tmp_path}/alerts")
+    start(spark, tmp_path, alerts, trigger={"availableNow": True}, ended=True).awaitTermination()
+    found = sorted(((r.change_id, r.doc_id, r.arrived_at) for r in alerts.alerts().collect()), key=str)
+    assert found == [(1, "d1", START), (2, "d2", START)]
+
+
+def test_versions_are_judged_together_but_each_by_itself(spark, tmp_path):
+    ids = [-1, 0, 1, 63, 64, 10**15 + 1, *range(100, 400)]
+    spark.createDataFrame([version(i) for i in ids], KB_CHANGES.schema).write.parquet(f"{tmp_path}/changes")
+    in_time = [i for i in ids if i % 3 == 0]
+    spark.createDataFrame([(i, START) for i in in_time], LOG).write.parquet(f"{tmp_path}/log")
+    alerts = LagAlerts(spark, f"{tmp_path}/alerts")
+    query = start(spark, tmp_path, alerts, trigger={"availableNow": True}, ended=True)
+    query.awaitTermination()
+    found = alerts.alerts().collect()
+    assert {(r.change_id, r.doc_id) for r in found} == {(i, f"d{i}") for i in ids if i % 3}
+    entries = max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators)
+    assert entries < len(ids) / 10
