@@ -41,9 +41,9 @@ ROWS_PER_TASK = 1_000_000
 TERM_BUCKETS = 64
 # Questions whose words have more postings than this in all are answered in blocks.
 JOINED_POSTINGS = 5_000_000
-# Size of a block: postings of its documents, and questions.
+# Size of a block: postings of its documents, and questions.  Documents are shuffled once for each block of questions.
 BLOCK_POSTINGS = 1_000_000
-BLOCK_QUESTIONS = 10_000
+BLOCK_QUESTIONS = 30_000
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -493,6 +493,12 @@ def _highest(score: np.ndarray, k: int) -> np.ndarray:
     return near
 
 
+def _unpacked(questions: pa.Table) -> Iterator[tuple]:
+    """The rows of a table; only a thousand at a time take the space of Python objects."""
+    for part in questions.to_batches(max_chunksize=1000):
+        yield from part.to_pandas().itertuples(index=False)
+
+
 def _best_in_block(k: int, key: str, average: float | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Finds, for each question of a block, the documents of a block that can be among its ``k`` best.
 
@@ -500,7 +506,7 @@ def _best_in_block(k: int, key: str, average: float | None) -> Callable[[pa.Tabl
     """
 
     def best(docs: pa.Table, questions: pa.Table) -> pa.Table:
-        keys, hits, scores = [], [np.array([], object)], [np.array([])]
+        found = [pa.schema([("_qkey", pa.string()), (key, pa.string()), ("score", pa.float64())]).empty_table()]
         if docs.num_rows and questions.num_rows:
             names, document = np.unique(docs[key].to_numpy(), return_inverse=True)
             terms = pc.split_pattern(docs["terms"].combine_chunks(), " ")
@@ -513,14 +519,17 @@ def _best_in_block(k: int, key: str, average: float | None) -> Callable[[pa.Tabl
                 weight = occurrence_weight(tf, docs["doc_len"].to_numpy()[row], average)
             order = np.argsort(words.indices.to_numpy(), kind="stable")
             term, row, weight = words.indices.to_numpy()[order], row[order], weight[order]
+            del order, tf, terms  # as large as what is kept
             number = {t: i for i, t in enumerate(words.dictionary.to_pylist())}
             category = docs["category"].to_pandas().to_numpy()
-            for wanted, asked in questions.to_pandas().groupby("_qcat", dropna=False):
-                fits = slice(None) if pd.isna(wanted) else (category == wanted)[row]
+            for wanted in questions["_qcat"].unique().to_pylist():
+                asked = questions.filter(pc.is_null(questions["_qcat"]) if wanted is None else pc.equal(questions["_qcat"], wanted))
+                fits = slice(None) if wanted is None else (category == wanted)[row]
                 inside, at = np.unique(document[row[fits]], return_inverse=True)
                 added, starts = weight[fits], np.searchsorted(term[fits], np.arange(len(number) + 1))
                 common: dict[str, np.ndarray] = {}
-                for q in asked.itertuples(index=False) if len(inside) else ():
+                keys, hits, scores = [], [np.array([], object)], [np.array([])]
+                for q in _unpacked(asked) if len(inside) else ():
                     score = np.zeros(len(inside))
                     for t, w in zip(q.terms, q.weights):
                         part = slice(starts[number[t]], starts[number[t] + 1]) if t in number else slice(0, 0)
@@ -534,8 +543,9 @@ def _best_in_block(k: int, key: str, average: float | None) -> Callable[[pa.Tabl
                     keys += [q.qkey] * len(near)
                     hits.append(names[inside[near]])
                     scores.append(score[near] / q.length)
-        columns = [pa.array(keys, pa.string()), pa.array(np.concatenate(hits), pa.string()), pa.array(np.concatenate(scores))]
-        return pa.table(columns, ["_qkey", key, "score"])
+                columns = [pa.array(keys, pa.string()), pa.array(np.concatenate(hits), pa.string()), pa.array(np.concatenate(scores))]
+                found.append(pa.table(columns, schema=found[0].schema))
+        return pa.concat_tables(found)
 
     return best
 

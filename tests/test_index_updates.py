@@ -183,3 +183,18 @@ def test_ascii_texts_are_split_without_regular_expressions(spark):
     assert text.ascii_tokens(pa.array([t + " " for t in texts])[3:5]).to_pylist() == [expected["3"], expected["4"]]
     found = {r.doc_id: dict(zip(r.terms, r.tfs)) for r in search.postings(rows).collect()}
     assert found == {k: {w: t.count(w) for w in t} for k, t in expected.items() if t}
+
+
+def test_documents_are_shuffled_once_for_many_thousand_questions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "JOINED_POSTINGS", 0)
+    index = search.KeywordIndex.build(spark.createDataFrame(OLD, DOCS), f"{tmp_path}/index")
+    category = "if(id % 3 = 0, null, if(id % 3 = 1, 'fruit', 'none')) as category"
+    requests = spark.range(12_000).selectExpr("id as request_id", "concat('apples ', id) as query_text", category)
+    odd = spark.createDataFrame([(-1, None, None), (-2, "", "fruit"), (-3, "apples 0", None)], "request_id long, query_text string, category string")
+    hits = index.cosine(requests.unionByName(odd))
+    assert "sequence(0, 1" not in hits._jdf.queryExecution().analyzed().toString()
+    found = {}
+    for r in hits.collect():
+        found.setdefault(r.request_id, []).append(r.doc_id)
+    assert set(found) == {i for i in range(12_000) if i % 3 < 2} | {-3}
+    assert {tuple(sorted(ids)) for ids in found.values()} == {("gone", "same")}
